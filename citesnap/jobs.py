@@ -21,9 +21,19 @@ from citesnap.operators import kpis as kp
 from citesnap.operators import leaderboards as lb
 from citesnap.operators import quality as qa
 from citesnap.operators import trends as tr
+from citesnap.functions import clean_key, clean_label
+from citesnap.operators import approx as ap
+from citesnap.operators import profile as pr
 from citesnap.operators.ordering import global_positions, top_n_per_group
-from citesnap.session import configure
-from citesnap.sources.tables import read_alert_log, read_feed, read_run_log
+from citesnap.plans import backfill as bf
+from citesnap.plans import daily_run as dr
+from citesnap.plans import store as st
+from citesnap.session import configure, new_run_dir
+from citesnap.sinks.storage import read_stored
+from citesnap.sources import pages as pg
+from citesnap.sources.tables import read_alert_log, read_feed, read_pages, read_run_log
+from citesnap.streaming import incremental as inc
+from citesnap.streaming import landing as ld
 
 # Facet filters used by the dashboard views (an empty list means no filter).
 FACET_VIOLATIONS = ["NO STANDING-SWEEPER ROUTE", "BUS LANE VIOLATION"]
@@ -338,3 +348,138 @@ def citation_lifecycle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def citation_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hi.citation_versions(snapshot(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ stored snapshots and archives
+
+def clean_snapshots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean every report date, store the snapshots by report_date, and read them back."""
+    store = new_run_dir(spark, "clean_snapshots")
+    st.store_snapshots(snapshot(spark, tables_dir), store)
+    return st.read_snapshots(spark, store)
+
+
+def archive_raw_payload_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every delivered record untouched as JSON by report date, and read the archive back."""
+    store = new_run_dir(spark, "raw_archive")
+    st.archive_raw(feed(spark, tables_dir), store)
+    return st.read_archive(spark, store)
+
+
+def issue_day_partitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every report date's snapshot by issue day (later dates replace the days they touch)."""
+    store = new_run_dir(spark, "issue_days")
+    st.store_issue_days(snapshot(spark, tables_dir), store)
+    stored = read_stored(spark, store)
+    return st.issue_day_summary(stored)
+
+
+# ------------------------------------------------------------------ paged pulls
+
+def json_page_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return pg.json_page_records(read_pages(spark, tables_dir))
+
+
+def api_paged_pull_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    records, _failed = pg.api_paged_pull(read_pages(spark, tables_dir))
+    return records
+
+
+def pull_integrity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return pg.pull_integrity(read_pages(spark, tables_dir))
+
+
+def backfill_pages_to_issue_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean each complete pull and store it by issue day, pulls applied by report date then pull id."""
+    configure(spark)
+    records, _failed = pg.api_paged_pull(read_pages(spark, tables_dir))
+    store = new_run_dir(spark, "backfill_issue_days")
+    bf.backfill_to_issue_days(records, store)
+    return bf.read_backfill(spark, store)
+
+
+# ------------------------------------------------------------------ raw-delivery validation
+
+def raw_feed_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pr.raw_feed_profile(feed(spark, tables_dir))
+
+
+def quarantine_invalid_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pr.quarantine_invalid_rows(feed(spark, tables_dir))
+
+
+def late_landings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pr.late_landings(feed(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ approximate answers
+
+def approx_distinct_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = feed(spark, tables_dir).select("report_date", clean_key("summons_number").alias("summons_number"))
+    return ap.approx_distinct_keys(rows)
+
+
+def approx_amount_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ap.approx_amount_quantiles(snapshot(spark, tables_dir))
+
+
+def approx_listing_lag_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ap.approx_listing_lag_quantiles(snapshot(spark, tables_dir))
+
+
+def approx_top_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = cl.distinct_deliveries(feed(spark, tables_dir).select("seq", "report_date", "violation"))
+    labels = rows.select(clean_label("violation").alias("label"))
+    return ap.heavy_hitters(labels).withColumnRenamed("label", "violation")
+
+
+def anomaly_ensemble_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.anomaly_ensemble(run_history(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ whole runs and streams
+
+def daily_snapshot_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One full daily run for the latest report date; returns its run-summary row."""
+    raw = feed(spark, tables_dir)
+    store = new_run_dir(spark, "daily_run")
+    day = dr.latest_feed_date(raw)
+    dr.run_dates(spark, raw, read_run_log(spark, tables_dir), read_alert_log(spark, tables_dir), store, [day])
+    return dr.summaries(spark, store).filter(F.col("report_date") == F.lit(day)).select(*SUMMARY_COLUMNS)
+
+
+def incremental_snapshot_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the feed table and run each report date as it completes; returns every date's summary."""
+    configure(spark)
+    store = new_run_dir(spark, "incremental_runs")
+    out = inc.incremental_runs(
+        spark, tables_dir, store, read_run_log(spark, tables_dir), read_alert_log(spark, tables_dir),
+        file_glob="violation_feed.parquet",
+    )
+    return out.select(*SUMMARY_COLUMNS)
+
+
+def stream_landed_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    store = new_run_dir(spark, "landing")
+    landed = ld.land_feed(spark, tables_dir, store, file_glob="violation_feed.parquet")
+    return landed.select("seq", "report_date", "landed_at", "summons_number")
+
+
+def stream_snapshot_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    store = new_run_dir(spark, "live_kpis")
+    out = ld.live_snapshot_kpis(spark, tables_dir, store, file_glob="violation_feed.parquet")
+    return out.select(*KPI_COLUMNS)
+
+
+SUMMARY_COLUMNS = [
+    "report_date", "total_records_pulled", "total_open_amount_due", "total_fine_amount", "total_penalty_amount",
+    "total_interest_amount", "total_payment_amount", "total_camera_violations", "total_non_camera_parking_violations",
+    "new_records_pulled", "resolved_or_missing_since_yesterday", "net_record_change", "previous_record_count",
+    "previous_open_amount_due", "open_amount_due_change", "checks_passed", "checks_failed",
+]
+KPI_COLUMNS = SUMMARY_COLUMNS[:9]

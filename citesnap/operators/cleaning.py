@@ -82,9 +82,13 @@ def snapshots(raw: DataFrame, camera_labels: Iterable[str] = CAMERA_VIOLATIONS,
     return snap.select(*cols)
 
 
-def distinct_deliveries(raw: DataFrame, seq: str = "seq") -> DataFrame:
-    """One row per arrival sequence number: exact re-deliveries collapse to one row."""
-    return raw.dropDuplicates([seq])
+def distinct_deliveries(raw: DataFrame) -> DataFrame:
+    """One row per delivered record: exact re-deliveries (same sequence, same values) collapse.
+
+    Copies are equal in every column, so a plain ``distinct`` (a hash
+    aggregate on the row, combined map-side) removes them.
+    """
+    return raw.distinct()
 
 
 # ---------------------------------------------------------------- filters
