@@ -139,3 +139,118 @@ def restrict_to_latest(df: DataFrame, dates: DataFrame | None = None) -> DataFra
     """
     source = df if dates is None else dates
     return df.filter(F.col("report_date") == source.select(F.max("report_date")).scalar())
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB SQL over a view named violation_feed, stating the same cleaning
+# rules independently of the DataFrame code above; the tests compare the two.
+
+def _sql_ws() -> str:
+    from citesnap.functions.text import WHITESPACE
+
+    return "'" + WHITESPACE.replace("'", "''") + "'"
+
+
+def _sql_amount(col: str) -> str:
+    from citesnap.functions.amounts import NUMBER_PATTERN
+
+    s = f"trim({col}, {_sql_ws()})"
+    return (
+        f"COALESCE(CAST(CASE WHEN regexp_full_match({s}, '{NUMBER_PATTERN}') "
+        f"THEN round(TRY_CAST({s} AS DECIMAL(38,6)), 2) END AS DECIMAL(18,2)), 0::DECIMAL(18,2))"
+    )
+
+
+def _sql_issue_date(col: str) -> str:
+    from citesnap.functions.dates import COMPACT_PATTERN, ISO_PATTERN, MONTH_NAME_PATTERN, SLASH_PATTERN
+
+    s = f"trim({col}, {_sql_ws()})"
+
+    def g(p: str, i: int) -> str:
+        return f"regexp_extract({s}, '{p}', {i})"
+
+    def ts(y: str, m: str, d: str, hh: str = "'0'", mi: str = "'0'", sec: str = "'0'") -> str:
+        return (
+            f"TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:%s', TRY_CAST({y} AS INT), TRY_CAST({m} AS INT), "
+            f"TRY_CAST({d} AS INT), TRY_CAST({hh} AS INT), TRY_CAST({mi} AS INT), {sec}) AS TIMESTAMP)"
+        )
+
+    iso_sec = (
+        f"printf('%02d.%s', COALESCE(TRY_CAST(NULLIF({g(ISO_PATTERN, 6)}, '') AS INT), 0), "
+        f"left({g(ISO_PATTERN, 7)} || '000000', 6))"
+    )
+    iso = ts(g(ISO_PATTERN, 1), g(ISO_PATTERN, 2), g(ISO_PATTERN, 3),
+             f"COALESCE(NULLIF({g(ISO_PATTERN, 4)}, ''), '0')", f"COALESCE(NULLIF({g(ISO_PATTERN, 5)}, ''), '0')",
+             iso_sec)
+    a, b = f"TRY_CAST({g(SLASH_PATTERN, 1)} AS INT)", f"TRY_CAST({g(SLASH_PATTERN, 2)} AS INT)"
+    slash = ts(g(SLASH_PATTERN, 3), f"CASE WHEN {a} <= 12 THEN {a} ELSE {b} END",
+               f"CASE WHEN {a} <= 12 THEN {b} ELSE {a} END")
+    months = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec']"
+    named = ts(g(MONTH_NAME_PATTERN, 3), f"list_position({months}, lower({g(MONTH_NAME_PATTERN, 1)}))",
+               g(MONTH_NAME_PATTERN, 2))
+    compact = ts(g(COMPACT_PATTERN, 1), g(COMPACT_PATTERN, 2), g(COMPACT_PATTERN, 3))
+    return (
+        f"CASE WHEN regexp_full_match({s}, '{ISO_PATTERN}') THEN {iso} "
+        f"WHEN regexp_full_match({s}, '{SLASH_PATTERN}') THEN {slash} "
+        f"WHEN regexp_full_match({s}, '{MONTH_NAME_PATTERN}') THEN {named} "
+        f"WHEN regexp_full_match({s}, '{COMPACT_PATTERN}') THEN {compact} END"
+    )
+
+
+def _sql_label(col: str) -> str:
+    return f"COALESCE(NULLIF(trim({col}, {_sql_ws()}), ''), 'Unknown')"
+
+
+CLEANED_ROWS_CTE = f"""cleaned AS (
+  SELECT report_date, seq, landed_at,
+    NULLIF(trim(summons_number, {_sql_ws()}), '') AS summons_number,
+    {_sql_issue_date('issue_date')} AS issue_date,
+    {_sql_label('violation')} AS violation,
+    {_sql_amount('fine_amount')} AS fine_amount,
+    {_sql_amount('penalty_amount')} AS penalty_amount,
+    {_sql_amount('interest_amount')} AS interest_amount,
+    {_sql_amount('payment_amount')} AS payment_amount,
+    {_sql_amount('amount_due')} AS amount_due,
+    {_sql_label('county')} AS county,
+    {_sql_label('issuing_agency')} AS issuing_agency,
+    {_sql_label('violation')} IN ({', '.join("'" + v + "'" for v in CAMERA_VIOLATIONS)}) AS is_camera_violation
+  FROM (SELECT DISTINCT * FROM violation_feed) AS raw
+)"""
+
+SNAPSHOT_CTE = CLEANED_ROWS_CTE + """,
+snap AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY report_date, summons_number ORDER BY seq) AS rn FROM cleaned
+  ) WHERE rn = 1
+)"""
+
+CLEAN_SNAPSHOTS_SQL = f"""WITH {SNAPSHOT_CTE}
+SELECT report_date, summons_number, issue_date, violation, fine_amount, penalty_amount, interest_amount,
+       payment_amount, amount_due, county, issuing_agency, is_camera_violation
+FROM snap"""
+
+OPEN_CITATIONS_SQL = f"""WITH {CLEANED_ROWS_CTE}
+SELECT report_date, summons_number, seq, amount_due FROM (
+  SELECT *, row_number() OVER (PARTITION BY report_date, summons_number ORDER BY seq) AS rn
+  FROM cleaned WHERE amount_due > 0
+) WHERE rn = 1"""
+
+CAMERA_CITATIONS_SQL = f"""WITH {CLEANED_ROWS_CTE}
+SELECT report_date, summons_number, seq, violation, amount_due FROM (
+  SELECT *, row_number() OVER (PARTITION BY report_date, summons_number ORDER BY seq) AS rn
+  FROM cleaned WHERE is_camera_violation
+) WHERE rn = 1"""
+
+ISSUE_RANGE_CITATIONS_SQL = f"""WITH {CLEANED_ROWS_CTE}
+SELECT report_date, summons_number, seq, issue_date, amount_due FROM (
+  SELECT *, row_number() OVER (PARTITION BY report_date, summons_number ORDER BY seq) AS rn
+  FROM cleaned WHERE issue_date >= TIMESTAMP '2026-02-01 00:00:00' AND issue_date < TIMESTAMP '2026-03-01 00:00:00'
+) WHERE rn = 1"""
+
+LATEST_N_RECORDS_SQL = f"""WITH {CLEANED_ROWS_CTE}
+SELECT report_date, position, seq, summons_number, issue_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY report_date
+      ORDER BY issue_date DESC NULLS LAST, summons_number ASC NULLS LAST, seq ASC) AS position
+  FROM cleaned
+) WHERE position <= 50000"""

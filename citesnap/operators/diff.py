@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citesnap.operators.cleaning import SNAPSHOT_CTE
 from citesnap.operators.kpis import snapshot_kpis
 from citesnap.operators.ordering import top_n_per_group
 from citesnap.schemas import TOTAL
@@ -180,3 +181,56 @@ def run_summary(kpis: DataFrame, diff: DataFrame, verdict: DataFrame) -> DataFra
     return kpis.join(diff, "report_date").join(
         verdict.select("report_date", "checks_passed", "checks_failed"), "report_date"
     )
+
+
+# Reference SQL (DuckDB, over a view named violation_feed) for the tests.
+
+_PAIRS_CTE = """dates AS (SELECT DISTINCT report_date FROM violation_feed),
+pairs AS (SELECT report_date, lag(report_date) OVER (ORDER BY report_date) AS previous_report_date FROM dates)"""
+
+PREVIOUS_SNAPSHOT_DATES_SQL = f"""WITH {_PAIRS_CTE}
+SELECT report_date, previous_report_date, CAST(report_date - previous_report_date AS BIGINT) AS gap_days FROM pairs"""
+
+_NEW_KEYS = """SELECT DISTINCT c.report_date, c.summons_number FROM snap c JOIN pairs p USING (report_date)
+WHERE c.summons_number IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM snap o WHERE o.report_date = p.previous_report_date AND o.summons_number = c.summons_number)"""
+NEW_CITATION_KEYS_SQL = f"WITH {SNAPSHOT_CTE}, {_PAIRS_CTE}\n{_NEW_KEYS}"
+
+_RESOLVED_KEYS = """SELECT DISTINCT p.report_date, o.summons_number FROM pairs p JOIN snap o ON o.report_date = p.previous_report_date
+WHERE o.summons_number IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM snap c WHERE c.report_date = p.report_date AND c.summons_number = o.summons_number)"""
+RESOLVED_CITATION_KEYS_SQL = f"WITH {SNAPSHOT_CTE}, {_PAIRS_CTE}\n{_RESOLVED_KEYS}"
+
+SNAPSHOT_DIFF_SQL = f"""WITH {SNAPSHOT_CTE}, {_PAIRS_CTE},
+tot AS (SELECT report_date, count(*) AS n, sum(amount_due) AS amt FROM snap GROUP BY report_date),
+new_k AS ({_NEW_KEYS}),
+res_k AS ({_RESOLVED_KEYS})
+SELECT p.report_date,
+  CAST(CASE WHEN pt.n IS NULL OR pt.n = 0 THEN t.n
+       ELSE (SELECT count(*) FROM new_k WHERE new_k.report_date = p.report_date) END AS BIGINT) AS new_records_pulled,
+  CAST(CASE WHEN pt.n IS NULL OR pt.n = 0 THEN 0
+       ELSE (SELECT count(*) FROM res_k WHERE res_k.report_date = p.report_date) END AS BIGINT)
+    AS resolved_or_missing_since_yesterday,
+  CAST(t.n - COALESCE(pt.n, 0) AS BIGINT) AS net_record_change,
+  CAST(COALESCE(pt.n, 0) AS BIGINT) AS previous_record_count,
+  CAST(COALESCE(pt.amt, 0) AS DECIMAL(28,2)) AS previous_open_amount_due,
+  CAST(t.amt - COALESCE(pt.amt, 0) AS DECIMAL(28,2)) AS open_amount_due_change
+FROM pairs p JOIN tot t ON t.report_date = p.report_date LEFT JOIN tot pt ON pt.report_date = p.previous_report_date"""
+
+CATEGORY_CHANGES_SQL = f"""WITH {SNAPSHOT_CTE}, {_PAIRS_CTE},
+agg AS (SELECT report_date, violation, count(summons_number) AS c, sum(amount_due) AS a FROM snap GROUP BY ALL),
+cur AS (SELECT a.* FROM agg a),
+prev AS (SELECT p.report_date, a.violation, a.c, a.a FROM agg a JOIN pairs p ON a.report_date = p.previous_report_date)
+SELECT COALESCE(cur.report_date, prev.report_date) AS report_date, COALESCE(cur.violation, prev.violation) AS violation,
+  CAST(COALESCE(cur.c, 0) AS BIGINT) AS current_count, CAST(COALESCE(cur.a, 0) AS DECIMAL(28,2)) AS current_amount_due,
+  CAST(COALESCE(prev.c, 0) AS BIGINT) AS previous_count, CAST(COALESCE(prev.a, 0) AS DECIMAL(28,2)) AS previous_amount_due,
+  CAST(COALESCE(cur.c, 0) - COALESCE(prev.c, 0) AS BIGINT) AS count_change,
+  CAST(COALESCE(cur.a, 0) - COALESCE(prev.a, 0) AS DECIMAL(28,2)) AS amount_due_change
+FROM cur FULL OUTER JOIN prev ON cur.report_date = prev.report_date AND cur.violation = prev.violation"""
+
+AMOUNT_CHANGED_KEYS_SQL = f"""WITH {SNAPSHOT_CTE}, {_PAIRS_CTE}
+SELECT c.report_date, c.summons_number, o.amount_due AS previous_amount_due, c.amount_due,
+  CAST(c.amount_due - o.amount_due AS DECIMAL(18,2)) AS change
+FROM snap c JOIN pairs p USING (report_date)
+JOIN snap o ON o.report_date = p.previous_report_date AND o.summons_number = c.summons_number
+WHERE c.amount_due <> o.amount_due"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citesnap.operators.cleaning import SNAPSHOT_CTE
 from citesnap.schemas import TOTAL
 
 
@@ -68,3 +69,22 @@ def filtered_overview(snapshot: DataFrame) -> DataFrame:
         _total("amount_due").alias("amount_due"),
         F.count_if(F.col("is_camera_violation")).alias("camera_records"),
     )
+
+
+# Reference SQL (DuckDB, over a view named violation_feed) for the tests.
+
+SNAPSHOT_KPIS_SQL = f"""WITH {SNAPSHOT_CTE}
+SELECT report_date, count(*) AS total_records_pulled,
+  CAST(COALESCE(sum(amount_due), 0) AS DECIMAL(28,2)) AS total_open_amount_due,
+  CAST(COALESCE(sum(fine_amount), 0) AS DECIMAL(28,2)) AS total_fine_amount,
+  CAST(COALESCE(sum(penalty_amount), 0) AS DECIMAL(28,2)) AS total_penalty_amount,
+  CAST(COALESCE(sum(interest_amount), 0) AS DECIMAL(28,2)) AS total_interest_amount,
+  CAST(COALESCE(sum(payment_amount), 0) AS DECIMAL(28,2)) AS total_payment_amount,
+  CAST(count(*) FILTER (WHERE is_camera_violation) AS BIGINT) AS total_camera_violations,
+  CAST(count(*) FILTER (WHERE NOT is_camera_violation) AS BIGINT) AS total_non_camera_parking_violations
+FROM snap GROUP BY report_date"""
+
+DAILY_RUN_METRICS_SQL = f"""WITH {SNAPSHOT_CTE}
+SELECT report_date, count(*) AS records, CAST(COALESCE(sum(amount_due), 0) AS DECIMAL(28,2)) AS total_amount_due,
+  CAST(count(*) FILTER (WHERE is_camera_violation) AS BIGINT) AS camera_records
+FROM snap GROUP BY report_date"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citesnap.operators.cleaning import SNAPSHOT_CTE
 from citesnap.operators.ordering import top_n_per_group
 from citesnap.schemas import TOTAL
 
@@ -91,3 +92,27 @@ def facet_top_tables(snapshot: DataFrame, n: int = 10) -> DataFrame:
         )
 
     return board("violations", "violation", BY_COUNT).unionByName(board("counties", "county", BY_AMOUNT))
+
+
+# Reference SQL (DuckDB, over a view named violation_feed) for the tests.
+
+def _board_sql(dim: str, order: str, n: int, rank: bool, measures: str) -> str:
+    rank_col = "rank, " if rank else ""
+    return f"""WITH {SNAPSHOT_CTE},
+totals AS (
+  SELECT report_date, {dim}, count(summons_number) AS count, count(*) AS rows,
+         CAST(COALESCE(sum(amount_due), 0) AS DECIMAL(28,2)) AS amount_due
+  FROM snap GROUP BY report_date, {dim}
+)
+SELECT report_date, {rank_col}{dim}, {measures} FROM (
+  SELECT *, row_number() OVER (PARTITION BY report_date ORDER BY {order}, {dim} ASC) AS rank FROM totals
+) WHERE rank <= {n}"""
+
+
+TOP_VIOLATION_TYPES_SQL = _board_sql("violation", "count DESC, amount_due DESC", 10, True, "count, amount_due")
+TOP_COUNTIES_SQL = _board_sql("county", "amount_due DESC, count DESC", 5, True, "count, amount_due")
+COUNTY_BREAKDOWN_SQL = _board_sql("county", "amount_due DESC, count DESC", 10, False, "count, amount_due")
+AGENCY_BREAKDOWN_SQL = _board_sql("issuing_agency", "count DESC, amount_due DESC", 10, False, "count, amount_due")
+VIOLATIONS_BY_ROWS_SQL = _board_sql("violation", "rows DESC", 10, False, "rows")
+COUNTIES_BY_AMOUNT_SQL = _board_sql("county", "amount_due DESC", 5, False, "amount_due")
+AGENCIES_BY_ROWS_SQL = _board_sql("issuing_agency", "rows DESC", 8, False, "rows")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citesnap.operators.cleaning import SNAPSHOT_CTE
 from citesnap.operators.ordering import top_n_per_group
 from citesnap.schemas import TOTAL
 
@@ -131,3 +132,23 @@ def day_matrix(series: DataFrame, dim: str, labels: list[str]) -> DataFrame:
     return pivoted.select(
         "issue_day", *[F.coalesce(F.col(f"`{lab}`"), F.lit(0)).cast("long").alias(lab) for lab in labels]
     )
+
+
+# Reference SQL (DuckDB, over a view named violation_feed) for the tests.
+
+def _trend_sql(bucket: str, name: str, extra: str = "") -> str:
+    return f"""WITH {SNAPSHOT_CTE}
+SELECT report_date, {bucket} AS {name}, count(summons_number) AS violations_count,
+  CAST(COALESCE(sum(amount_due), 0) AS DECIMAL(28,2)) AS amount_due{extra}
+FROM snap WHERE issue_date IS NOT NULL GROUP BY ALL"""
+
+
+DAILY_ISSUE_TREND_SQL = _trend_sql(
+    "CAST(issue_date AS DATE)", "issue_day", ",\n  CAST(COALESCE(sum(payment_amount), 0) AS DECIMAL(28,2)) AS payments"
+)
+MONTHLY_TREND_SQL = _trend_sql("strftime(issue_date, '%Y-%m')", "issue_month")
+HOURLY_ISSUE_TREND_SQL = _trend_sql("CAST(hour(issue_date) AS BIGINT)", "issue_hour")
+WEEKDAY_TREND_SQL = f"""WITH {SNAPSHOT_CTE}
+SELECT report_date, CAST(isodow(issue_date) AS BIGINT) AS weekday_index, dayname(issue_date) AS weekday,
+  count(summons_number) AS violations_count, CAST(COALESCE(sum(amount_due), 0) AS DECIMAL(28,2)) AS amount_due
+FROM snap WHERE issue_date IS NOT NULL GROUP BY ALL"""
