@@ -23,13 +23,14 @@ def amount_text_is_number(c: Column | str) -> Column:
 def parse_amount(c: Column | str) -> Column:
     """Parse money text, rounded half up to cents; blank, invalid or out of range gives 0.
 
-    The text is validated with a pattern first, so `NaN`, `inf`, `$5` or
-    `1,000` never reach the cast. Casting through a wide decimal and then
-    rounding keeps the half-up rule exact (no binary floating point).
+    Spark's string-to-decimal cast accepts exactly the plain decimal forms
+    (sign, digits, fraction, exponent) and rejects `NaN`, `inf`, `$5` or
+    `1,000`, so no pattern check is needed on this hot path. Casting through
+    a wide decimal and then rounding keeps the half-up rule exact (no binary
+    floating point).
     """
     c = F.col(c) if isinstance(c, str) else c
-    stripped = strip_ws(c)
-    wide = F.when(stripped.rlike(NUMBER_PATTERN), stripped.try_cast("decimal(38,6)"))
+    wide = strip_ws(c).try_cast("decimal(38,6)")
     return F.coalesce(F.round(wide, 2).try_cast(MONEY), F.lit(0).cast(MONEY))
 
 
@@ -37,5 +38,5 @@ def amount_is_bad(c: Column | str) -> Column:
     """True when the text is present and non-blank but is not a parseable amount."""
     c = F.col(c) if isinstance(c, str) else c
     stripped = strip_ws(c)
-    parsed = F.when(stripped.rlike(NUMBER_PATTERN), F.round(stripped.try_cast("decimal(38,6)"), 2).try_cast(MONEY))
+    parsed = F.round(stripped.try_cast("decimal(38,6)"), 2).try_cast(MONEY)
     return F.coalesce((stripped != F.lit("")) & parsed.isNull(), F.lit(False))

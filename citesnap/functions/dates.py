@@ -56,14 +56,10 @@ def _make(y: Column, m: Column, d: Column, hh: Column | None = None, mi: Column
 
 
 def _iso(s: Column) -> Column:
-    p = ISO_PATTERN
-    hh = F.coalesce(_int(_group(s, p, 4)), F.lit(0))
-    mi = F.coalesce(_int(_group(s, p, 5)), F.lit(0))
-    whole = F.coalesce(_int(_group(s, p, 6)), F.lit(0))
-    # Keep at most microseconds of the fraction.
-    frac_digits = F.substring(F.concat(_group(s, p, 7), F.lit("000000")), 1, 6).try_cast("int")
-    sec = (whole.cast("decimal(8,6)") + frac_digits.cast("decimal(8,6)") / F.lit(1000000)).cast("decimal(8,6)")
-    return _make(_int(_group(s, p, 1)), _int(_group(s, p, 2)), _int(_group(s, p, 3)), hh, mi, sec)
+    # Once the text matches the ISO pattern, Spark's own string-to-NTZ cast
+    # reads it exactly: it validates the calendar day, drops a Z or offset and
+    # keeps the wall time. It is far cheaper than extracting each field.
+    return s.try_cast("timestamp_ntz")
 
 
 def _slash(s: Column) -> Column:
