@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
+def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet",
+                      options: dict[str, str] | None = None) -> None:
     """Replace the partitions of ``path`` that ``df`` has rows for; other partitions stay."""
     (
         df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .options(**(options or {}))
         .partitionBy(*partition_by)
         .format(fmt)
         .save(path)
@@ -35,9 +37,10 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(path)
 
 
-def read_stored(spark: SparkSession, path: str, schema: StructType | None = None, fmt: str = "parquet") -> DataFrame:
+def read_stored(spark: SparkSession, path: str, schema: StructType | None = None, fmt: str = "parquet",
+                options: dict[str, str] | None = None) -> DataFrame:
     """Read a stored table; a table never written reads as empty (with ``schema``)."""
-    reader = spark.read.format(fmt)
+    reader = spark.read.format(fmt).options(**(options or {}))
     if schema is not None:
         reader = reader.schema(schema)
     try:
