@@ -28,6 +28,7 @@ from citesnap.operators.ordering import global_positions, top_n_per_group
 from citesnap.plans import backfill as bf
 from citesnap.plans import daily_run as dr
 from citesnap.plans import store as st
+from citesnap.schemas import SNAPSHOT_SCHEMA
 from citesnap.session import configure, new_run_dir
 from citesnap.sinks.storage import read_stored
 from citesnap.sources import pages as pg
@@ -47,21 +48,27 @@ def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_feed(spark, tables_dir)
 
 
-def snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """S(d) for every report date of the feed."""
-    return cl.snapshots(feed(spark, tables_dir))
+# Snapshot columns each family of jobs reads (the key and report date are always kept).
+KPI_COLUMNS_IN = ["fine_amount", "penalty_amount", "interest_amount", "payment_amount", "amount_due",
+                  "is_camera_violation"]
+RUN_METRIC_COLUMNS_IN = ["amount_due", "is_camera_violation"]
 
 
-def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+def snapshot(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """S(d) for every report date of the feed, restricted to ``columns`` when given."""
+    return cl.snapshots(feed(spark, tables_dir), columns=columns)
+
+
+def latest_snapshot(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
     """S(d) of the greatest report date; the date filter runs on raw rows, before deduplication."""
     raw = feed(spark, tables_dir)
-    return cl.snapshots(cl.restrict_to_latest(raw))
+    return cl.snapshots(cl.restrict_to_latest(raw), columns=columns)
 
 
 def run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored run log merged with the run metrics of every feed date."""
     stored = hi.stored_run_history(read_run_log(spark, tables_dir))
-    return hi.upsert_run_metrics(stored, kp.daily_run_metrics(snapshot(spark, tables_dir)))
+    return hi.upsert_run_metrics(stored, kp.daily_run_metrics(snapshot(spark, tables_dir, RUN_METRIC_COLUMNS_IN)))
 
 
 # ------------------------------------------------------------------ snapshots and filters
@@ -92,72 +99,75 @@ def issue_range_citations_job(spark: SparkSession, tables_dir: str, start: str |
 
 def snapshot_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest snapshot numbered in published order (newest issue first, then key)."""
-    snap = latest_snapshot(spark, tables_dir)
-    order = [F.col("issue_date").desc_nulls_last(), F.col("summons_number").asc_nulls_last()]
     cols = ["summons_number", "issue_date", "violation", "county", "issuing_agency", "amount_due"]
+    snap = latest_snapshot(spark, tables_dir, cols)
+    order = [F.col("issue_date").desc_nulls_last(), F.col("summons_number").asc_nulls_last()]
     return global_positions(snap.select(*cols), order).select("position", *cols)
 
 
 # ------------------------------------------------------------------ totals and leaderboards
 
 def snapshot_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kp.snapshot_kpis(snapshot(spark, tables_dir))
+    return kp.snapshot_kpis(snapshot(spark, tables_dir, KPI_COLUMNS_IN))
 
 
 def daily_run_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kp.daily_run_metrics(snapshot(spark, tables_dir))
+    return kp.daily_run_metrics(snapshot(spark, tables_dir, RUN_METRIC_COLUMNS_IN))
 
 
 def camera_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kp.camera_split(snapshot(spark, tables_dir))
+    return kp.camera_split(snapshot(spark, tables_dir, ["is_camera_violation"]))
 
 
 def top_violation_types_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lb.top_violation_types(snapshot(spark, tables_dir))
+    return lb.top_violation_types(snapshot(spark, tables_dir, ["violation", "amount_due"]))
 
 
 def top_counties_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lb.top_counties(snapshot(spark, tables_dir))
+    return lb.top_counties(snapshot(spark, tables_dir, ["county", "amount_due"]))
 
 
 def county_breakdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lb.county_breakdown(snapshot(spark, tables_dir))
+    return lb.county_breakdown(snapshot(spark, tables_dir, ["county", "amount_due"]))
 
 
 def agency_breakdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lb.agency_breakdown(snapshot(spark, tables_dir))
+    return lb.agency_breakdown(snapshot(spark, tables_dir, ["issuing_agency", "amount_due"]))
 
 
 def violations_by_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lb.violations_by_rows(snapshot(spark, tables_dir))
+    return lb.violations_by_rows(snapshot(spark, tables_dir, ["violation", "amount_due"]))
 
 
 def counties_by_amount_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lb.counties_by_amount(snapshot(spark, tables_dir))
+    return lb.counties_by_amount(snapshot(spark, tables_dir, ["county", "amount_due"]))
 
 
 def agencies_by_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lb.agencies_by_rows(snapshot(spark, tables_dir))
+    return lb.agencies_by_rows(snapshot(spark, tables_dir, ["issuing_agency", "amount_due"]))
 
 
 # ------------------------------------------------------------------ dashboard views of the latest snapshot
 
 def facet_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lb.facet_values(latest_snapshot(spark, tables_dir))
+    return lb.facet_values(latest_snapshot(spark, tables_dir, ["violation", "county"]))
+
+
+FACET_COLUMNS_IN = ["issue_date", "violation", "county", "amount_due", "is_camera_violation"]
 
 
 def facet_overview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    snap = cl.filter_facets(latest_snapshot(spark, tables_dir), FACET_VIOLATIONS, FACET_COUNTIES)
+    snap = cl.filter_facets(latest_snapshot(spark, tables_dir, FACET_COLUMNS_IN), FACET_VIOLATIONS, FACET_COUNTIES)
     return kp.filtered_overview(snap)
 
 
 def facet_top_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    snap = cl.filter_facets(latest_snapshot(spark, tables_dir), FACET_VIOLATIONS, FACET_COUNTIES)
+    snap = cl.filter_facets(latest_snapshot(spark, tables_dir, FACET_COLUMNS_IN), FACET_VIOLATIONS, FACET_COUNTIES)
     return lb.facet_top_tables(snap)
 
 
 def snapshot_preview_job(spark: SparkSession, tables_dir: str, n: int = 500) -> DataFrame:
-    snap = cl.filter_facets(latest_snapshot(spark, tables_dir), FACET_VIOLATIONS, FACET_COUNTIES)
+    snap = cl.filter_facets(latest_snapshot(spark, tables_dir, FACET_COLUMNS_IN), FACET_VIOLATIONS, FACET_COUNTIES)
     order = [F.col("issue_date").desc_nulls_last(), F.col("summons_number").asc_nulls_last()]
     top = top_n_per_group(snap, ("report_date",), order, n)
     return top.select("position", "summons_number", "issue_date", "violation", "county", "amount_due")
@@ -169,7 +179,7 @@ def _day_matrix(spark: SparkSession, tables_dir: str, dim: str, n: int = 5) -> D
     The label list is at most ``n`` names, read from the top-N aggregate so
     the pivot has fixed columns.
     """
-    snap = latest_snapshot(spark, tables_dir)
+    snap = latest_snapshot(spark, tables_dir, ["issue_date", dim, "amount_due"])
     series = tr.category_series(snap, dim, n)
     labels = sorted(r[0] for r in series.select(dim).distinct().limit(n).collect())
     return tr.day_matrix(series, dim, labels)
@@ -185,50 +195,61 @@ def agency_day_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ trends
 
+DAILY_COLUMNS_IN = ["issue_date", "amount_due", "payment_amount"]
+
+
 def daily_issue_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tr.daily_issue_trend(snapshot(spark, tables_dir))
+    return tr.daily_issue_trend(snapshot(spark, tables_dir, DAILY_COLUMNS_IN))
 
 
 def weekday_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tr.weekday_trend(snapshot(spark, tables_dir))
+    return tr.weekday_trend(snapshot(spark, tables_dir, ["issue_date", "amount_due"]))
 
 
 def monthly_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tr.monthly_trend(snapshot(spark, tables_dir))
+    return tr.monthly_trend(snapshot(spark, tables_dir, ["issue_date", "amount_due"]))
 
 
 def hourly_issue_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tr.hourly_issue_trend(snapshot(spark, tables_dir))
+    return tr.hourly_issue_trend(snapshot(spark, tables_dir, ["issue_date", "amount_due"]))
 
 
 def rolling_daily_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tr.rolling_daily_metrics(tr.daily_issue_trend(snapshot(spark, tables_dir)))
+    return tr.rolling_daily_metrics(tr.daily_issue_trend(snapshot(spark, tables_dir, DAILY_COLUMNS_IN)))
 
 
 def violation_time_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tr.violation_time_series(snapshot(spark, tables_dir))
+    return tr.violation_time_series(snapshot(spark, tables_dir, ["issue_date", "violation", "amount_due"]))
 
 
 def agency_daily_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tr.agency_daily_trend(snapshot(spark, tables_dir))
+    return tr.agency_daily_trend(snapshot(spark, tables_dir, ["issue_date", "issuing_agency", "amount_due"]))
 
 
 def recent_daily_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tr.recent_daily_trend(tr.daily_issue_trend(latest_snapshot(spark, tables_dir)))
+    return tr.recent_daily_trend(tr.daily_issue_trend(latest_snapshot(spark, tables_dir, DAILY_COLUMNS_IN)))
 
 
 # ------------------------------------------------------------------ quality
 
+CHECK_COLUMNS_IN = ["issue_date", "amount_due"]
+
+
+def checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality checks: counts from the columns they need, schema checks on the published snapshot schema."""
+    return qa.quality_checks(snapshot(spark, tables_dir, CHECK_COLUMNS_IN), schema=SNAPSHOT_SCHEMA)
+
+
 def quality_checks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return qa.quality_checks(snapshot(spark, tables_dir))
+    return checks(spark, tables_dir)
 
 
 def quality_verdict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return qa.quality_verdict(qa.quality_checks(snapshot(spark, tables_dir)))
+    return qa.quality_verdict(checks(spark, tables_dir))
 
 
 def failed_checks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return qa.failed_checks(qa.quality_checks(snapshot(spark, tables_dir)))
+    return qa.failed_checks(checks(spark, tables_dir))
 
 
 # ------------------------------------------------------------------ snapshot comparison
@@ -238,7 +259,7 @@ def previous_snapshot_dates_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def _presence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    snap = snapshot(spark, tables_dir)
+    snap = snapshot(spark, tables_dir, ["amount_due"])
     return df_.key_presence(snap, df_.previous_snapshot_dates(feed(spark, tables_dir).select("report_date")))
 
 
@@ -255,13 +276,13 @@ def amount_changed_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    snap = snapshot(spark, tables_dir)
+    snap = snapshot(spark, tables_dir, ["amount_due"])
     pairs = df_.previous_snapshot_dates(feed(spark, tables_dir).select("report_date"))
     return df_.snapshot_diff(snap, pairs=pairs)
 
 
 def category_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    snap = snapshot(spark, tables_dir)
+    snap = snapshot(spark, tables_dir, ["violation", "amount_due"])
     return df_.category_changes(snap, df_.previous_snapshot_dates(feed(spark, tables_dir).select("report_date")))
 
 
@@ -273,12 +294,12 @@ def summary_frame(snap: DataFrame, pairs: DataFrame) -> DataFrame:
     """The run-summary rows of every date of ``snap``."""
     kpis = kp.snapshot_kpis(snap)
     diff = df_.snapshot_diff(snap, pairs=pairs, kpis=kpis)
-    verdict = qa.quality_verdict(qa.quality_checks(snap))
+    verdict = qa.quality_verdict(qa.quality_checks(snap, schema=SNAPSHOT_SCHEMA))
     return df_.run_summary(kpis, diff, verdict)
 
 
 def run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    snap = snapshot(spark, tables_dir)
+    snap = snapshot(spark, tables_dir, KPI_COLUMNS_IN + CHECK_COLUMNS_IN)
     return summary_frame(snap, df_.previous_snapshot_dates(feed(spark, tables_dir).select("report_date")))
 
 
@@ -343,7 +364,7 @@ def anomaly_replay_as_of_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ citation history
 
 def citation_lifecycle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hi.citation_lifecycle(snapshot(spark, tables_dir))
+    return hi.citation_lifecycle(snapshot(spark, tables_dir, ["amount_due"]))
 
 
 def citation_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -423,11 +444,11 @@ def approx_distinct_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_amount_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ap.approx_amount_quantiles(snapshot(spark, tables_dir))
+    return ap.approx_amount_quantiles(snapshot(spark, tables_dir, ["violation", "amount_due"]))
 
 
 def approx_listing_lag_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ap.approx_listing_lag_quantiles(snapshot(spark, tables_dir))
+    return ap.approx_listing_lag_quantiles(snapshot(spark, tables_dir, ["issue_date", "violation"]))
 
 
 def approx_top_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,12 @@ Deduplication is a grouped ``min`` over a struct led by the sequence number.
 Unlike a window over (report_date, key), the aggregate combines rows on the
 map side before the shuffle, so a hot key (for example thousands of blank
 keys) never piles up in one task.
+
+The surviving row is chosen by sequence alone, so only the key is cleaned
+before the shuffle; every other field travels as raw text and is parsed
+after it, once per surviving row and spread over the reduce tasks. Callers
+name the snapshot columns they need, so the scan, the shuffle and the
+parsing carry nothing else.
 """
 
 from __future__ import annotations
@@ -40,17 +46,39 @@ def conform(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return raw.select(*cols)
 
 
-def clean_columns(camera_labels: Iterable[str] = CAMERA_VIOLATIONS) -> list[Column]:
+# The raw field each cleaned snapshot column is computed from.
+SOURCE_FIELD = {
+    "summons_number": "summons_number",
+    "issue_date": "issue_date",
+    "violation": "violation",
+    **{c: c for c in AMOUNT_COLUMNS},
+    "county": "county",
+    "issuing_agency": "issuing_agency",
+    "is_camera_violation": "violation",
+}
+
+
+def cleaned_column(name: str, camera_labels: Iterable[str] = CAMERA_VIOLATIONS) -> Column:
+    """The cleaning expression of one snapshot column, over its raw text field."""
+    src = SOURCE_FIELD[name]
+    if name == "summons_number":
+        expr = clean_key(src)
+    elif name == "issue_date":
+        expr = parse_issue_date(src)
+    elif name in AMOUNT_COLUMNS:
+        expr = parse_amount(src)
+    elif name == "is_camera_violation":
+        expr = clean_label(src).isin(list(camera_labels))
+    else:
+        expr = clean_label(src)
+    return expr.alias(name)
+
+
+def clean_columns(camera_labels: Iterable[str] = CAMERA_VIOLATIONS,
+                  columns: Sequence[str] | None = None) -> list[Column]:
     """The cleaned record columns, in snapshot order (without report_date)."""
-    violation = clean_label("violation")
-    return [
-        clean_key("summons_number").alias("summons_number"),
-        parse_issue_date("issue_date").alias("issue_date"),
-        violation.alias("violation"),
-        *[parse_amount(c).alias(c) for c in AMOUNT_COLUMNS],
-        *[clean_label(c).alias(c) for c in LABEL_COLUMNS if c != "violation"],
-        violation.isin(list(camera_labels)).alias("is_camera_violation"),
-    ]
+    names = [c for c in SNAPSHOT_COLUMNS[1:] if columns is None or c in columns or c == "summons_number"]
+    return [cleaned_column(c, camera_labels) for c in names]
 
 
 def clean_rows(raw: DataFrame, keep: Sequence[str] = ("report_date", "seq"),
@@ -75,11 +103,22 @@ def first_per_key(rows: DataFrame, group: Sequence[str] = ("report_date",), key:
     )
 
 
-def snapshots(raw: DataFrame, camera_labels: Iterable[str] = CAMERA_VIOLATIONS, with_seq: bool = False) -> DataFrame:
-    """S(d) for every report date of the raw rows, in snapshot column order."""
-    snap = first_per_key(clean_rows(raw, camera_labels=camera_labels))
-    cols = ["report_date", "summons_number", *(["seq"] if with_seq else []), *SNAPSHOT_COLUMNS[2:]]
-    return snap.select(*cols)
+def snapshots(raw: DataFrame, camera_labels: Iterable[str] = CAMERA_VIOLATIONS, with_seq: bool = False,
+              columns: Sequence[str] | None = None) -> DataFrame:
+    """S(d) for every report date of the raw rows, in snapshot column order.
+
+    ``columns`` restricts the output to those snapshot columns (report_date
+    and summons_number are always kept); by default all are produced.
+    """
+    names = [c for c in SNAPSHOT_COLUMNS[2:] if columns is None or c in columns]
+    fields = sorted({SOURCE_FIELD[c] for c in names} - {"summons_number"})
+    conformed = conform(raw, ("report_date", "seq"))
+    keyed = conformed.select("report_date", "seq", clean_key("summons_number").alias("summons_number"), *fields)
+    first = first_per_key(keyed)
+    return first.select(
+        "report_date", "summons_number", *(["seq"] if with_seq else []),
+        *[cleaned_column(c, camera_labels) for c in names],
+    )
 
 
 def distinct_deliveries(raw: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citesnap.operators.cleaning import SNAPSHOT_CTE
-from citesnap.operators.kpis import snapshot_kpis
 from citesnap.operators.ordering import top_n_per_group
 from citesnap.schemas import TOTAL
 
@@ -94,10 +93,14 @@ def snapshot_diff(snapshot: DataFrame, presence: DataFrame | None = None, pairs:
     """New and resolved key counts, row and amount change against the previous snapshot, per date."""
     pairs = pairs if pairs is not None else previous_snapshot_dates(snapshot)
     presence = presence if presence is not None else key_presence(snapshot, pairs)
-    kpis = kpis if kpis is not None else snapshot_kpis(snapshot)
-    totals = kpis.select(
-        "report_date", F.col("total_records_pulled").alias("rows"), F.col("total_open_amount_due").alias("amount")
-    )
+    if kpis is not None:
+        totals = kpis.select(
+            "report_date", F.col("total_records_pulled").alias("rows"), F.col("total_open_amount_due").alias("amount")
+        )
+    else:
+        totals = snapshot.groupBy("report_date").agg(
+            F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("amount_due"), F.lit(0)).cast(TOTAL).alias("amount")
+        )
     prev_totals = totals.select(
         F.col("report_date").alias("previous_report_date"),
         F.col("rows").alias("prev_rows"),
