@@ -237,3 +237,10 @@ SELECT c.report_date, c.summons_number, o.amount_due AS previous_amount_due, c.a
 FROM snap c JOIN pairs p USING (report_date)
 JOIN snap o ON o.report_date = p.previous_report_date AND o.summons_number = c.summons_number
 WHERE c.amount_due <> o.amount_due"""
+
+BIGGEST_CATEGORY_CHANGES_SQL = f"""WITH changes AS ({CATEGORY_CHANGES_SQL})
+SELECT report_date, rank, violation, current_count, previous_count, count_change, current_amount_due,
+  previous_amount_due, amount_due_change FROM (
+  SELECT *, row_number() OVER (PARTITION BY report_date
+    ORDER BY abs(count_change) DESC, count_change DESC, amount_due_change DESC, violation) AS rank FROM changes
+) WHERE rank <= 10"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citesnap.functions import strip_ws
+from citesnap.operators.cleaning import SNAPSHOT_CTE
 from citesnap.schemas import TOTAL
 
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -122,3 +123,13 @@ def citation_versions(snapshot: DataFrame) -> DataFrame:
         (F.col("valid_to") == latest).alias("is_current"),
         *TRACKED,
     )
+
+
+# Reference SQL (DuckDB, over a view named violation_feed) for the tests.
+
+CITATION_LIFECYCLE_SQL = f"""WITH {SNAPSHOT_CTE}
+SELECT summons_number, min(report_date) AS first_report_date, max(report_date) AS last_report_date,
+  count(*) AS snapshots, arg_min(amount_due, report_date) AS first_amount_due,
+  arg_max(amount_due, report_date) AS last_amount_due,
+  max(report_date) = (SELECT max(report_date) FROM violation_feed) AS still_listed
+FROM snap WHERE summons_number IS NOT NULL GROUP BY summons_number"""

@@ -88,3 +88,16 @@ DAILY_RUN_METRICS_SQL = f"""WITH {SNAPSHOT_CTE}
 SELECT report_date, count(*) AS records, CAST(COALESCE(sum(amount_due), 0) AS DECIMAL(28,2)) AS total_amount_due,
   CAST(count(*) FILTER (WHERE is_camera_violation) AS BIGINT) AS camera_records
 FROM snap GROUP BY report_date"""
+
+CAMERA_SPLIT_SQL = f"""WITH {SNAPSHOT_CTE},
+c AS (SELECT report_date, count(*) AS n, count(*) FILTER (WHERE is_camera_violation) AS cam FROM snap GROUP BY 1)
+SELECT report_date, 'Non-Camera Parking' AS class, n - cam AS rows, 100.0 * (n - cam) / n AS share_pct FROM c
+UNION ALL SELECT report_date, 'Camera', cam, 100.0 * cam / n FROM c"""
+
+_FACET_FILTER = ("violation IN ('NO STANDING-SWEEPER ROUTE', 'BUS LANE VIOLATION') AND county IN ('NTH', 'STH') "
+                 "AND report_date = (SELECT max(report_date) FROM violation_feed)")
+
+FACET_OVERVIEW_SQL = f"""WITH {SNAPSHOT_CTE}
+SELECT count(*) AS records, CAST(COALESCE(sum(amount_due), 0) AS DECIMAL(28,2)) AS amount_due,
+  CAST(count(*) FILTER (WHERE is_camera_violation) AS BIGINT) AS camera_records
+FROM snap WHERE {_FACET_FILTER}"""

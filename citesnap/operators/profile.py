@@ -98,3 +98,12 @@ def late_landings(raw: DataFrame) -> DataFrame:
         F.count_if(late).alias("late_rows"),
         F.max(F.when(late, delay)).cast("long").alias("max_delay_seconds"),
     )
+
+
+# Reference SQL (DuckDB, over a view named violation_feed) for the tests.
+
+LATE_LANDINGS_SQL = """WITH r AS (SELECT DISTINCT seq, report_date, landed_at FROM violation_feed)
+SELECT report_date, count(*) FILTER (WHERE landed_at >= report_date + 1) AS late_rows,
+  CAST(max(CASE WHEN landed_at >= report_date + 1
+           THEN floor(epoch(landed_at) - epoch(CAST(report_date + 1 AS TIMESTAMP))) END) AS BIGINT) AS max_delay_seconds
+FROM r GROUP BY report_date"""

@@ -152,3 +152,27 @@ WEEKDAY_TREND_SQL = f"""WITH {SNAPSHOT_CTE}
 SELECT report_date, CAST(isodow(issue_date) AS BIGINT) AS weekday_index, dayname(issue_date) AS weekday,
   count(summons_number) AS violations_count, CAST(COALESCE(sum(amount_due), 0) AS DECIMAL(28,2)) AS amount_due
 FROM snap WHERE issue_date IS NOT NULL GROUP BY ALL"""
+
+ROLLING_DAILY_METRICS_SQL = f"""WITH daily AS ({DAILY_ISSUE_TREND_SQL})
+SELECT report_date, issue_day, violations_count, amount_due, payments,
+  avg(violations_count::DOUBLE) OVER w AS rolling_7d_count, avg(amount_due::DOUBLE) OVER w AS rolling_7d_amount_due
+FROM daily WINDOW w AS (PARTITION BY report_date ORDER BY issue_day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"""
+
+
+def _series_sql(dim: str) -> str:
+    return f"""WITH {SNAPSHOT_CTE},
+top AS (SELECT report_date, {dim} FROM (
+  SELECT report_date, {dim}, row_number() OVER (PARTITION BY report_date ORDER BY count(*) DESC, {dim}) AS r
+  FROM snap GROUP BY report_date, {dim}) WHERE r <= 5)
+SELECT s.report_date, CAST(s.issue_date AS DATE) AS issue_day, s.{dim}, count(s.summons_number) AS violations_count,
+  CAST(COALESCE(sum(s.amount_due), 0) AS DECIMAL(28,2)) AS amount_due
+FROM snap s SEMI JOIN top t ON s.report_date = t.report_date AND s.{dim} = t.{dim}
+GROUP BY s.report_date, CAST(s.issue_date AS DATE), s.{dim}"""
+
+
+VIOLATION_TIME_SERIES_SQL = _series_sql("violation")
+AGENCY_DAILY_TREND_SQL = _series_sql("issuing_agency")
+
+RECENT_DAILY_TREND_SQL = f"""WITH daily AS ({DAILY_ISSUE_TREND_SQL})
+SELECT issue_day, violations_count, amount_due, payments FROM daily
+WHERE report_date = (SELECT max(report_date) FROM violation_feed) ORDER BY issue_day DESC LIMIT 14"""

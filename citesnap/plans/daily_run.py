@@ -44,7 +44,7 @@ from citesnap.operators import trends as tr
 from citesnap.plans.store import archive_raw, store_snapshots
 from citesnap.schemas import ALERT_LOG_SCHEMA, RUN_METRICS_SCHEMA
 from citesnap.session import ensure_checkpoint_dir
-from citesnap.sinks.storage import read_stored, write_partitioned, write_table
+from citesnap.sinks.storage import read_stored, run_concurrently, write_partitioned, write_table
 
 ALERT_COLUMNS = ALERT_LOG_SCHEMA.fieldNames()
 HISTORY_SCHEMA = T.StructType([*RUN_METRICS_SCHEMA.fields, T.StructField("origin", T.StringType())])
@@ -110,12 +110,7 @@ def run_dates(spark: SparkSession, feed: DataFrame, run_log: DataFrame, existing
     snaps = cl.snapshots(known.join(needed, "report_date", "left_semi")).checkpoint(eager=True)
     run_snaps = snaps.filter(in_run)
 
-    archive_raw(known.filter(in_run), table(store, "raw_archive"))
-    store_snapshots(run_snaps, table(store, "snapshots"))
-
     checks = qa.quality_checks(run_snaps)
-    write_partitioned(checks, table(store, "quality_checks"), ["report_date"])
-
     latest_snap = snaps.filter(F.col("report_date") == F.lit(last))
     daily = tr.daily_issue_trend(latest_snap)
     trend_tables = {
@@ -127,8 +122,18 @@ def run_dates(spark: SparkSession, feed: DataFrame, run_log: DataFrame, existing
         "violation_time_series": tr.violation_time_series(latest_snap),
         "agency_daily_trend": tr.agency_daily_trend(latest_snap),
     }
-    for name, frame in trend_tables.items():
-        write_table(frame, table(store, os.path.join("trends", name)))
+    # These writes are independent of each other; overlapping them keeps the
+    # cluster busy while each small job finishes.
+    writes = [
+        lambda: archive_raw(known.filter(in_run), table(store, "raw_archive")),
+        lambda: store_snapshots(run_snaps, table(store, "snapshots")),
+        lambda: write_partitioned(checks, table(store, "quality_checks"), ["report_date"]),
+        *[
+            (lambda frame=frame, name=name: write_table(frame, table(store, os.path.join("trends", name))))
+            for name, frame in trend_tables.items()
+        ],
+    ]
+    run_concurrently(writes)
 
     # Upsert: a recomputed date replaces its stored row; every other row (from
     # the log or from earlier runs) keeps its origin. The history was

@@ -11,7 +11,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -67,3 +68,15 @@ def append_new(df: DataFrame, path: str, identity: Sequence[str], schema: Struct
         stored.select(*identity).distinct(), list(identity), "left_anti"
     )
     fresh.write.mode("append").format(fmt).save(path)
+
+
+def run_concurrently(tasks: Sequence[Callable[[], None]], workers: int = 4) -> None:
+    """Run independent write jobs from several driver threads so Spark can overlap them.
+
+    Each task is a zero-argument function that triggers one or more Spark
+    jobs. The first failure is raised after all tasks have finished.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(t) for t in tasks]
+    for f in futures:
+        f.result()
