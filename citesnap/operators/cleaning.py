@@ -241,6 +241,19 @@ def _sql_label(col: str) -> str:
     return f"COALESCE(NULLIF(trim({col}, {_sql_ws()}), ''), 'Unknown')"
 
 
+# The white-space set as a DuckDB string literal.
+SQL_WHITESPACE = _sql_ws()
+
+
+def sql_amount_is_bad(col: str) -> str:
+    """DuckDB: amount text present and non-blank but not a parseable amount."""
+    from citesnap.functions.amounts import NUMBER_PATTERN
+
+    s = f"trim({col}, {SQL_WHITESPACE})"
+    return (f"({s} <> '' AND NOT COALESCE(regexp_full_match({s}, '{NUMBER_PATTERN}') "
+            f"AND TRY_CAST(round(TRY_CAST({s} AS DECIMAL(38,6)), 2) AS DECIMAL(18,2)) IS NOT NULL, false))")
+
+
 CLEANED_ROWS_CTE = f"""cleaned AS (
   SELECT report_date, seq, landed_at,
     NULLIF(trim(summons_number, {_sql_ws()}), '') AS summons_number,

@@ -116,3 +116,28 @@ AGENCY_BREAKDOWN_SQL = _board_sql("issuing_agency", "count DESC, amount_due DESC
 VIOLATIONS_BY_ROWS_SQL = _board_sql("violation", "rows DESC", 10, False, "rows")
 COUNTIES_BY_AMOUNT_SQL = _board_sql("county", "amount_due DESC", 5, False, "amount_due")
 AGENCIES_BY_ROWS_SQL = _board_sql("issuing_agency", "rows DESC", 8, False, "rows")
+
+_LATEST = "report_date = (SELECT max(report_date) FROM violation_feed)"
+_FACETS = "violation IN ('NO STANDING-SWEEPER ROUTE', 'BUS LANE VIOLATION') AND county IN ('NTH', 'STH')"
+
+FACET_VALUES_SQL = f"""WITH {SNAPSHOT_CTE}
+SELECT DISTINCT 'violation' AS facet, violation AS value FROM snap WHERE {_LATEST}
+UNION SELECT DISTINCT 'county', county FROM snap WHERE {_LATEST}"""
+
+FACET_TOP_TABLES_SQL = f"""WITH {SNAPSHOT_CTE},
+f AS (SELECT * FROM snap WHERE {_LATEST} AND {_FACETS}),
+v AS (SELECT violation AS label, count(summons_number) AS count,
+        CAST(COALESCE(sum(amount_due), 0) AS DECIMAL(28,2)) AS amount_due FROM f GROUP BY 1),
+c AS (SELECT county AS label, count(summons_number) AS count,
+        CAST(COALESCE(sum(amount_due), 0) AS DECIMAL(28,2)) AS amount_due FROM f GROUP BY 1)
+SELECT * FROM (SELECT 'violations' AS board, * FROM v ORDER BY count DESC, amount_due DESC, label LIMIT 10)
+UNION ALL SELECT * FROM (SELECT 'counties', * FROM c ORDER BY amount_due DESC, count DESC, label LIMIT 10)"""
+
+SNAPSHOT_ORDER_SQL = f"""WITH {SNAPSHOT_CTE}
+SELECT row_number() OVER (ORDER BY issue_date DESC NULLS LAST, summons_number ASC NULLS LAST) AS position,
+  summons_number, issue_date, violation, county, issuing_agency, amount_due FROM snap WHERE {_LATEST}"""
+
+SNAPSHOT_PREVIEW_SQL = f"""WITH {SNAPSHOT_CTE}
+SELECT * FROM (SELECT row_number() OVER (ORDER BY issue_date DESC NULLS LAST, summons_number ASC NULLS LAST)
+    AS position, summons_number, issue_date, violation, county, amount_due FROM snap WHERE {_LATEST} AND {_FACETS})
+WHERE position <= 500"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citesnap.functions import amount_is_bad, clean_key, parse_amount, parse_issue_date
+from citesnap.operators.cleaning import CLEANED_ROWS_CTE, sql_amount_is_bad
 from citesnap.schemas import AMOUNT_COLUMNS
 
 PROFILE_COLUMNS = ["seq", "report_date", "landed_at", "summons_number", "issue_date", "amount_due"]
@@ -107,3 +108,33 @@ SELECT report_date, count(*) FILTER (WHERE landed_at >= report_date + 1) AS late
   CAST(max(CASE WHEN landed_at >= report_date + 1
            THEN floor(epoch(landed_at) - epoch(CAST(report_date + 1 AS TIMESTAMP))) END) AS BIGINT) AS max_delay_seconds
 FROM r GROUP BY report_date"""
+
+RAW_FEED_PROFILE_SQL = f"""WITH {CLEANED_ROWS_CTE},
+raw_counts AS (SELECT report_date, count(*) AS raw_rows FROM violation_feed GROUP BY 1),
+d AS (SELECT DISTINCT seq, report_date, landed_at, amount_due AS amount_text FROM violation_feed),
+flags AS (SELECT c.report_date, c.seq, c.summons_number, c.issue_date IS NULL AS bad_date,
+    {sql_amount_is_bad('d.amount_text')} AS bad_amount, c.amount_due < 0 AS negative,
+    d.landed_at >= c.report_date + 1 AS late,
+    c.summons_number IS NOT NULL AND row_number() OVER (PARTITION BY c.report_date, c.summons_number ORDER BY c.seq) > 1
+      AS repeated
+  FROM cleaned c JOIN d USING (report_date, seq))
+SELECT f.report_date, r.raw_rows, count(*) AS distinct_rows, r.raw_rows - count(*) AS redelivered_rows,
+  count(*) FILTER (WHERE summons_number IS NULL) AS blank_keys, count(*) FILTER (WHERE repeated) AS repeated_key_rows,
+  count(*) FILTER (WHERE bad_date) AS bad_issue_dates, count(*) FILTER (WHERE bad_amount) AS bad_amount_due,
+  count(*) FILTER (WHERE negative) AS negative_amount_due, count(*) FILTER (WHERE late) AS late_rows
+FROM flags f JOIN raw_counts r USING (report_date) GROUP BY f.report_date, r.raw_rows"""
+
+QUARANTINE_INVALID_ROWS_SQL = f"""WITH {CLEANED_ROWS_CTE},
+d AS (SELECT DISTINCT seq, report_date, fine_amount, penalty_amount, interest_amount, payment_amount, amount_due
+      FROM violation_feed),
+r AS (SELECT c.seq, c.report_date, c.summons_number, list_filter([
+    CASE WHEN c.summons_number IS NULL THEN 'blank_key' END,
+    CASE WHEN c.issue_date IS NULL THEN 'bad_issue_date' END,
+    CASE WHEN {sql_amount_is_bad('d.fine_amount')} THEN 'bad_fine_amount' END,
+    CASE WHEN {sql_amount_is_bad('d.penalty_amount')} THEN 'bad_penalty_amount' END,
+    CASE WHEN {sql_amount_is_bad('d.interest_amount')} THEN 'bad_interest_amount' END,
+    CASE WHEN {sql_amount_is_bad('d.payment_amount')} THEN 'bad_payment_amount' END,
+    CASE WHEN {sql_amount_is_bad('d.amount_due')} THEN 'bad_amount_due' END,
+    CASE WHEN c.amount_due < 0 THEN 'negative_amount_due' END], lambda x: x IS NOT NULL) AS reasons
+  FROM cleaned c JOIN d USING (report_date, seq))
+SELECT * FROM r WHERE len(reasons) > 0"""
