@@ -368,7 +368,10 @@ def citation_lifecycle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def citation_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hi.citation_versions(snapshot(spark, tables_dir))
+    """Build the version table of every citation over all snapshots, store it, and read it back."""
+    store = new_run_dir(spark, "citation_versions")
+    st.store_citation_versions(hi.citation_versions(snapshot(spark, tables_dir)), store)
+    return read_stored(spark, store)
 
 
 # ------------------------------------------------------------------ stored snapshots and archives
