@@ -176,3 +176,22 @@ def test_incremental_runs_match_run_summary(spark, data_dir, scratch_dir):
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, expected.collect()))
     assert set(inc._dates_to_run([D1, D2], {D1}, [D1], False)) == {D1}
     assert inc._dates_to_run([D1, D2], {D1}, [], True) == [D2]
+
+
+def test_live_kpis_equal_batch_kpis(spark, data_dir, scratch_dir):
+    tables = os.path.join(data_dir, "odd")
+    live = ld.live_snapshot_kpis(spark, tables, scratch_dir, file_glob="violation_feed.parquet")
+    batch = jobs.snapshot_kpis_job(spark, tables)
+    assert sorted(map(tuple, live.select(*batch.columns).collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_published_table_reads_empty_when_missing(spark, scratch_dir):
+    from citesnap.schemas import RUN_METRICS_SCHEMA
+    from citesnap.sources.tables import read_published
+
+    missing = read_published(spark, os.path.join(scratch_dir, "never_written"), RUN_METRICS_SCHEMA)
+    assert missing.count() == 0 and missing.schema == RUN_METRICS_SCHEMA
+    path = os.path.join(scratch_dir, "trend_csv")
+    spark.createDataFrame([(D1, 5, Decimal("1.50"), 2)], RUN_METRICS_SCHEMA).write.option("header", True).csv(path)
+    back = read_published(spark, path, RUN_METRICS_SCHEMA, fmt="csv").collect()
+    assert [tuple(r) for r in back] == [(D1, 5, Decimal("1.50"), 2)]
