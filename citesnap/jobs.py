@@ -411,6 +411,19 @@ def api_paged_pull_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records
 
 
+def pull_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paged pulls that failed (a needed page never came back usable), with the reason."""
+    configure(spark)
+    _records, failed = pg.api_paged_pull(read_pages(spark, tables_dir))
+    return failed
+
+
+def page_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful responses whose body is not a JSON array (objects, HTML, truncated text), with the reason."""
+    configure(spark)
+    return pg.quarantined_pages(read_pages(spark, tables_dir))
+
+
 def pull_integrity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     return pg.pull_integrity(read_pages(spark, tables_dir))
