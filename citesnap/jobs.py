@@ -12,18 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citesnap.operators import anomalies as an
+from citesnap.functions import clean_key, clean_label
 from citesnap.operators import alerts as al
+from citesnap.operators import anomalies as an
+from citesnap.operators import approx as ap
 from citesnap.operators import cleaning as cl
-from citesnap.operators import diff as df_
+from citesnap.operators import diff as compare
 from citesnap.operators import history as hi
 from citesnap.operators import kpis as kp
 from citesnap.operators import leaderboards as lb
+from citesnap.operators import profile as pr
 from citesnap.operators import quality as qa
 from citesnap.operators import trends as tr
-from citesnap.functions import clean_key, clean_label
-from citesnap.operators import approx as ap
-from citesnap.operators import profile as pr
 from citesnap.operators.ordering import global_positions, top_n_per_group
 from citesnap.plans import backfill as bf
 from citesnap.plans import daily_run as dr
@@ -255,52 +255,52 @@ def failed_checks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ snapshot comparison
 
 def previous_snapshot_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return df_.previous_snapshot_dates(feed(spark, tables_dir).select("report_date"))
+    return compare.previous_snapshot_dates(feed(spark, tables_dir).select("report_date"))
 
 
 def _presence(spark: SparkSession, tables_dir: str) -> DataFrame:
     snap = snapshot(spark, tables_dir, ["amount_due"])
-    return df_.key_presence(snap, df_.previous_snapshot_dates(feed(spark, tables_dir).select("report_date")))
+    return compare.key_presence(snap, compare.previous_snapshot_dates(feed(spark, tables_dir).select("report_date")))
 
 
 def new_citation_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return df_.new_citation_keys(_presence(spark, tables_dir))
+    return compare.new_citation_keys(_presence(spark, tables_dir))
 
 
 def resolved_citation_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return df_.resolved_citation_keys(_presence(spark, tables_dir))
+    return compare.resolved_citation_keys(_presence(spark, tables_dir))
 
 
 def amount_changed_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return df_.amount_changed_keys(_presence(spark, tables_dir))
+    return compare.amount_changed_keys(_presence(spark, tables_dir))
 
 
 def snapshot_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     snap = snapshot(spark, tables_dir, ["amount_due"])
-    pairs = df_.previous_snapshot_dates(feed(spark, tables_dir).select("report_date"))
-    return df_.snapshot_diff(snap, pairs=pairs)
+    pairs = compare.previous_snapshot_dates(feed(spark, tables_dir).select("report_date"))
+    return compare.snapshot_diff(snap, pairs=pairs)
 
 
 def category_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     snap = snapshot(spark, tables_dir, ["violation", "amount_due"])
-    return df_.category_changes(snap, df_.previous_snapshot_dates(feed(spark, tables_dir).select("report_date")))
+    return compare.category_changes(snap, compare.previous_snapshot_dates(feed(spark, tables_dir).select("report_date")))
 
 
 def biggest_category_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return df_.biggest_category_changes(category_changes_job(spark, tables_dir))
+    return compare.biggest_category_changes(category_changes_job(spark, tables_dir))
 
 
 def summary_frame(snap: DataFrame, pairs: DataFrame) -> DataFrame:
     """The run-summary rows of every date of ``snap``."""
     kpis = kp.snapshot_kpis(snap)
-    diff = df_.snapshot_diff(snap, pairs=pairs, kpis=kpis)
+    diff = compare.snapshot_diff(snap, pairs=pairs, kpis=kpis)
     verdict = qa.quality_verdict(qa.quality_checks(snap, schema=SNAPSHOT_SCHEMA))
-    return df_.run_summary(kpis, diff, verdict)
+    return compare.run_summary(kpis, diff, verdict)
 
 
 def run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     snap = snapshot(spark, tables_dir, KPI_COLUMNS_IN + CHECK_COLUMNS_IN)
-    return summary_frame(snap, df_.previous_snapshot_dates(feed(spark, tables_dir).select("report_date")))
+    return summary_frame(snap, compare.previous_snapshot_dates(feed(spark, tables_dir).select("report_date")))
 
 
 # ------------------------------------------------------------------ alerts

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citesnap.functions import clean_key, clean_label, parse_amount, parse_issue_date
-from citesnap.schemas import AMOUNT_COLUMNS, LABEL_COLUMNS, RECORD_FIELDS, SNAPSHOT_COLUMNS
+from citesnap.schemas import AMOUNT_COLUMNS, RECORD_FIELDS, SNAPSHOT_COLUMNS
 
 # Violation labels that count as camera violations (exact text after trimming).
 CAMERA_VIOLATIONS = (
@@ -306,3 +306,9 @@ SELECT report_date, position, seq, summons_number, issue_date FROM (
       ORDER BY issue_date DESC NULLS LAST, summons_number ASC NULLS LAST, seq ASC) AS position
   FROM cleaned
 ) WHERE position <= 50000"""
+
+
+def stamp_report_date(raw: DataFrame, report_date: dt.date | str | None = None) -> DataFrame:
+    """Add the run's report date to rows that carry none (today when not given)."""
+    day = dt.date.fromisoformat(report_date) if isinstance(report_date, str) else (report_date or dt.date.today())
+    return raw.withColumn("report_date", F.lit(day))

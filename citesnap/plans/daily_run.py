@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 from citesnap.operators import alerts as al
 from citesnap.operators import anomalies as an
 from citesnap.operators import cleaning as cl
-from citesnap.operators import diff as df_
+from citesnap.operators import diff as compare
 from citesnap.operators import history as hi
 from citesnap.operators import kpis as kp
 from citesnap.operators import quality as qa
@@ -92,7 +92,7 @@ def run_dates(spark: SparkSession, feed: DataFrame, run_log: DataFrame, existing
     in_run = F.col("report_date").isin(run_set)
 
     known = feed.filter(F.col("report_date") <= F.lit(last))
-    pairs = df_.previous_snapshot_dates(known.select("report_date")).checkpoint(eager=True)
+    pairs = compare.previous_snapshot_dates(known.select("report_date")).checkpoint(eager=True)
     prev_of_run = pairs.filter(in_run & F.col("previous_report_date").isNotNull()).select(
         F.col("previous_report_date").alias("report_date")
     )
@@ -147,8 +147,8 @@ def run_dates(spark: SparkSession, feed: DataFrame, run_log: DataFrame, existing
     write_table(an.metric_anomalies(an.metric_baselines(stored_history)), table(store, "metric_anomalies"))
 
     kpis = kp.snapshot_kpis(snaps)
-    diff = df_.snapshot_diff(snaps, pairs=pairs, kpis=kpis)
-    summary = df_.run_summary(kpis, diff, qa.quality_verdict(checks)).filter(in_run)
+    diff = compare.snapshot_diff(snaps, pairs=pairs, kpis=kpis)
+    summary = compare.run_summary(kpis, diff, qa.quality_verdict(checks)).filter(in_run)
     write_partitioned(summary, table(store, "summaries"), ["report_date"])
 
     stored_summary = summaries(spark, store).filter(in_run)
