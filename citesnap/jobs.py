@@ -29,7 +29,7 @@ from citesnap.plans import backfill as bf
 from citesnap.plans import daily_run as dr
 from citesnap.plans import store as st
 from citesnap.schemas import SNAPSHOT_SCHEMA
-from citesnap.session import configure, new_run_dir
+from citesnap.session import configure, ensure_checkpoint_dir, new_run_dir
 from citesnap.sinks.storage import read_stored
 from citesnap.sources import pages as pg
 from citesnap.sources.tables import read_alert_log, read_feed, read_pages, read_run_log
@@ -59,6 +59,11 @@ def snapshot(spark: SparkSession, tables_dir: str, columns: list[str] | None = N
     return cl.snapshots(feed(spark, tables_dir), columns=columns)
 
 
+def latest_date(spark: SparkSession, tables_dir: str) -> F.Column:
+    """The greatest report date of the feed, as a scalar subquery over its date column alone."""
+    return feed(spark, tables_dir).select(F.max("report_date")).scalar()
+
+
 def latest_snapshot(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
     """S(d) of the greatest report date; the date filter runs on raw rows, before deduplication."""
     raw = feed(spark, tables_dir)
@@ -293,13 +298,16 @@ def biggest_category_changes_job(spark: SparkSession, tables_dir: str) -> DataFr
 def summary_frame(snap: DataFrame, pairs: DataFrame) -> DataFrame:
     """The run-summary rows of every date of ``snap``."""
     kpis = kp.snapshot_kpis(snap)
-    diff = compare.snapshot_diff(snap, pairs=pairs, kpis=kpis)
+    diff = compare.snapshot_diff(snap, pairs=pairs)
     verdict = qa.quality_verdict(qa.quality_checks(snap, schema=SNAPSHOT_SCHEMA))
     return compare.run_summary(kpis, diff, verdict)
 
 
 def run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    snap = snapshot(spark, tables_dir, KPI_COLUMNS_IN + CHECK_COLUMNS_IN)
+    # Three aggregates read this snapshot; a reliable checkpoint computes the
+    # deduplication once instead of three times.
+    ensure_checkpoint_dir(spark)
+    snap = snapshot(spark, tables_dir, KPI_COLUMNS_IN + CHECK_COLUMNS_IN).checkpoint(eager=True)
     return summary_frame(snap, compare.previous_snapshot_dates(feed(spark, tables_dir).select("report_date")))
 
 
@@ -340,8 +348,7 @@ def recent_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_run_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    latest = feed(spark, tables_dir).select(F.max("report_date")).scalar()
-    return an.current_run_anomalies(metric_anomalies_job(spark, tables_dir), latest)
+    return an.current_run_anomalies(metric_anomalies_job(spark, tables_dir), latest_date(spark, tables_dir))
 
 
 def anomaly_replay_as_of_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -364,13 +371,14 @@ def anomaly_replay_as_of_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ citation history
 
 def citation_lifecycle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hi.citation_lifecycle(snapshot(spark, tables_dir, ["amount_due"]))
+    return hi.citation_lifecycle(snapshot(spark, tables_dir, ["amount_due"]), latest_date(spark, tables_dir))
 
 
 def citation_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the version table of every citation over all snapshots, store it, and read it back."""
     store = new_run_dir(spark, "citation_versions")
-    st.store_citation_versions(hi.citation_versions(snapshot(spark, tables_dir)), store)
+    versions = hi.citation_versions(snapshot(spark, tables_dir), latest_date(spark, tables_dir))
+    st.store_citation_versions(versions, store)
     return read_stored(spark, store)
 
 

@@ -1,12 +1,13 @@
 """Comparing each snapshot with the previous one.
 
 The previous snapshot of report date d is the one of p, the greatest report
-date strictly before d. Rather than joining two full snapshots per date, the
-snapshot is tagged twice - once under its own date (current side) and once
-under the date that compares with it (previous side) - and both tags go
+date strictly before d. Rather than joining two full snapshots per date, each
+snapshot row is emitted twice in one pass - under its own date (current
+side) and under the date that compares with it (previous side) - and both go
 through one keyed aggregate. That is a single shuffle on (report_date, key),
-with map-side combining, and it yields new, resolved and changed keys for
-every date at once. The date-pair table has one row per report date.
+with map-side combining, and it yields new, resolved and changed keys, row
+counts and amounts for every date at once. The date-pair table has one row
+per report date.
 """
 
 from __future__ import annotations
@@ -45,25 +46,43 @@ def as_previous(snapshot_part: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def key_presence(snapshot: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
-    """Per (report_date, non-null key): in current, in previous, and both amounts."""
-    pairs = pairs if pairs is not None else previous_snapshot_dates(snapshot)
-    keyed = snapshot.filter(F.col("summons_number").isNotNull()).select("report_date", "summons_number", "amount_due")
-    current = keyed.select(
-        "report_date", "summons_number",
-        F.lit(True).alias("in_current"), F.lit(False).alias("in_previous"),
-        F.col("amount_due").alias("cur_amount"), F.lit(None).cast("decimal(18,2)").alias("prev_amount"),
+def both_sides(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each row twice: under its own date (``_cur`` true) and under the date that compares with it.
+
+    One pass over ``rows``: the next-date lookup has one row per report date,
+    and ``inline`` emits both tags, so the caller's aggregate sees the current
+    and previous sides without reading the snapshot twice. The output date
+    column is ``_d``; rows of the last date have no previous-side copy.
+    """
+    following = pairs.filter(F.col("previous_report_date").isNotNull()).select(
+        F.col("previous_report_date").alias("report_date"), F.col("report_date").alias("_next")
     )
-    previous = as_previous(keyed, pairs).select(
-        "report_date", "summons_number",
-        F.lit(False).alias("in_current"), F.lit(True).alias("in_previous"),
-        F.lit(None).cast("decimal(18,2)").alias("cur_amount"), F.col("amount_due").alias("prev_amount"),
+    others = [c for c in rows.columns if c != "report_date"]
+    sides = F.array(
+        F.struct(F.col("report_date").alias("_d"), F.lit(True).alias("_cur")),
+        F.struct(F.col("_next").alias("_d"), F.lit(False).alias("_cur")),
     )
-    return current.unionByName(previous).groupBy("report_date", "summons_number").agg(
-        F.max("in_current").alias("in_current"),
-        F.max("in_previous").alias("in_previous"),
-        F.max("cur_amount").alias("amount_due"),
-        F.max("prev_amount").alias("previous_amount_due"),
+    tagged = rows.join(following, "report_date", "left").select(*others, F.inline(sides))
+    return tagged.filter(F.col("_d").isNotNull())
+
+
+def key_presence(snapshot: DataFrame, pairs: DataFrame | None = None, include_null_key: bool = False) -> DataFrame:
+    """Per (report_date, key): in current, in previous, and both amounts.
+
+    Null keys are left out unless ``include_null_key`` (then the null key is
+    one group per date, as in the snapshot). Keys are unique within a
+    snapshot, so each group holds at most two rows and no key is hot.
+    """
+    pairs = pairs if pairs is not None else previous_snapshot_dates(snapshot)
+    rows = snapshot.select("report_date", "summons_number", "amount_due")
+    if not include_null_key:
+        rows = rows.filter(F.col("summons_number").isNotNull())
+    cur = F.col("_cur")
+    return both_sides(rows, pairs).groupBy(F.col("_d").alias("report_date"), "summons_number").agg(
+        F.max(cur).alias("in_current"),
+        F.max(~cur).alias("in_previous"),
+        F.max(F.when(cur, F.col("amount_due"))).alias("amount_due"),
+        F.max(F.when(~cur, F.col("amount_due"))).alias("previous_amount_due"),
     )
 
 
@@ -88,72 +107,61 @@ def amount_changed_keys(presence: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_diff(snapshot: DataFrame, presence: DataFrame | None = None, pairs: DataFrame | None = None,
-                  kpis: DataFrame | None = None) -> DataFrame:
-    """New and resolved key counts, row and amount change against the previous snapshot, per date."""
+def snapshot_diff(snapshot: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """New and resolved key counts, row and amount change against the previous snapshot, per date.
+
+    Everything comes from one keyed aggregate that includes the null key:
+    row counts and amounts of both sides, and the new and resolved keys.
+    """
     pairs = pairs if pairs is not None else previous_snapshot_dates(snapshot)
-    presence = presence if presence is not None else key_presence(snapshot, pairs)
-    if kpis is not None:
-        totals = kpis.select(
-            "report_date", F.col("total_records_pulled").alias("rows"), F.col("total_open_amount_due").alias("amount")
-        )
-    else:
-        totals = snapshot.groupBy("report_date").agg(
-            F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("amount_due"), F.lit(0)).cast(TOTAL).alias("amount")
-        )
-    prev_totals = totals.select(
-        F.col("report_date").alias("previous_report_date"),
-        F.col("rows").alias("prev_rows"),
-        F.col("amount").alias("prev_amount"),
-    )
-    key_counts = presence.groupBy("report_date").agg(
-        F.count_if(F.col("in_current") & ~F.col("in_previous")).alias("new_keys"),
-        F.count_if(~F.col("in_current") & F.col("in_previous")).alias("resolved_keys"),
-    )
-    joined = (
-        totals.join(pairs.select("report_date", "previous_report_date"), "report_date", "left")
-        .join(prev_totals, "previous_report_date", "left")
-        .join(key_counts, "report_date", "left")
-    )
-    first = F.col("prev_rows").isNull() | (F.col("prev_rows") == 0)
-    prev_rows = F.coalesce(F.col("prev_rows"), F.lit(0))
-    prev_amount = F.coalesce(F.col("prev_amount"), F.lit(0)).cast(TOTAL)
-    return joined.select(
+    presence = key_presence(snapshot, pairs, include_null_key=True)
+    keyed = F.col("summons_number").isNotNull()
+    cur, prev = F.col("in_current"), F.col("in_previous")
+    per_date = presence.groupBy("report_date").agg(
+        F.count_if(cur).alias("rows"),
+        F.coalesce(F.sum(F.when(cur, F.col("amount_due"))), F.lit(0)).cast(TOTAL).alias("amount"),
+        F.count_if(prev).alias("prev_rows"),
+        F.coalesce(F.sum(F.when(prev, F.col("previous_amount_due"))), F.lit(0)).cast(TOTAL).alias("prev_amount"),
+        F.count_if(cur & ~prev & keyed).alias("new_keys"),
+        F.count_if(~cur & prev & keyed).alias("resolved_keys"),
+    ).filter(F.col("rows") > 0)
+    first = F.col("prev_rows") == 0
+    return per_date.select(
         "report_date",
-        F.when(first, F.col("rows")).otherwise(F.coalesce(F.col("new_keys"), F.lit(0))).cast("long")
-        .alias("new_records_pulled"),
-        F.when(first, F.lit(0)).otherwise(F.coalesce(F.col("resolved_keys"), F.lit(0))).cast("long")
+        F.when(first, F.col("rows")).otherwise(F.col("new_keys")).cast("long").alias("new_records_pulled"),
+        F.when(first, F.lit(0)).otherwise(F.col("resolved_keys")).cast("long")
         .alias("resolved_or_missing_since_yesterday"),
-        (F.col("rows") - prev_rows).cast("long").alias("net_record_change"),
-        prev_rows.cast("long").alias("previous_record_count"),
-        prev_amount.alias("previous_open_amount_due"),
-        (F.col("amount") - prev_amount).cast(TOTAL).alias("open_amount_due_change"),
+        (F.col("rows") - F.col("prev_rows")).cast("long").alias("net_record_change"),
+        F.col("prev_rows").cast("long").alias("previous_record_count"),
+        F.col("prev_amount").alias("previous_open_amount_due"),
+        (F.col("amount") - F.col("prev_amount")).cast(TOTAL).alias("open_amount_due_change"),
     )
 
 
 def category_changes(snapshot: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Count and amount per violation now and in the previous snapshot, with the changes.
 
-    Both sides are aggregated before the join, so the join sees one row per
-    (report_date, violation) on each side.
+    The snapshot is aggregated per (report_date, violation) once; each
+    aggregate row is then tagged for its own date and for the date that
+    compares with it, and a second (small) aggregate lines the sides up.
     """
     pairs = pairs if pairs is not None else previous_snapshot_dates(snapshot)
     per_label = snapshot.groupBy("report_date", "violation").agg(
         F.count("summons_number").alias("count"),
         F.coalesce(F.sum("amount_due"), F.lit(0)).cast(TOTAL).alias("amount"),
     )
-    current = per_label.select(
-        "report_date", "violation", F.col("count").alias("cur_c"), F.col("amount").alias("cur_a")
-    )
-    previous = as_previous(per_label, pairs).select(
-        "report_date", "violation", F.col("count").alias("prev_c"), F.col("amount").alias("prev_a")
+    cur = F.col("_cur")
+    sides = both_sides(per_label, pairs).groupBy(F.col("_d").alias("report_date"), "violation").agg(
+        F.sum(F.when(cur, F.col("count"))).alias("cur_c"),
+        F.sum(F.when(cur, F.col("amount"))).alias("cur_a"),
+        F.sum(F.when(~cur, F.col("count"))).alias("prev_c"),
+        F.sum(F.when(~cur, F.col("amount"))).alias("prev_a"),
     )
-    joined = current.join(previous, ["report_date", "violation"], "full_outer")
     cur_c = F.coalesce(F.col("cur_c"), F.lit(0)).cast("long")
     prev_c = F.coalesce(F.col("prev_c"), F.lit(0)).cast("long")
     cur_a = F.coalesce(F.col("cur_a"), F.lit(0)).cast(TOTAL)
     prev_a = F.coalesce(F.col("prev_a"), F.lit(0)).cast(TOTAL)
-    return joined.select(
+    return sides.select(
         "report_date",
         "violation",
         cur_c.alias("current_count"),

@@ -62,10 +62,14 @@ def upsert_run_metrics(stored: DataFrame, new_runs: DataFrame) -> DataFrame:
     return kept.unionByName(new)
 
 
-def citation_lifecycle(snapshot: DataFrame) -> DataFrame:
-    """Per non-null key: first and last listing, number of listings, first and last amount due."""
+def citation_lifecycle(snapshot: DataFrame, latest: F.Column | None = None) -> DataFrame:
+    """Per non-null key: first and last listing, number of listings, first and last amount due.
+
+    ``latest`` is the greatest report date (default: of the snapshot itself;
+    pass a cheaper source, such as the raw feed's date column, when there is one).
+    """
     keyed = snapshot.filter(F.col("summons_number").isNotNull())
-    latest = snapshot.select(F.max("report_date")).scalar()
+    latest = latest if latest is not None else snapshot.select(F.max("report_date")).scalar()
     per_key = keyed.groupBy("summons_number").agg(
         F.min(F.struct("report_date", "amount_due")).alias("_first"),
         F.max(F.struct("report_date", "amount_due")).alias("_last"),
@@ -95,7 +99,7 @@ TRACKED = [
 ]
 
 
-def citation_versions(snapshot: DataFrame) -> DataFrame:
+def citation_versions(snapshot: DataFrame, latest: F.Column | None = None) -> DataFrame:
     """Per key, maximal runs of consecutive appearances with equal tracked values.
 
     A version starts where the tracked values differ (null-safe) from the key's
@@ -103,7 +107,7 @@ def citation_versions(snapshot: DataFrame) -> DataFrame:
     number of snapshots listing one citation.
     """
     keyed = snapshot.filter(F.col("summons_number").isNotNull())
-    latest = snapshot.select(F.max("report_date")).scalar()
+    latest = latest if latest is not None else snapshot.select(F.max("report_date")).scalar()
     w = Window.partitionBy("summons_number").orderBy("report_date")
     prev_vals = F.lag(F.struct(*TRACKED)).over(w)
     changed = F.when(prev_vals.isNull(), F.lit(1)).when(

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citesnap.operators.cleaning import SNAPSHOT_CTE
-from citesnap.operators.ordering import top_n_per_group
 from citesnap.schemas import TOTAL
 
 
@@ -84,20 +83,19 @@ def category_series(snapshot: DataFrame, dim: str, n: int = 5) -> DataFrame:
 
     Membership counts every row (null key and null issue date included);
     undated rows form a group with a null issue_day. The snapshot is
-    aggregated once by (report_date, label, issue_day); the top-N labels are
-    derived from that aggregate and applied with a semi join, so the
-    snapshot itself is scanned only once.
+    aggregated once by (report_date, label, issue_day); label totals and the
+    label ranking are windows over those aggregated cells, so the snapshot
+    is read once and no self-join is needed.
     """
     cells = snapshot.groupBy("report_date", dim, F.to_date("issue_date").alias("issue_day")).agg(
         F.count(F.lit(1)).alias("_rows"), *_measures()
     )
-    label_rows = cells.groupBy("report_date", dim).agg(F.sum("_rows").alias("_rows"))
-    top = top_n_per_group(label_rows, ("report_date",), [F.col("_rows").desc(), F.col(dim).asc()], n).select(
-        "report_date", dim
-    )
-    return cells.join(top, ["report_date", dim], "left_semi").select(
-        "report_date", "issue_day", dim, "violations_count", "amount_due"
+    label_rows = F.sum("_rows").over(Window.partitionBy("report_date", dim))
+    ranked = cells.withColumn("_label_rows", label_rows).withColumn(
+        "_rank",
+        F.dense_rank().over(Window.partitionBy("report_date").orderBy(F.col("_label_rows").desc(), F.col(dim).asc())),
     )
+    return ranked.filter(F.col("_rank") <= n).select("report_date", "issue_day", dim, "violations_count", "amount_due")
 
 
 def violation_time_series(snapshot: DataFrame, n: int = 5) -> DataFrame:

@@ -147,7 +147,7 @@ def run_dates(spark: SparkSession, feed: DataFrame, run_log: DataFrame, existing
     write_table(an.metric_anomalies(an.metric_baselines(stored_history)), table(store, "metric_anomalies"))
 
     kpis = kp.snapshot_kpis(snaps)
-    diff = compare.snapshot_diff(snaps, pairs=pairs, kpis=kpis)
+    diff = compare.snapshot_diff(snaps, pairs=pairs)
     summary = compare.run_summary(kpis, diff, qa.quality_verdict(checks)).filter(in_run)
     write_partitioned(summary, table(store, "summaries"), ["report_date"])
 
