@@ -80,7 +80,12 @@ def run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_n_records_job(spark: SparkSession, tables_dir: str, n: int = 50000) -> DataFrame:
     """Per report date, the newest ``n`` delivered rows before key deduplication."""
-    rows = cl.clean_rows(cl.distinct_deliveries(feed(spark, tables_dir)))
+    # Copies share their sequence number, so projecting before the distinct
+    # keeps exactly one row per delivery while shuffling four columns only.
+    delivered = feed(spark, tables_dir).select("report_date", "seq", "summons_number", "issue_date")
+    rows = cl.clean_rows(cl.distinct_deliveries(delivered)).select(
+        "report_date", "seq", "summons_number", "issue_date"
+    )
     order = [F.col("issue_date").desc_nulls_last(), F.col("summons_number").asc_nulls_last(), F.col("seq").asc()]
     top = top_n_per_group(rows, ("report_date",), order, n, salt_buckets=64)
     return top.select("report_date", "position", "seq", "summons_number", "issue_date")

@@ -107,7 +107,10 @@ def run_dates(spark: SparkSession, feed: DataFrame, run_log: DataFrame, existing
 
     # One deduplication pass for every snapshot this run needs, materialised
     # with a reliable checkpoint; later steps never recompute it.
-    snaps = cl.snapshots(known.join(needed, "report_date", "left_semi")).checkpoint(eager=True)
+    # The needed dates are a handful (bounded by calendar days); a literal
+    # list lets the scan prune the feed's report_date partitions statically.
+    needed_dates = [r[0] for r in needed.collect()]
+    snaps = cl.snapshots(known.filter(F.col("report_date").isin(needed_dates))).checkpoint(eager=True)
     run_snaps = snaps.filter(in_run)
 
     checks = qa.quality_checks(run_snaps)
