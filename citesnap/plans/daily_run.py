@@ -68,10 +68,15 @@ def summaries(spark: SparkSession, store: str) -> DataFrame:
 
 def _seed_once(spark: SparkSession, store: str, run_log: DataFrame, existing_alerts: DataFrame) -> None:
     """On first use, record the run history and alert log the job starts from."""
-    if not read_stored(spark, table(store, "run_history"), HISTORY_SCHEMA).take(1):
-        write_table(hi.stored_run_history(run_log).withColumn("origin", F.lit("log")), table(store, "run_history"))
-    if not read_stored(spark, table(store, "alert_log/seed"), ALERT_LOG_SCHEMA).take(1):
-        write_table(existing_alerts.select(*ALERT_COLUMNS), table(store, "alert_log/seed"))
+    def seed_history() -> None:
+        if not read_stored(spark, table(store, "run_history"), HISTORY_SCHEMA).take(1):
+            write_table(hi.stored_run_history(run_log).withColumn("origin", F.lit("log")), table(store, "run_history"))
+
+    def seed_alerts() -> None:
+        if not read_stored(spark, table(store, "alert_log/seed"), ALERT_LOG_SCHEMA).take(1):
+            write_table(existing_alerts.select(*ALERT_COLUMNS), table(store, "alert_log/seed"))
+
+    run_concurrently([seed_history, seed_alerts])
 
 
 def run_dates(spark: SparkSession, feed: DataFrame, run_log: DataFrame, existing_alerts: DataFrame, store: str,
@@ -125,8 +130,43 @@ def run_dates(spark: SparkSession, feed: DataFrame, run_log: DataFrame, existing
         "violation_time_series": tr.violation_time_series(latest_snap),
         "agency_daily_trend": tr.agency_daily_trend(latest_snap),
     }
-    # These writes are independent of each other; overlapping them keeps the
-    # cluster busy while each small job finishes.
+    def history_and_anomalies() -> None:
+        # Upsert: a recomputed date replaces its stored row; every other row
+        # (from the log or from earlier runs) keeps its origin. The history
+        # was checkpointed above, so rewriting its table does not read it back.
+        new_metrics = kp.daily_run_metrics(snaps.join(metric_dates, "report_date", "left_semi")).withColumn(
+            "origin", F.lit("feed")
+        )
+        kept = history.join(new_metrics.select("report_date"), "report_date", "left_anti")
+        write_table(kept.unionByName(new_metrics.select(*HISTORY_SCHEMA.fieldNames())), table(store, "run_history"))
+        stored_history = read_stored(spark, table(store, "run_history"), HISTORY_SCHEMA)
+        write_table(an.metric_anomalies(an.metric_baselines(stored_history)), table(store, "metric_anomalies"))
+
+    def summary_and_alerts() -> None:
+        kpis = kp.snapshot_kpis(snaps)
+        diff = compare.snapshot_diff(snaps, pairs=pairs)
+        summary = compare.run_summary(kpis, diff, qa.quality_verdict(checks)).filter(in_run)
+        write_partitioned(summary, table(store, "summaries"), ["report_date"])
+        stored_summary = summaries(spark, store).filter(in_run)
+        alerts = al.alert_log_rows(al.significant_changes(stored_summary, thresholds), run_time)
+        seed = read_stored(spark, table(store, "alert_log/seed"), ALERT_LOG_SCHEMA)
+        appended = alerts.join(
+            seed.select("timestamp_utc", "report_date", "type"), ["timestamp_utc", "report_date", "type"], "left_anti"
+        ).select(*ALERT_COLUMNS)
+        # Each run date also writes one marker row (null type), so its
+        # partition is always replaced: a date run again swaps the alerts this
+        # job appended for it, and only those, even when it now has none.
+        # Readers drop the markers.
+        stamp = run_time if run_time is not None else al.default_run_time()
+        markers = pairs.filter(in_run).select(
+            stamp.alias("timestamp_utc"), "report_date",
+            *[F.lit(None).cast("string").alias(c) for c in ("type", "severity", "message")],
+        )
+        write_partitioned(appended.unionByName(markers), table(store, "alert_log/runs"), ["report_date"])
+
+    # The stored outputs are independent of each other (the two chains above
+    # are ordered inside); overlapping them keeps the cluster busy while each
+    # small job finishes.
     writes = [
         lambda: archive_raw(known.filter(in_run), table(store, "raw_archive")),
         lambda: store_snapshots(run_snaps, table(store, "snapshots")),
@@ -135,46 +175,17 @@ def run_dates(spark: SparkSession, feed: DataFrame, run_log: DataFrame, existing
             (lambda frame=frame, name=name: write_table(frame, table(store, os.path.join("trends", name))))
             for name, frame in trend_tables.items()
         ],
+        history_and_anomalies,
+        summary_and_alerts,
     ]
     run_concurrently(writes)
 
-    # Upsert: a recomputed date replaces its stored row; every other row (from
-    # the log or from earlier runs) keeps its origin. The history was
-    # checkpointed above, so rewriting its table does not read it back.
-    new_metrics = kp.daily_run_metrics(snaps.join(metric_dates, "report_date", "left_semi")).withColumn(
-        "origin", F.lit("feed")
-    )
-    kept = history.join(new_metrics.select("report_date"), "report_date", "left_anti")
-    write_table(kept.unionByName(new_metrics.select(*HISTORY_SCHEMA.fieldNames())), table(store, "run_history"))
-    stored_history = read_stored(spark, table(store, "run_history"), HISTORY_SCHEMA)
-    write_table(an.metric_anomalies(an.metric_baselines(stored_history)), table(store, "metric_anomalies"))
-
-    kpis = kp.snapshot_kpis(snaps)
-    diff = compare.snapshot_diff(snaps, pairs=pairs)
-    summary = compare.run_summary(kpis, diff, qa.quality_verdict(checks)).filter(in_run)
-    write_partitioned(summary, table(store, "summaries"), ["report_date"])
-
-    stored_summary = summaries(spark, store).filter(in_run)
-    alerts = al.alert_log_rows(al.significant_changes(stored_summary, thresholds), run_time)
-    seed = read_stored(spark, table(store, "alert_log/seed"), ALERT_LOG_SCHEMA)
-    appended = alerts.join(
-        seed.select("timestamp_utc", "report_date", "type"), ["timestamp_utc", "report_date", "type"], "left_anti"
-    ).select(*ALERT_COLUMNS)
-    # Each run date also writes one marker row (null type), so its partition is
-    # always replaced: a date run again swaps the alerts this job appended for
-    # it, and only those, even when it now has none. Readers drop the markers.
-    stamp = run_time if run_time is not None else al.default_run_time()
-    markers = pairs.filter(in_run).select(
-        stamp.alias("timestamp_utc"), "report_date",
-        *[F.lit(None).cast("string").alias(c) for c in ("type", "severity", "message")],
-    )
-    write_partitioned(appended.unionByName(markers), table(store, "alert_log/runs"), ["report_date"])
-
     # Publish "latest" last, so readers never see a half-finished run.
     newest = summaries(spark, store).agg(F.max("report_date")).first()[0]
     if newest == last:
         write_table(latest_snap, table(store, "latest/snapshot"))
-        write_table(stored_summary.filter(F.col("report_date") == F.lit(last)), table(store, "latest/summary"))
+        latest_summary = summaries(spark, store).filter(F.col("report_date") == F.lit(last))
+        write_table(latest_summary, table(store, "latest/summary"))
 
 
 def latest_feed_date(feed: DataFrame) -> dt.date:
