@@ -254,8 +254,11 @@ def sql_amount_is_bad(col: str) -> str:
             f"AND TRY_CAST(round(TRY_CAST({s} AS DECIMAL(38,6)), 2) AS DECIMAL(18,2)) IS NOT NULL, false))")
 
 
-CLEANED_ROWS_CTE = f"""cleaned AS (
-  SELECT report_date, seq, landed_at,
+def cleaned_rows_cte(source: str, keep: str, name: str = "cleaned") -> str:
+    """DuckDB CTE ``name`` cleaning every row of ``source``, carrying the ``keep`` columns."""
+    camera = ", ".join("'" + v + "'" for v in CAMERA_VIOLATIONS)
+    return f"""{name} AS (
+  SELECT {keep},
     NULLIF(trim(summons_number, {_sql_ws()}), '') AS summons_number,
     {_sql_issue_date('issue_date')} AS issue_date,
     {_sql_label('violation')} AS violation,
@@ -266,10 +269,13 @@ CLEANED_ROWS_CTE = f"""cleaned AS (
     {_sql_amount('amount_due')} AS amount_due,
     {_sql_label('county')} AS county,
     {_sql_label('issuing_agency')} AS issuing_agency,
-    {_sql_label('violation')} IN ({', '.join("'" + v + "'" for v in CAMERA_VIOLATIONS)}) AS is_camera_violation
-  FROM (SELECT DISTINCT * FROM violation_feed) AS raw
+    {_sql_label('violation')} IN ({camera}) AS is_camera_violation
+  FROM {source} AS raw
 )"""
 
+
+CLEANED_ROWS_CTE = cleaned_rows_cte("(SELECT DISTINCT * FROM violation_feed)", "report_date, seq, landed_at")
+
 SNAPSHOT_CTE = CLEANED_ROWS_CTE + """,
 snap AS (
   SELECT * EXCLUDE (rn) FROM (

@@ -185,3 +185,17 @@ def merge_citation_versions(stored: DataFrame, snapshot: DataFrame) -> DataFrame
     )
     return merged.select("summons_number", "version", "valid_from", "valid_to",
                          (F.col("valid_to") == F.coalesce(latest, newest)).alias("is_current"), *TRACKED)
+
+_TRACKED_SQL = ", ".join(TRACKED)
+
+CITATION_VERSIONS_SQL = f"""WITH {SNAPSHOT_CTE},
+k AS (SELECT * FROM snap WHERE summons_number IS NOT NULL),
+m AS (SELECT *, CASE WHEN lag(struct_pack({_TRACKED_SQL})) OVER w IS NOT DISTINCT FROM struct_pack({_TRACKED_SQL})
+                     THEN 0 ELSE 1 END AS start
+      FROM k WINDOW w AS (PARTITION BY summons_number ORDER BY report_date)),
+v AS (SELECT *, CAST(sum(start) OVER (PARTITION BY summons_number ORDER BY report_date
+                                      ROWS UNBOUNDED PRECEDING) AS BIGINT) AS version FROM m)
+SELECT summons_number, version, min(report_date) AS valid_from, max(report_date) AS valid_to,
+  max(report_date) = (SELECT max(report_date) FROM violation_feed) AS is_current,
+  {", ".join(f"any_value({c}) AS {c}" for c in TRACKED)}
+FROM v GROUP BY summons_number, version"""

@@ -7,7 +7,7 @@ import decimal
 from collections import Counter
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 TABLES = ("violation_feed", "payload_pages", "run_metrics_log", "alert_log_history")
 
@@ -22,6 +22,10 @@ def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
+    if isinstance(v, Row):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
