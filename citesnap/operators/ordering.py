@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citesnap.session import ensure_checkpoint_dir
+
 
 def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int,
                     position: str = "position", salt_buckets: int = 0) -> DataFrame:
@@ -38,6 +40,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], position: str = "po
     the partitions before it; that table has one row per partition, so its
     broadcast is bounded by the partition count, not by the data.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     sorted_rows = (
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
