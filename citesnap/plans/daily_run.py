@@ -81,12 +81,14 @@ def _seed_once(spark: SparkSession, store: str, run_log: DataFrame, existing_ale
 
 def run_dates(spark: SparkSession, feed: DataFrame, run_log: DataFrame, existing_alerts: DataFrame, store: str,
               dates: Sequence[dt.date], run_time: Column | None = None,
-              thresholds: al.Thresholds = al.Thresholds()) -> None:
+              thresholds: al.Thresholds = al.Thresholds(), csv_copies: bool = False) -> None:
     """Run the daily job for each of ``dates`` (as if oldest first) over ``feed``.
 
     ``feed`` holds the delivered rows known at run time. ``run_time`` is the
     run's UTC timestamp text per report date; by default the report date at
-    07:00:00, so a retry reuses the same stamp.
+    07:00:00, so a retry reuses the same stamp. With ``csv_copies`` the
+    snapshots, trend tables and "latest" tables are also published as CSV
+    (with a header) under ``<store>/csv/``, for spreadsheet readers.
     """
     if not dates:
         return
@@ -178,6 +180,12 @@ def run_dates(spark: SparkSession, feed: DataFrame, run_log: DataFrame, existing
         history_and_anomalies,
         summary_and_alerts,
     ]
+    if csv_copies:
+        writes.append(lambda: write_partitioned(run_snaps, table(store, "csv/snapshots"), ["report_date"], fmt="csv"))
+        writes += [
+            (lambda frame=frame, name=name: write_table(frame, table(store, os.path.join("csv/trends", name)), "csv"))
+            for name, frame in trend_tables.items()
+        ]
     run_concurrently(writes)
 
     # Publish "latest" last, so readers never see a half-finished run.
@@ -186,6 +194,9 @@ def run_dates(spark: SparkSession, feed: DataFrame, run_log: DataFrame, existing
         write_table(latest_snap, table(store, "latest/snapshot"))
         latest_summary = summaries(spark, store).filter(F.col("report_date") == F.lit(last))
         write_table(latest_summary, table(store, "latest/summary"))
+        if csv_copies:
+            write_table(latest_snap, table(store, "csv/latest/snapshot"), "csv")
+            write_table(latest_summary, table(store, "csv/latest/summary"), "csv")
 
 
 def latest_feed_date(feed: DataFrame) -> dt.date:

@@ -22,11 +22,12 @@ from pyspark.sql.types import StructType
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet",
                       options: dict[str, str] | None = None) -> None:
     """Replace the partitions of ``path`` that ``df`` has rows for; other partitions stay."""
+    opts = {"header": "true", **(options or {})} if fmt == "csv" else (options or {})
     (
         df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .options(**(options or {}))
+        .options(**opts)
         .partitionBy(*partition_by)
         .format(fmt)
         .save(path)
@@ -34,8 +35,14 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], fmt
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace the whole table at ``path`` (an empty frame still writes its schema)."""
-    df.write.mode("overwrite").format(fmt).save(path)
+    """Replace the whole table at ``path`` (an empty frame still writes its schema).
+
+    CSV copies carry a header row, so readers get the column names.
+    """
+    writer = df.write.mode("overwrite").format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", True)
+    writer.save(path)
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | None = None, fmt: str = "parquet",

@@ -195,3 +195,20 @@ def test_published_table_reads_empty_when_missing(spark, scratch_dir):
     spark.createDataFrame([(D1, 5, Decimal("1.50"), 2)], RUN_METRICS_SCHEMA).write.option("header", True).csv(path)
     back = read_published(spark, path, RUN_METRICS_SCHEMA, fmt="csv").collect()
     assert [tuple(r) for r in back] == [(D1, 5, Decimal("1.50"), 2)]
+
+
+def test_daily_run_csv_copies(spark, data_dir, scratch_dir):
+    from citesnap.schemas import SNAPSHOT_SCHEMA
+    from citesnap.sources.tables import read_published
+
+    tables = os.path.join(data_dir, "sf0.001")
+    raw = read_feed(spark, tables)
+    day = dr.latest_feed_date(raw)
+    dr.run_dates(spark, raw, read_run_log(spark, tables), read_alert_log(spark, tables), scratch_dir, [day],
+                 csv_copies=True)
+    parquet = read_stored(spark, os.path.join(scratch_dir, "latest/snapshot"))
+    csv = read_published(spark, os.path.join(scratch_dir, "csv/latest/snapshot"), SNAPSHOT_SCHEMA, fmt="csv")
+    assert sorted(map(tuple, csv.collect())) == sorted(map(tuple, parquet.select(*SNAPSHOT_SCHEMA.fieldNames()).collect()))
+    trend = os.path.join(scratch_dir, "csv/trends/daily_issue_trend")
+    assert spark.read.option("header", True).csv(trend).count() == read_stored(
+        spark, os.path.join(scratch_dir, "trends/daily_issue_trend")).count()
