@@ -91,20 +91,30 @@ def latest_n_records_job(spark: SparkSession, tables_dir: str, n: int = 50000) -
     return top.select("report_date", "position", "seq", "summons_number", "issue_date")
 
 
+def _filtered_first(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """First row per (report_date, key) of already-filtered rows, carrying only ``columns``.
+
+    Projecting before the deduplication keeps the shuffled struct to the
+    columns the result needs.
+    """
+    keep = ["report_date", "summons_number", "seq", *columns]
+    return cl.first_per_key(rows.select(*keep)).select(*keep)
+
+
 def open_citations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = cl.filter_open(cl.clean_rows(feed(spark, tables_dir)))
-    return cl.first_per_key(rows).select("report_date", "summons_number", "seq", "amount_due")
+    return _filtered_first(rows, ["amount_due"])
 
 
 def camera_citations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = cl.filter_camera(cl.clean_rows(feed(spark, tables_dir)))
-    return cl.first_per_key(rows).select("report_date", "summons_number", "seq", "violation", "amount_due")
+    return _filtered_first(rows, ["violation", "amount_due"])
 
 
 def issue_range_citations_job(spark: SparkSession, tables_dir: str, start: str | None = "2026-02-01",
                               end: str | None = "2026-02-28") -> DataFrame:
     rows = cl.filter_issue_range(cl.clean_rows(feed(spark, tables_dir)), start, end)
-    return cl.first_per_key(rows).select("report_date", "summons_number", "seq", "issue_date", "amount_due")
+    return _filtered_first(rows, ["issue_date", "amount_due"])
 
 
 def snapshot_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
