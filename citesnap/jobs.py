@@ -29,7 +29,7 @@ from citesnap.plans import backfill as bf
 from citesnap.plans import daily_run as dr
 from citesnap.plans import store as st
 from citesnap.schemas import SNAPSHOT_SCHEMA
-from citesnap.session import configure, ensure_checkpoint_dir, new_run_dir
+from citesnap.session import configure, new_run_dir
 from citesnap.sinks.storage import read_stored
 from citesnap.sources import pages as pg
 from citesnap.sources.tables import read_alert_log, read_feed, read_pages, read_run_log
@@ -310,20 +310,10 @@ def biggest_category_changes_job(spark: SparkSession, tables_dir: str) -> DataFr
     return compare.biggest_category_changes(category_changes_job(spark, tables_dir))
 
 
-def summary_frame(snap: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The run-summary rows of every date of ``snap``."""
-    kpis = kp.snapshot_kpis(snap)
-    diff = compare.snapshot_diff(snap, pairs=pairs)
-    verdict = qa.quality_verdict(qa.quality_checks(snap, schema=SNAPSHOT_SCHEMA))
-    return compare.run_summary(kpis, diff, verdict)
-
-
 def run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # Three aggregates read this snapshot; a reliable checkpoint computes the
-    # deduplication once instead of three times.
-    ensure_checkpoint_dir(spark)
-    snap = snapshot(spark, tables_dir, KPI_COLUMNS_IN + CHECK_COLUMNS_IN).checkpoint(eager=True)
-    return summary_frame(snap, compare.previous_snapshot_dates(feed(spark, tables_dir).select("report_date")))
+    snap = snapshot(spark, tables_dir, KPI_COLUMNS_IN + CHECK_COLUMNS_IN)
+    pairs = compare.previous_snapshot_dates(feed(spark, tables_dir).select("report_date"))
+    return compare.run_summary_one_pass(snap, pairs).select(*SUMMARY_COLUMNS)
 
 
 # ------------------------------------------------------------------ alerts

@@ -107,6 +107,32 @@ def amount_changed_keys(presence: DataFrame) -> DataFrame:
     )
 
 
+def _diff_columns() -> list:
+    """Diff fields from per-date rows, prev_rows, amount, prev_amount, new_keys and resolved_keys."""
+    first = F.col("prev_rows") == 0
+    return [
+        F.when(first, F.col("rows")).otherwise(F.col("new_keys")).cast("long").alias("new_records_pulled"),
+        F.when(first, F.lit(0)).otherwise(F.col("resolved_keys")).cast("long")
+        .alias("resolved_or_missing_since_yesterday"),
+        (F.col("rows") - F.col("prev_rows")).cast("long").alias("net_record_change"),
+        F.col("prev_rows").cast("long").alias("previous_record_count"),
+        F.col("prev_amount").alias("previous_open_amount_due"),
+        (F.col("amount") - F.col("prev_amount")).cast(TOTAL).alias("open_amount_due_change"),
+    ]
+
+
+def _side_totals(cur: F.Column, prev: F.Column) -> list:
+    keyed = F.col("summons_number").isNotNull()
+    return [
+        F.count_if(cur).alias("rows"),
+        F.coalesce(F.sum(F.when(cur, F.col("amount_due"))), F.lit(0)).cast(TOTAL).alias("amount"),
+        F.count_if(prev).alias("prev_rows"),
+        F.coalesce(F.sum(F.when(prev, F.col("previous_amount_due"))), F.lit(0)).cast(TOTAL).alias("prev_amount"),
+        F.count_if(cur & ~prev & keyed).alias("new_keys"),
+        F.count_if(~cur & prev & keyed).alias("resolved_keys"),
+    ]
+
+
 def snapshot_diff(snapshot: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """New and resolved key counts, row and amount change against the previous snapshot, per date.
 
@@ -115,27 +141,66 @@ def snapshot_diff(snapshot: DataFrame, pairs: DataFrame | None = None) -> DataFr
     """
     pairs = pairs if pairs is not None else previous_snapshot_dates(snapshot)
     presence = key_presence(snapshot, pairs, include_null_key=True)
-    keyed = F.col("summons_number").isNotNull()
-    cur, prev = F.col("in_current"), F.col("in_previous")
     per_date = presence.groupBy("report_date").agg(
-        F.count_if(cur).alias("rows"),
-        F.coalesce(F.sum(F.when(cur, F.col("amount_due"))), F.lit(0)).cast(TOTAL).alias("amount"),
-        F.count_if(prev).alias("prev_rows"),
-        F.coalesce(F.sum(F.when(prev, F.col("previous_amount_due"))), F.lit(0)).cast(TOTAL).alias("prev_amount"),
-        F.count_if(cur & ~prev & keyed).alias("new_keys"),
-        F.count_if(~cur & prev & keyed).alias("resolved_keys"),
+        *_side_totals(F.col("in_current"), F.col("in_previous"))
     ).filter(F.col("rows") > 0)
-    first = F.col("prev_rows") == 0
-    return per_date.select(
+    return per_date.select("report_date", *_diff_columns())
+
+
+def run_summary_one_pass(snapshot: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """The run summary of every date from a single keyed aggregate over the snapshot.
+
+    The keyed aggregate that lines up current and previous keys also carries
+    the current row's amounts, camera flag and date flag, so the KPIs, the
+    check counts and the diff all come from it: one read of the snapshot and
+    one shuffle on (report_date, key), however many consumers there are.
+    """
+    from citesnap.operators.quality import check_rows, quality_verdict
+    from citesnap.schemas import AMOUNT_COLUMNS, SNAPSHOT_SCHEMA
+
+    pairs = pairs if pairs is not None else previous_snapshot_dates(snapshot)
+    rows = snapshot.select(
+        "report_date", "summons_number", *AMOUNT_COLUMNS, "is_camera_violation",
+        F.col("issue_date").isNull().alias("no_date"),
+    )
+    cur = F.col("_cur")
+    carried = [c for c in AMOUNT_COLUMNS if c != "amount_due"] + ["is_camera_violation", "no_date"]
+    per_key = both_sides(rows, pairs).groupBy(F.col("_d").alias("report_date"), "summons_number").agg(
+        F.max(cur).alias("in_current"),
+        F.max(~cur).alias("in_previous"),
+        F.max(F.when(cur, F.col("amount_due"))).alias("amount_due"),
+        F.max(F.when(~cur, F.col("amount_due"))).alias("previous_amount_due"),
+        *[F.max(F.when(cur, F.col(c))).alias(c) for c in carried],
+    )
+    now = F.col("in_current")
+
+    def total(c: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(now, F.col(c))), F.lit(0)).cast(TOTAL)
+
+    per_date = per_key.groupBy("report_date").agg(
+        *_side_totals(now, F.col("in_previous")),
+        *[total(c).alias(f"_{c}") for c in AMOUNT_COLUMNS if c != "amount_due"],
+        F.count_if(now & F.col("is_camera_violation")).alias("_camera"),
+        F.count_if(now & ~F.col("is_camera_violation")).alias("_non_camera"),
+        F.count_if(now & (F.col("amount_due") < 0)).alias("neg"),
+        F.count_if(now & F.col("no_date")).alias("nd"),
+        F.count_if(now & F.col("summons_number").isNull()).alias("nk"),
+    ).filter(F.col("rows") > 0)
+    verdict = quality_verdict(check_rows(per_date.select("report_date", F.col("rows").alias("n"), "neg", "nd", "nk"),
+                                         SNAPSHOT_SCHEMA))
+    summary = per_date.select(
         "report_date",
-        F.when(first, F.col("rows")).otherwise(F.col("new_keys")).cast("long").alias("new_records_pulled"),
-        F.when(first, F.lit(0)).otherwise(F.col("resolved_keys")).cast("long")
-        .alias("resolved_or_missing_since_yesterday"),
-        (F.col("rows") - F.col("prev_rows")).cast("long").alias("net_record_change"),
-        F.col("prev_rows").cast("long").alias("previous_record_count"),
-        F.col("prev_amount").alias("previous_open_amount_due"),
-        (F.col("amount") - F.col("prev_amount")).cast(TOTAL).alias("open_amount_due_change"),
+        F.col("rows").cast("long").alias("total_records_pulled"),
+        F.col("amount").alias("total_open_amount_due"),
+        F.col("_fine_amount").alias("total_fine_amount"),
+        F.col("_penalty_amount").alias("total_penalty_amount"),
+        F.col("_interest_amount").alias("total_interest_amount"),
+        F.col("_payment_amount").alias("total_payment_amount"),
+        F.col("_camera").alias("total_camera_violations"),
+        F.col("_non_camera").alias("total_non_camera_parking_violations"),
+        *_diff_columns(),
     )
+    return summary.join(verdict.select("report_date", "checks_passed", "checks_failed"), "report_date")
 
 
 def category_changes(snapshot: DataFrame, pairs: DataFrame | None = None) -> DataFrame:

@@ -145,9 +145,7 @@ def run_dates(spark: SparkSession, feed: DataFrame, run_log: DataFrame, existing
         write_table(an.metric_anomalies(an.metric_baselines(stored_history)), table(store, "metric_anomalies"))
 
     def summary_and_alerts() -> None:
-        kpis = kp.snapshot_kpis(snaps)
-        diff = compare.snapshot_diff(snaps, pairs=pairs)
-        summary = compare.run_summary(kpis, diff, qa.quality_verdict(checks)).filter(in_run)
+        summary = compare.run_summary_one_pass(snaps, pairs).filter(in_run)
         write_partitioned(summary, table(store, "summaries"), ["report_date"])
         stored_summary = summaries(spark, store).filter(in_run)
         alerts = al.alert_log_rows(al.significant_changes(stored_summary, thresholds), run_time)
