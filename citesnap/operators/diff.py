@@ -155,7 +155,7 @@ def run_summary_one_pass(snapshot: DataFrame, pairs: DataFrame | None = None) ->
     check counts and the diff all come from it: one read of the snapshot and
     one shuffle on (report_date, key), however many consumers there are.
     """
-    from citesnap.operators.quality import check_rows, quality_verdict
+    from citesnap.operators.quality import verdict_columns
     from citesnap.schemas import AMOUNT_COLUMNS, SNAPSHOT_SCHEMA
 
     pairs = pairs if pairs is not None else previous_snapshot_dates(snapshot)
@@ -186,9 +186,7 @@ def run_summary_one_pass(snapshot: DataFrame, pairs: DataFrame | None = None) ->
         F.count_if(now & F.col("no_date")).alias("nd"),
         F.count_if(now & F.col("summons_number").isNull()).alias("nk"),
     ).filter(F.col("rows") > 0)
-    verdict = quality_verdict(check_rows(per_date.select("report_date", F.col("rows").alias("n"), "neg", "nd", "nk"),
-                                         SNAPSHOT_SCHEMA))
-    summary = per_date.select(
+    return per_date.withColumn("n", F.col("rows")).select(
         "report_date",
         F.col("rows").cast("long").alias("total_records_pulled"),
         F.col("amount").alias("total_open_amount_due"),
@@ -199,8 +197,8 @@ def run_summary_one_pass(snapshot: DataFrame, pairs: DataFrame | None = None) ->
         F.col("_camera").alias("total_camera_violations"),
         F.col("_non_camera").alias("total_non_camera_parking_violations"),
         *_diff_columns(),
+        *verdict_columns(SNAPSHOT_SCHEMA),
     )
-    return summary.join(verdict.select("report_date", "checks_passed", "checks_failed"), "report_date")
 
 
 def category_changes(snapshot: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
