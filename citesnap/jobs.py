@@ -102,17 +102,20 @@ def _filtered_first(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def open_citations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, the snapshot of citations still owing money (filtered before keeping the first row per key)."""
     rows = cl.filter_open(cl.clean_rows(feed(spark, tables_dir)))
     return _filtered_first(rows, ["amount_due"])
 
 
 def camera_citations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, the snapshot of camera violations only (filtered before keeping the first row per key)."""
     rows = cl.filter_camera(cl.clean_rows(feed(spark, tables_dir)))
     return _filtered_first(rows, ["violation", "amount_due"])
 
 
 def issue_range_citations_job(spark: SparkSession, tables_dir: str, start: str | None = "2026-02-01",
                               end: str | None = "2026-02-28") -> DataFrame:
+    """Per report date, the snapshot restricted to an inclusive range of issue days, as a backfill asks."""
     rows = cl.filter_issue_range(cl.clean_rows(feed(spark, tables_dir)), start, end)
     return _filtered_first(rows, ["issue_date", "amount_due"])
 
@@ -128,48 +131,59 @@ def snapshot_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ totals and leaderboards
 
 def snapshot_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date: rows, the five money totals, camera and non-camera rows of the snapshot."""
     return kp.snapshot_kpis(snapshot(spark, tables_dir, KPI_COLUMNS_IN))
 
 
 def daily_run_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, the run-history row: snapshot rows, total amount due, camera rows."""
     return kp.daily_run_metrics(snapshot(spark, tables_dir, RUN_METRIC_COLUMNS_IN))
 
 
 def camera_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, rows and percent share of camera and non-camera citations."""
     return kp.camera_split(snapshot(spark, tables_dir, ["is_camera_violation"]))
 
 
 def top_violation_types_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, the ten violation types with the most keyed citations, then amount due, ranked."""
     return lb.top_violation_types(snapshot(spark, tables_dir, ["violation", "amount_due"]))
 
 
 def top_counties_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, the five counties with the most amount due, then citations, ranked."""
     return lb.top_counties(snapshot(spark, tables_dir, ["county", "amount_due"]))
 
 
 def county_breakdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, the ten counties by amount due, then citations."""
     return lb.county_breakdown(snapshot(spark, tables_dir, ["county", "amount_due"]))
 
 
 def agency_breakdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, the ten issuing agencies by citations, then amount due."""
     return lb.agency_breakdown(snapshot(spark, tables_dir, ["issuing_agency", "amount_due"]))
 
 
 def violations_by_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, the ten violation types with the most rows (null key included)."""
     return lb.violations_by_rows(snapshot(spark, tables_dir, ["violation", "amount_due"]))
 
 
 def counties_by_amount_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, the five counties with the most amount due."""
     return lb.counties_by_amount(snapshot(spark, tables_dir, ["county", "amount_due"]))
 
 
 def agencies_by_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, the eight issuing agencies with the most rows."""
     return lb.agencies_by_rows(snapshot(spark, tables_dir, ["issuing_agency", "amount_due"]))
 
 
 # ------------------------------------------------------------------ dashboard views of the latest snapshot
 
 def facet_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct violation and county values of the latest snapshot, offered as filter choices."""
     return lb.facet_values(latest_snapshot(spark, tables_dir, ["violation", "county"]))
 
 
@@ -177,16 +191,19 @@ FACET_COLUMNS_IN = ["issue_date", "violation", "county", "amount_due", "is_camer
 
 
 def facet_overview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, amount due and camera rows of the latest snapshot after the violation and county filters."""
     snap = cl.filter_facets(latest_snapshot(spark, tables_dir, FACET_COLUMNS_IN), FACET_VIOLATIONS, FACET_COUNTIES)
     return kp.filtered_overview(snap)
 
 
 def facet_top_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top violations and top counties of the filtered latest snapshot."""
     snap = cl.filter_facets(latest_snapshot(spark, tables_dir, FACET_COLUMNS_IN), FACET_VIOLATIONS, FACET_COUNTIES)
     return lb.facet_top_tables(snap)
 
 
 def snapshot_preview_job(spark: SparkSession, tables_dir: str, n: int = 500) -> DataFrame:
+    """The first 500 rows of the filtered latest snapshot in published order, numbered."""
     snap = cl.filter_facets(latest_snapshot(spark, tables_dir, FACET_COLUMNS_IN), FACET_VIOLATIONS, FACET_COUNTIES)
     order = [F.col("issue_date").desc_nulls_last(), F.col("summons_number").asc_nulls_last()]
     top = top_n_per_group(snap, ("report_date",), order, n)
@@ -206,10 +223,12 @@ def _day_matrix(spark: SparkSession, tables_dir: str, dim: str, n: int = 5) -> D
 
 
 def violation_day_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issue day x violation matrix of citation counts for the latest snapshot's top violations."""
     return _day_matrix(spark, tables_dir, "violation")
 
 
 def agency_day_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issue day x agency matrix of citation counts for the latest snapshot's top agencies."""
     return _day_matrix(spark, tables_dir, "issuing_agency")
 
 
@@ -219,34 +238,42 @@ DAILY_COLUMNS_IN = ["issue_date", "amount_due", "payment_amount"]
 
 
 def daily_issue_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, citations, amount due and payments per calendar day of issue."""
     return tr.daily_issue_trend(snapshot(spark, tables_dir, DAILY_COLUMNS_IN))
 
 
 def weekday_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, citations and amount due per weekday of issue, Monday first."""
     return tr.weekday_trend(snapshot(spark, tables_dir, ["issue_date", "amount_due"]))
 
 
 def monthly_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, citations and amount due per month of issue."""
     return tr.monthly_trend(snapshot(spark, tables_dir, ["issue_date", "amount_due"]))
 
 
 def hourly_issue_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, citations and amount due per hour of day of issue."""
     return tr.hourly_issue_trend(snapshot(spark, tables_dir, ["issue_date", "amount_due"]))
 
 
 def rolling_daily_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, the daily issue trend with 7-row rolling means."""
     return tr.rolling_daily_metrics(tr.daily_issue_trend(snapshot(spark, tables_dir, DAILY_COLUMNS_IN)))
 
 
 def violation_time_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, daily citations and amount due of the five violation types with the most rows."""
     return tr.violation_time_series(snapshot(spark, tables_dir, ["issue_date", "violation", "amount_due"]))
 
 
 def agency_daily_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, daily citations and amount due of the five agencies with the most rows."""
     return tr.agency_daily_trend(snapshot(spark, tables_dir, ["issue_date", "issuing_agency", "amount_due"]))
 
 
 def recent_daily_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last fourteen issue days of the latest snapshot's daily trend."""
     return tr.recent_daily_trend(tr.daily_issue_trend(latest_snapshot(spark, tables_dir, DAILY_COLUMNS_IN)))
 
 
@@ -261,20 +288,24 @@ def checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_checks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, the six data-quality checks on the snapshot with PASS/FAIL and details."""
     return checks(spark, tables_dir)
 
 
 def quality_verdict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, whether all checks passed, with passed and failed counts."""
     return qa.quality_verdict(checks(spark, tables_dir))
 
 
 def failed_checks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, the checks that failed and their details."""
     return qa.failed_checks(checks(spark, tables_dir))
 
 
 # ------------------------------------------------------------------ snapshot comparison
 
 def previous_snapshot_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each report date, the report date it is compared with and the gap in days."""
     return compare.previous_snapshot_dates(feed(spark, tables_dir).select("report_date"))
 
 
@@ -284,33 +315,41 @@ def _presence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def new_citation_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, keys listed now that the previous snapshot did not list."""
     return compare.new_citation_keys(_presence(spark, tables_dir))
 
 
 def resolved_citation_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, keys of the previous snapshot that are no longer listed."""
     return compare.resolved_citation_keys(_presence(spark, tables_dir))
 
 
 def amount_changed_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, keys in both snapshots whose amount due changed."""
     return compare.amount_changed_keys(_presence(spark, tables_dir))
 
 
 def snapshot_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, new and resolved key counts and row and amount changes against the previous snapshot."""
     snap = snapshot(spark, tables_dir, ["amount_due"])
     pairs = compare.previous_snapshot_dates(feed(spark, tables_dir).select("report_date"))
     return compare.snapshot_diff(snap, pairs=pairs)
 
 
 def category_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, per violation counts and amounts now and in the previous snapshot."""
     snap = snapshot(spark, tables_dir, ["violation", "amount_due"])
-    return compare.category_changes(snap, compare.previous_snapshot_dates(feed(spark, tables_dir).select("report_date")))
+    pairs = compare.previous_snapshot_dates(feed(spark, tables_dir).select("report_date"))
+    return compare.category_changes(snap, pairs)
 
 
 def biggest_category_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, the ten violation types whose counts moved most."""
     return compare.biggest_category_changes(category_changes_job(spark, tables_dir))
 
 
 def run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, the run summary: KPIs, diff against the previous snapshot, check counts."""
     snap = snapshot(spark, tables_dir, KPI_COLUMNS_IN + CHECK_COLUMNS_IN)
     pairs = compare.previous_snapshot_dates(feed(spark, tables_dir).select("report_date"))
     return compare.run_summary_one_pass(snap, pairs).select(*SUMMARY_COLUMNS)
@@ -319,40 +358,49 @@ def run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ alerts
 
 def significant_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, the alert rules that fire on row and amount changes, with messages."""
     return al.significant_changes(run_summary_job(spark, tables_dir))
 
 
 def alert_log_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, the fired alerts as alert-log rows stamped with the run time."""
     return al.alert_log_rows(significant_changes_job(spark, tables_dir))
 
 
 def alert_digest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date with alerts, one notification text listing them in rule order."""
     return al.alert_digest(significant_changes_job(spark, tables_dir))
 
 
 def append_alert_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored alert log after appending every run's alerts exactly once."""
     return al.append_alert_log(read_alert_log(spark, tables_dir), alert_log_rows_job(spark, tables_dir))
 
 
 # ------------------------------------------------------------------ run history and anomalies
 
 def upsert_run_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored run history merged with every feed date's run metrics (newest write wins)."""
     return run_history(spark, tables_dir)
 
 
 def metric_baselines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run metric and date: trailing mean, spread, z-score and percent change."""
     return an.metric_baselines(run_history(spark, tables_dir))
 
 
 def metric_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run-history rows past the z-score or percent threshold, with severity and reason."""
     return an.metric_anomalies(an.metric_baselines(run_history(spark, tables_dir)))
 
 
 def recent_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last twenty anomalies in report order."""
     return an.recent_anomalies(metric_anomalies_job(spark, tables_dir))
 
 
 def current_run_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest report date's anomaly count and its first three anomalies."""
     return an.current_run_anomalies(metric_anomalies_job(spark, tables_dir), latest_date(spark, tables_dir))
 
 
@@ -376,6 +424,7 @@ def anomaly_replay_as_of_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ citation history
 
 def citation_lifecycle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per citation key: first and last listing, number of listings, first and last amount due."""
     return hi.citation_lifecycle(snapshot(spark, tables_dir, ["amount_due"]), latest_date(spark, tables_dir))
 
 
@@ -414,11 +463,13 @@ def issue_day_partitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ paged pulls
 
 def json_page_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per element of every successful JSON-array response body."""
     configure(spark)
     return pg.json_page_records(read_pages(spark, tables_dir))
 
 
 def api_paged_pull_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of every complete paged pull, in pull order (last usable attempt per page)."""
     configure(spark)
     records, _failed = pg.api_paged_pull(read_pages(spark, tables_dir))
     return records
@@ -438,6 +489,7 @@ def page_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pull_integrity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per paged pull: attempts, failures, unusable bodies, retries, completeness, records."""
     configure(spark)
     return pg.pull_integrity(read_pages(spark, tables_dir))
 
@@ -454,39 +506,47 @@ def backfill_pages_to_issue_days_job(spark: SparkSession, tables_dir: str) -> Da
 # ------------------------------------------------------------------ raw-delivery validation
 
 def raw_feed_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, validation counts on the raw delivery before deduplication."""
     return pr.raw_feed_profile(feed(spark, tables_dir))
 
 
 def quarantine_invalid_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each delivered row failing validation, with all its reasons (a side table)."""
     return pr.quarantine_invalid_rows(feed(spark, tables_dir))
 
 
 def late_landings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, deliveries that landed after the date ended and the worst delay."""
     return pr.late_landings(feed(spark, tables_dir))
 
 
 # ------------------------------------------------------------------ approximate answers
 
 def approx_distinct_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, a HyperLogLog estimate of distinct cleaned keys (within 2%)."""
     rows = feed(spark, tables_dir).select("report_date", clean_key("summons_number").alias("summons_number"))
     return ap.approx_distinct_keys(rows)
 
 
 def approx_amount_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date and violation, approximate p50 / p90 / p99 of amount due."""
     return ap.approx_amount_quantiles(snapshot(spark, tables_dir, ["violation", "amount_due"]))
 
 
 def approx_listing_lag_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per violation, approximate p50 / p90 of days from issue to first listing."""
     return ap.approx_listing_lag_quantiles(snapshot(spark, tables_dir, ["issue_date", "violation"]))
 
 
 def approx_top_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violation types above 1% of delivered rows, from a bounded-memory Misra-Gries pass."""
     rows = cl.distinct_deliveries(feed(spark, tables_dir).select("seq", "report_date", "violation"))
     labels = rows.select(clean_label("violation").alias("label"))
     return ap.heavy_hitters(labels).withColumnRenamed("label", "violation")
 
 
 def anomaly_ensemble_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run-history rows scored by robust, seasonal and EWMA z-scores plus an isolation score, with a vote."""
     return an.anomaly_ensemble(run_history(spark, tables_dir))
 
 
@@ -513,6 +573,7 @@ def incremental_snapshot_runs_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def stream_landed_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the feed as a stream; every delivered record is kept exactly once."""
     configure(spark)
     store = new_run_dir(spark, "landing")
     landed = ld.land_feed(spark, tables_dir, store, file_glob="violation_feed.parquet")
@@ -520,6 +581,7 @@ def stream_landed_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_snapshot_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep each report date's snapshot KPIs current as its rows land (late rows included)."""
     configure(spark)
     store = new_run_dir(spark, "live_kpis")
     out = ld.live_snapshot_kpis(spark, tables_dir, store, file_glob="violation_feed.parquet")
