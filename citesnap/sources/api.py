@@ -19,6 +19,11 @@ Options:
   and returning ``(status, body_text)``; default :func:`http_transport`.
   :func:`replay_transport` serves recorded responses from a folder instead.
 
+With ``push_filters`` = true (and ``spark.sql.python.filterPushdown.enabled``
+set, which Spark requires for a reader that accepts filters), equality and
+IN filters on the raw text fields are sent in ``$where`` when the transport
+applies server-side filters (``supports_where``); other filters stay in Spark.
+
 Paging: partition i of P requests pages i, i+P, i+2P, ... and stops at its
 first short or empty page, so P tasks fetch in parallel on the executors.
 Each row carries ``_seq`` = page offset + position in the page, the arrival
@@ -37,7 +42,7 @@ import urllib.parse
 import urllib.request
 from collections.abc import Iterator
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
 
 from citesnap.schemas import RECORD_FIELDS
 
@@ -49,7 +54,7 @@ CAMERA_LABELS = ("PHTO SCHOOL ZN SPEED VIOLATION", "FAILURE TO STOP AT RED LIGHT
 
 def build_query_params(limit: int | None = None, camera_only: bool = False, open_only: bool = False,
                        issue_start_date: str | None = None, issue_end_date: str | None = None,
-                       offset: int | None = None) -> dict[str, str]:
+                       offset: int | None = None, extra_where: list[str] | None = None) -> dict[str, str]:
     """Request parameters: ``$limit``, ``$order``, optional ``$offset`` and a ``$where`` of the filters.
 
     The issue range is inclusive by day: ``>= start`` and ``< end + 1 day``.
@@ -71,6 +76,7 @@ def build_query_params(limit: int | None = None, camera_only: bool = False, open
         where.append(f"issue_date >= '{start.isoformat()}T00:00:00'")
     if end:
         where.append(f"issue_date < '{(end + dt.timedelta(days=1)).isoformat()}T00:00:00'")
+    where.extend(extra_where or [])
     if where:
         params["$where"] = " AND ".join(where)
     return params
@@ -87,6 +93,9 @@ def http_transport(url: str, params: dict[str, str], headers: dict[str, str], ti
         return err.code, err.read().decode("utf-8", "replace")
 
 
+http_transport.supports_where = True
+
+
 def replay_transport(url: str, params: dict[str, str], headers: dict[str, str], timeout: float) -> tuple[int, str]:
     """Serve a recorded response: ``url`` is a folder holding ``offset_<n>.json`` per page offset.
 
@@ -99,6 +108,30 @@ def replay_transport(url: str, params: dict[str, str], headers: dict[str, str],
         return 200, fh.read()
 
 
+# Recorded pages are served as recorded, so filters stay with Spark.
+replay_transport.supports_where = False
+
+
+def _quote(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+def where_clause(f: Filter) -> str | None:
+    """A server-side predicate for an exact-text filter on a record field, or None if it cannot be pushed.
+
+    Only equality and IN on the raw text fields are pushed: the service
+    compares the same raw text Spark would, so the result is unchanged.
+    """
+    column = f.attribute[0] if len(f.attribute) == 1 else None
+    if column not in RECORD_FIELDS:
+        return None
+    if isinstance(f, EqualTo) and isinstance(f.value, str):
+        return f"{column} = {_quote(f.value)}"
+    if isinstance(f, In) and f.value and all(isinstance(v, str) for v in f.value):
+        return f"{column} in ({', '.join(_quote(v) for v in f.value)})"
+    return None
+
+
 def _load_transport(spec: str | None):
     if not spec:
         return http_transport
@@ -135,6 +168,7 @@ class PagePartition(InputPartition):
 class CitationApiReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.options = options
+        self.pushed: list[str] = []
 
     def _flag(self, name: str) -> bool:
         return str(self.options.get(name, "false")).lower() in ("1", "true", "yes")
@@ -147,7 +181,7 @@ class CitationApiReader(DataSourceReader):
         params = build_query_params(
             limit=limit, camera_only=self._flag("camera_only"), open_only=self._flag("open_only"),
             issue_start_date=self.options.get("issue_start_date"), issue_end_date=self.options.get("issue_end_date"),
-            offset=offset,
+            offset=offset, extra_where=self.pushed,
         )
         headers = {"Accept": "application/json"}
         if self.options.get("app_token"):
@@ -177,6 +211,24 @@ class CitationApiReader(DataSourceReader):
             page += partition.count
 
 
+class CitationApiFilteringReader(CitationApiReader):
+    """The reader with server-side filtering (chosen with the ``push_filters`` option)."""
+
+    def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
+        """Send exact-text filters to the server as ``$where``; yield the rest back to Spark.
+
+        Takes effect when ``spark.sql.python.filterPushdown.enabled`` is true and
+        the transport applies a ``$where``.
+        """
+        transport = _load_transport(self.options.get("transport"))
+        for f in filters:
+            clause = where_clause(f) if getattr(transport, "supports_where", False) else None
+            if clause is None:
+                yield f
+            else:
+                self.pushed.append(clause)
+
+
 class CitationApiDataSource(DataSource):
     """Raw records from the paged API: the ten record fields as text, plus the arrival order ``_seq``."""
 
@@ -188,4 +240,7 @@ class CitationApiDataSource(DataSource):
         return ", ".join(f"{f} string" for f in RECORD_FIELDS) + ", _seq bigint"
 
     def reader(self, schema) -> DataSourceReader:
-        return CitationApiReader(dict(self.options))
+        options = dict(self.options)
+        if str(options.get("push_filters", "false")).lower() == "true":
+            return CitationApiFilteringReader(options)
+        return CitationApiReader(options)

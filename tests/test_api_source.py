@@ -62,3 +62,27 @@ def test_non_array_body_raises(spark, scratch_dir):
         fh.write('{"error": true}')
     with pytest.raises(Exception, match="not a JSON array"):
         _reader(spark, scratch_dir).load().collect()
+
+
+def test_exact_text_filters_are_pushed_to_the_server():
+    from pyspark.sql.datasource import EqualTo, GreaterThan, In
+
+    from citesnap.sources.api import CitationApiFilteringReader
+
+    reader = CitationApiFilteringReader({"url": "https://example.invalid/resource.json"})
+    filters = [EqualTo(("violation",), "EXPIRED METER"), In(("county",), ("NY", "K")),
+               GreaterThan(("amount_due",), "0"), EqualTo(("_seq",), 3)]
+    kept = list(reader.pushFilters(filters))
+    assert kept == [filters[2], filters[3]]
+    params = build_query_params(extra_where=reader.pushed)
+    assert "violation = 'EXPIRED METER'" in params["$where"] and "county in ('NY', 'K')" in params["$where"]
+
+
+def test_replay_keeps_filters_in_spark(spark, recorded):
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    try:
+        df = (_reader(spark, recorded).option("paginate", "true").option("page_size", "2")
+              .option("push_filters", "true").load())
+        assert sorted(r.summons_number for r in df.filter("summons_number = '3'").collect()) == ["3", "3"]
+    finally:
+        spark.conf.set("spark.sql.python.filterPushdown.enabled", "false")
