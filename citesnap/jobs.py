@@ -373,15 +373,28 @@ def alert_digest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_alert_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored alert log after appending every run's alerts exactly once."""
-    return al.append_alert_log(read_alert_log(spark, tables_dir), alert_log_rows_job(spark, tables_dir))
+    """The stored alert log after appending every run's alerts exactly once.
+
+    The existing log is stored once as found; new alerts are appended only
+    when their (timestamp_utc, report_date, type) is not stored yet, so
+    replaying the append adds nothing.
+    """
+    store = new_run_dir(spark, "alert_log")
+    st.seed_alert_log(read_alert_log(spark, tables_dir), store)
+    st.append_alerts(alert_log_rows_job(spark, tables_dir), store)
+    return st.read_alert_log_store(spark, store)
 
 
 # ------------------------------------------------------------------ run history and anomalies
 
 def upsert_run_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored run history merged with every feed date's run metrics (newest write wins)."""
-    return run_history(spark, tables_dir)
+    """The stored run history merged with every feed date's run metrics (newest write wins).
+
+    The history table is rewritten whole in a fresh store folder and read back.
+    """
+    store = new_run_dir(spark, "run_history")
+    st.store_run_history(run_history(spark, tables_dir), store)
+    return read_stored(spark, store).select("report_date", "records", "total_amount_due", "camera_records", "origin")
 
 
 def metric_baselines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -511,8 +524,12 @@ def raw_feed_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each delivered row failing validation, with all its reasons (a side table)."""
-    return pr.quarantine_invalid_rows(feed(spark, tables_dir))
+    """Each delivered row failing validation, with all its reasons, written as a side table beside the snapshot."""
+    store = new_run_dir(spark, "snapshot_with_quarantine")
+    raw = feed(spark, tables_dir)
+    st.store_snapshots(cl.snapshots(raw), f"{store}/snapshots")
+    st.store_quarantine(pr.quarantine_invalid_rows(raw), f"{store}/quarantine")
+    return st.read_quarantine(spark, f"{store}/quarantine")
 
 
 def late_landings_job(spark: SparkSession, tables_dir: str) -> DataFrame:

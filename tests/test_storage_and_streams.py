@@ -212,3 +212,16 @@ def test_daily_run_csv_copies(spark, data_dir, scratch_dir):
     trend = os.path.join(scratch_dir, "csv/trends/daily_issue_trend")
     assert spark.read.option("header", True).csv(trend).count() == read_stored(
         spark, os.path.join(scratch_dir, "trends/daily_issue_trend")).count()
+
+
+def test_alert_log_store_appends_once(spark, data_dir, scratch_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    path = os.path.join(scratch_dir, "alert_log")
+    st.seed_alert_log(read_alert_log(spark, tables), path)
+    st.seed_alert_log(read_alert_log(spark, tables), path)
+    new = jobs.alert_log_rows_job(spark, tables)
+    st.append_alerts(new, path)
+    once = sorted(map(tuple, st.read_alert_log_store(spark, path).collect()))
+    st.append_alerts(new, path)
+    assert sorted(map(tuple, st.read_alert_log_store(spark, path).collect())) == once
+    assert len(once) == read_alert_log(spark, tables).count() + new.count()
