@@ -48,7 +48,14 @@ def _ensemble_by_hand(values, dates, window=28, seasonal_window=8, min_history=7
         above = sum(1 for x in past if x >= v)
         below = sum(1 for x in past if x <= v)
         isolation = max(0.0, 1 - 2 * min(above, below) / len(past))
-        out[d] = (robust, seasonal, ewma, isolation)
+        xs = np.arange(max(0, i - window), i, dtype=float) + 1
+        ys = np.array(past)
+        vx, vy = float(np.var(xs)), float(np.var(ys))
+        slope = float(np.mean((xs - xs.mean()) * (ys - ys.mean()))) / vx if vx > 0 else 0.0
+        predicted = ys.mean() + slope * (i + 1 - xs.mean())
+        resid = max(vy - slope * slope * vx, 0.0)
+        trend = (v - predicted) / math.sqrt(resid) if resid > 1e-18 * (ys.mean() ** 2 + 1) else 0.0
+        out[d] = (robust, seasonal, ewma, trend, isolation)
     return out
 
 
@@ -61,8 +68,9 @@ def test_anomaly_ensemble_matches_hand_computation(spark, history_rows):
         values = [float(r[metric] or 0) for r in rows]
         expected = _ensemble_by_hand(values, dates)
         assert len(expected) == sum(1 for k in scored if k[1] == metric)
-        for d, (robust, seasonal, ewma, isolation) in expected.items():
+        for d, (robust, seasonal, ewma, trend, isolation) in expected.items():
             got = scored[(d, metric)]
+            assert got.trend_z == pytest.approx(trend, rel=1e-5, abs=1e-5)
             assert got.robust_z == pytest.approx(robust, rel=1e-6, abs=1e-6)
             assert got.seasonal_z == pytest.approx(seasonal, rel=1e-6, abs=1e-6)
             assert got.ewma_z == pytest.approx(ewma, rel=1e-6, abs=1e-6)
