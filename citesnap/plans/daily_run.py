@@ -41,7 +41,7 @@ from citesnap.operators import history as hi
 from citesnap.operators import kpis as kp
 from citesnap.operators import quality as qa
 from citesnap.operators import trends as tr
-from citesnap.plans.store import archive_raw, store_snapshots
+from citesnap.plans.store import archive_raw, read_snapshots, store_snapshots
 from citesnap.schemas import ALERT_LOG_SCHEMA, RUN_METRICS_SCHEMA
 from citesnap.session import ensure_checkpoint_dir
 from citesnap.sinks.storage import read_stored, run_concurrently, write_partitioned, write_table
@@ -116,8 +116,19 @@ def run_dates(spark: SparkSession, feed: DataFrame, run_log: DataFrame, existing
     # with a reliable checkpoint; later steps never recompute it.
     # The needed dates are a handful (bounded by calendar days); a literal
     # list lets the scan prune the feed's report_date partitions statically.
+    # A needed date outside this run that an earlier run already stored is
+    # read from the store instead of being deduplicated again: had a late row
+    # reached it, it would have been reopened and be part of this run.
     needed_dates = [r[0] for r in needed.collect()]
-    snaps = cl.snapshots(known.filter(F.col("report_date").isin(needed_dates))).checkpoint(eager=True)
+    stored = read_snapshots(spark, table(store, "snapshots"))
+    stored_dates = {r[0] for r in stored.select("report_date").distinct().collect()}
+    reuse = [d for d in needed_dates if d not in run_set and d in stored_dates]
+    fresh = [d for d in needed_dates if d not in reuse]
+    snaps = (
+        cl.snapshots(known.filter(F.col("report_date").isin(fresh)))
+        .unionByName(stored.filter(F.col("report_date").isin(reuse)))
+        .checkpoint(eager=True)
+    )
     run_snaps = snaps.filter(in_run)
 
     checks = qa.quality_checks(run_snaps)
