@@ -80,6 +80,7 @@ def test_anomaly_ensemble_matches_hand_computation(spark, history_rows):
 def test_anomaly_ensemble_flags_spike_not_flat(spark):
     import datetime as dt
 
+    # Made-up run histories: one flat, one with small noise and a spike on the last run.
     days = [dt.date(2026, 1, 1) + dt.timedelta(days=i) for i in range(40)]
     flat = spark.createDataFrame([(d, 1000, 5000.0, 300) for d in days],
                                  "report_date date, records long, total_amount_due double, camera_records long")

@@ -177,6 +177,7 @@ def test_issue_range_bounds(spark):
 
 
 def _two_day_feed(spark):
+    # A made-up previous delivery: drops two sample keys and lists one other citation.
     previous = [
         (1, "1000000002", "2026-05-05T00:00:00.000", "NO PARKING-STREET CLEANING", "65", "0", "5", "20", "50", "K", "NYPD"),
         (2, "1000000003", "2026-05-04T00:00:00.000", "FAILURE TO STOP AT RED LIGHT", "50", "15", "0", "0", "65", "Q", "DOT"),
@@ -212,6 +213,7 @@ def test_snapshot_compared_with_itself_is_all_zero(spark):
 
 
 def _summary(spark, prev_n, cur_n, prev_a, cur_a):
+    # A made-up run-summary row with the given previous and current figures.
     return spark.createDataFrame(
         [(D, cur_n, prev_n, cur_n - prev_n, Decimal(cur_a), Decimal(prev_a), Decimal(cur_a) - Decimal(prev_a))],
         "report_date date, total_records_pulled long, previous_record_count long, net_record_change long, "
@@ -259,6 +261,7 @@ def test_alert_log_append_is_idempotent(spark):
 
 
 def test_anomalies_flag_the_outlier(spark):
+    # Made-up run history: twelve identical runs, then one outlier.
     days = [(dt.date(2026, 5, d), 1000, Decimal("10000"), 300) for d in range(1, 13)]
     days.append((dt.date(2026, 5, 13), 2200, Decimal("26000"), 900))
     history = spark.createDataFrame(days, "report_date date, records long, total_amount_due decimal(28,2), "

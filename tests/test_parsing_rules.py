@@ -49,6 +49,7 @@ def test_keys_and_labels_keep_case_and_inner_spacing(spark):
 
 
 def test_no_domain_cleanup(spark):
+    # Made-up rows with label and county variants.
     raw = spark.createDataFrame(
         [(1, dt.date(2026, 5, 6), "1", "MOBILE BUS LANE VIOLATION", "NTH"),
          (2, dt.date(2026, 5, 6), "2", "bus lane violation", "nth"),

@@ -24,6 +24,7 @@ from citesnap.streaming import landing as ld
 
 
 def _rows(spark, rows):
+    """Made-up feed rows: (seq, report_date, landed_at, key, issue_date, amount_due)."""
     return spark.createDataFrame(
         [
             {"seq": s, "report_date": d, "landed_at": landed, "summons_number": k, "issue_date": i,
@@ -90,6 +91,7 @@ def test_raw_archive_keeps_values_untouched(spark, data_dir, scratch_dir):
 
 
 def _page(pid, pull, offset, status, body, minute):
+    """A made-up recorded response of a paged pull (page size 2)."""
     return (pid, pull, D1, offset, 2, dt.datetime(2026, 3, 2, 2, minute), status, body)
 
 
