@@ -47,19 +47,26 @@ def stored_run_history(log: DataFrame) -> DataFrame:
 def upsert_run_metrics(stored: DataFrame, new_runs: DataFrame) -> DataFrame:
     """History after adding ``new_runs``: a new row replaces the stored row of its date.
 
-    Output carries ``origin`` ('log' for stored rows kept, 'feed' for new rows).
+    Output carries ``origin`` ('log' for stored rows kept, 'feed' for new
+    rows). ``stored`` may already carry an ``origin`` (a history written by
+    earlier runs); otherwise its rows count as 'log'. Both inputs are read
+    once: they are stacked and one per-date aggregate keeps the new row.
     """
+    cols = ["report_date", "records", "total_amount_due", "camera_records"]
+    old_origin = F.col("origin") if "origin" in stored.columns else F.lit("log")
+    old = stored.select(*cols, old_origin.alias("origin"), F.lit(0).alias("_new"))
     new = new_runs.select(
         "report_date",
         F.col("records").cast("long").alias("records"),
         F.col("total_amount_due").cast(TOTAL).alias("total_amount_due"),
         F.col("camera_records").cast("long").alias("camera_records"),
         F.lit("feed").alias("origin"),
+        F.lit(1).alias("_new"),
     )
-    kept = stored.join(new.select("report_date"), "report_date", "left_anti").select(
-        "report_date", "records", "total_amount_due", "camera_records", F.lit("log").alias("origin")
+    latest = F.max(F.struct("_new", "records", "total_amount_due", "camera_records", "origin")).alias("w")
+    return old.unionByName(new).groupBy("report_date").agg(latest).select(
+        "report_date", "w.records", "w.total_amount_due", "w.camera_records", "w.origin"
     )
-    return kept.unionByName(new)
 
 
 def citation_lifecycle(snapshot: DataFrame, latest: F.Column | None = None) -> DataFrame:

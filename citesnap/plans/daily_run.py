@@ -147,11 +147,9 @@ def run_dates(spark: SparkSession, feed: DataFrame, run_log: DataFrame, existing
         # Upsert: a recomputed date replaces its stored row; every other row
         # (from the log or from earlier runs) keeps its origin. The history
         # was checkpointed above, so rewriting its table does not read it back.
-        new_metrics = kp.daily_run_metrics(snaps.join(metric_dates, "report_date", "left_semi")).withColumn(
-            "origin", F.lit("feed")
-        )
-        kept = history.join(new_metrics.select("report_date"), "report_date", "left_anti")
-        write_table(kept.unionByName(new_metrics.select(*HISTORY_SCHEMA.fieldNames())), table(store, "run_history"))
+        new_metrics = kp.daily_run_metrics(snaps.join(metric_dates, "report_date", "left_semi"))
+        merged = hi.upsert_run_metrics(history, new_metrics).select(*HISTORY_SCHEMA.fieldNames())
+        write_table(merged, table(store, "run_history"))
         stored_history = read_stored(spark, table(store, "run_history"), HISTORY_SCHEMA)
         write_table(an.metric_anomalies(an.metric_baselines(stored_history)), table(store, "metric_anomalies"))
 

@@ -24,7 +24,8 @@ SNAPSHOT_QUERIES = [
     "violation_time_series", "agency_daily_trend", "quality_checks", "snapshot_diff", "category_changes",
     "new_citation_keys", "amount_changed_keys", "run_summary", "significant_changes", "daily_run_metrics",
     "open_citations", "camera_citations", "issue_range_citations", "latest_n_records", "raw_feed_profile",
-    "late_landings", "citation_lifecycle",
+    "late_landings", "citation_lifecycle", "metric_baselines", "metric_anomalies", "recent_anomalies",
+    "anomaly_ensemble",
 ]
 
 
