@@ -34,12 +34,19 @@ def _landed_dates(spark: SparkSession, landed: str) -> list[dt.date]:
 
 def _dates_to_run(landed_dates: list[dt.date], processed: set[dt.date], touched: list[dt.date],
                   input_ended: bool) -> list[dt.date]:
-    """Completed dates not yet run, plus every run date from the earliest reopened one on."""
+    """Completed dates not yet run, plus every run date from the earliest reopened one on.
+
+    A date is reopened when a row lands for it after it ran, or when it is
+    new but earlier than a date that already ran: that later date was
+    compared with the wrong previous snapshot and must run again.
+    """
     if not landed_dates:
         return []
     complete = landed_dates if input_ended else [d for d in landed_dates if d < landed_dates[-1]]
-    reopened = [d for d in touched if d in processed]
     todo = {d for d in complete if d not in processed}
+    reopened = [d for d in touched if d in processed]
+    if processed:
+        reopened += [d for d in todo if d < max(processed)]
     if reopened:
         first = min(reopened)
         todo |= {d for d in complete if d >= first}

@@ -227,3 +227,13 @@ def test_alert_log_store_appends_once(spark, data_dir, scratch_dir):
     st.append_alerts(new, path)
     assert sorted(map(tuple, st.read_alert_log_store(spark, path).collect())) == once
     assert len(once) == read_alert_log(spark, tables).count() + new.count()
+
+
+def test_out_of_order_date_reopens_later_runs():
+    d = [dt.date(2026, 3, i) for i in range(1, 7)]
+    # Dates 1, 2 and 4 ran; date 3 appears late and date 6 has started landing.
+    assert inc._dates_to_run([d[0], d[1], d[2], d[3], d[5]], {d[0], d[1], d[3]}, [d[2]], False) == [d[2], d[3]]
+    # A late row for date 2 reruns 2 and everything complete after it.
+    assert inc._dates_to_run([d[0], d[1], d[3], d[5]], {d[0], d[1], d[3]}, [d[1]], False) == [d[1], d[3]]
+    # Nothing new and nothing touched: nothing to run.
+    assert inc._dates_to_run([d[0], d[1]], {d[0]}, [], False) == []
