@@ -34,18 +34,6 @@ def previous_snapshot_dates(dates: DataFrame) -> DataFrame:
     )
 
 
-def as_previous(snapshot_part: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Re-date rows of S(p) to the date d that compares with them (rows of the last date drop out)."""
-    mapping = pairs.filter(F.col("previous_report_date").isNotNull()).select(
-        F.col("previous_report_date").alias("_from"), F.col("report_date").alias("_to")
-    )
-    return (
-        snapshot_part.join(mapping, F.col("report_date") == F.col("_from"))
-        .drop("report_date", "_from")
-        .withColumnRenamed("_to", "report_date")
-    )
-
-
 def both_sides(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each row twice: under its own date (``_cur`` true) and under the date that compares with it.
 

@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from citesnap.functions import clean_key, clean_label, parse_amount, parse_issue_date
 from citesnap.operators import cleaning as cl
