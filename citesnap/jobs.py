@@ -35,6 +35,7 @@ from citesnap.sources import pages as pg
 from citesnap.sources.tables import read_alert_log, read_feed, read_pages, read_run_log
 from citesnap.streaming import incremental as inc
 from citesnap.streaming import landing as ld
+from citesnap.streaming import live_kpis as lk
 
 # Facet filters used by the dashboard views (an empty list means no filter).
 FACET_VIOLATIONS = ["NO STANDING-SWEEPER ROUTE", "BUS LANE VIOLATION"]
@@ -598,10 +599,14 @@ def stream_landed_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_snapshot_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep each report date's snapshot KPIs current as its rows land (late rows included)."""
+    """Keep each report date's snapshot KPIs current as its rows land (late rows included).
+
+    Per-key state holds each citation's winning delivery; micro-batches emit
+    KPI deltas, so the cost of a batch follows the batch, not the day.
+    """
     configure(spark)
     store = new_run_dir(spark, "live_kpis")
-    out = ld.live_snapshot_kpis(spark, tables_dir, store, file_glob="violation_feed.parquet")
+    out = lk.stateful_snapshot_kpis(spark, tables_dir, store, file_glob="violation_feed.parquet")
     return out.select(*KPI_COLUMNS)
 
 

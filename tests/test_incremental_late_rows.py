@@ -59,3 +59,24 @@ def test_late_rows_reopen_and_restart(spark, data_dir, scratch_dir):
     want_log = jobs.append_alert_log_job(spark, tables)
     assert sorted(map(tuple, log.collect())) == sorted(map(tuple, want_log.collect()))
     assert ld.read_landed(spark, os.path.join(store, "landed")).count() == landed.select("seq").distinct().count()
+
+
+def test_stateful_kpis_over_landing_files_with_restart(spark, data_dir, scratch_dir):
+    from citesnap.streaming.live_kpis import stateful_snapshot_kpis
+
+    tables = os.path.join(data_dir, "sf0.001")
+    full = os.path.join(scratch_dir, "all")
+    os.makedirs(full)
+    files = _landing_files(os.path.join(tables, "violation_feed.parquet"), full)
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    store = os.path.join(scratch_dir, "store")
+    half = len(files) // 2
+    for path in files[:half]:
+        os.link(path, os.path.join(landing, os.path.basename(path)))
+    stateful_snapshot_kpis(spark, landing, store, max_files_per_trigger=6)
+    for path in files[half:]:
+        os.link(path, os.path.join(landing, os.path.basename(path)))
+    out = stateful_snapshot_kpis(spark, landing, store, max_files_per_trigger=6)
+    expected = jobs.snapshot_kpis_job(spark, tables)
+    assert sorted(map(tuple, out.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
