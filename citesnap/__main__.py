@@ -53,7 +53,9 @@ def main(argv: list[str] | None = None) -> int:
     query.add_argument("--format", default="parquet")
 
     args = parser.parse_args(argv)
-    spark = configure(SparkSession.builder.appName(f"citesnap-{args.command}").getOrCreate())
+    # Batch jobs need no web UI; leaving it off opens no port on the submitting host.
+    builder = SparkSession.builder.appName(f"citesnap-{args.command}").config("spark.ui.enabled", "false")
+    spark = configure(builder.getOrCreate())
 
     if args.command == "daily":
         feed = read_feed(spark, args.tables)
