@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Relative standard deviation for distinct counts: 2% stays a four-sigma bound.
@@ -87,7 +87,9 @@ def heavy_hitters(labels: DataFrame, share: float = 0.01, counters: int = 399) -
     """
     parts = labels.mapInPandas(_misra_gries(counters), "label string, est long, rows long")
     merged = parts.groupBy("label").agg(F.sum("est").alias("est"), F.sum("rows").alias("rows"))
-    total = merged.select(F.sum("rows")).scalar()
-    return merged.filter(F.col("label").isNotNull() & (F.col("est") > F.lit(share / 2) * total)).select(
-        "label", F.col("est").cast("long").alias("est_rows")
-    )
+    # The merged summaries hold at most counters x partitions rows, so a
+    # global window over them is small; it keeps the Python pass single.
+    total = F.sum("rows").over(Window.partitionBy())
+    return merged.withColumn("_total", total).filter(
+        F.col("label").isNotNull() & (F.col("est") > F.lit(share / 2) * F.col("_total"))
+    ).select("label", F.col("est").cast("long").alias("est_rows"))

@@ -52,3 +52,9 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     schema = [line for line in text.splitlines() if line.startswith("ReadSchema")][0]
     for unused in ("violation_status", "summons_image", "plate", "precinct", "fine_amount", "county"):
         assert unused not in schema
+
+
+def test_heavy_hitters_run_python_once(spark, data_dir):
+    text = plan_text(jobs.approx_top_violations_job(spark, os.path.join(data_dir, "sf0.001")))
+    tree = text.split("\n\n(")[0]
+    assert tree.count("MapInPandas") == 1
