@@ -146,3 +146,27 @@ def test_backfill_equals_pulls_applied_in_order(spark, data_dir, scratch_dir):
         store.update(days)
     expected = {(d, k, p) for d, rows in store.items() for k, p in rows}
     assert stored == expected
+
+
+def test_listing_lag_quantiles_within_rank_bounds(spark, data_dir):
+    tables = os.path.join(data_dir, "odd")
+    snap = cl.snapshots(read_feed(spark, tables), columns=["issue_date", "violation"])
+    first = {}
+    for r in snap.filter(F.col("summons_number").isNotNull()).collect():
+        seen = first.get(r.summons_number)
+        if seen is None or r.report_date < seen.report_date:
+            first[r.summons_number] = r
+    lags = defaultdict(list)
+    for r in first.values():
+        if r.issue_date is not None:
+            lags[r.violation].append((r.report_date - r.issue_date.date()).days)
+    got = {r.violation: r for r in jobs.approx_listing_lag_quantiles_job(spark, tables).collect()}
+    assert set(got) == set(lags)
+    for violation, values in lags.items():
+        values.sort()
+        n = len(values)
+        assert got[violation].n == n
+        for q, est in ((0.5, got[violation].p50_days), (0.9, got[violation].p90_days)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(values) if v == est]
+            assert ranks and min(ranks) <= target + 0.01 * n and max(ranks) >= target - 0.01 * n
