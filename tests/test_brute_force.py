@@ -170,3 +170,21 @@ def test_listing_lag_quantiles_within_rank_bounds(spark, data_dir):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == est]
             assert ranks and min(ranks) <= target + 0.01 * n and max(ranks) >= target - 0.01 * n
+
+
+def test_salted_top_n_matches_full_sort(spark):
+    from citesnap.operators.ordering import global_positions, top_n_per_group
+
+    # Made-up rows: one group holds most rows, with ties broken by the id.
+    rows = [(g, i, (i * 7919) % 101) for g, size in (("hot", 5000), ("cold", 40)) for i in range(size)]
+    df = spark.createDataFrame(rows, "g string, id long, score long").repartition(8)
+    order = [F.col("score").desc(), F.col("id").asc()]
+    got = top_n_per_group(df, ("g",), order, 25, salt_buckets=16).collect()
+    for group in ("hot", "cold"):
+        want = sorted((r for r in rows if r[0] == group), key=lambda r: (-r[2], r[1]))[:25]
+        have = sorted((r for r in got if r.g == group), key=lambda r: r.position)
+        assert [(r.id, r.position) for r in have] == [(w[1], i + 1) for i, w in enumerate(want)]
+    numbered = global_positions(df, [F.col("g"), F.col("score").desc(), F.col("id")]).collect()
+    want_all = sorted(rows, key=lambda r: (r[0], -r[2], r[1]))
+    assert [(r.g, r.id) for r in sorted(numbered, key=lambda r: r.position)] == [(w[0], w[1]) for w in want_all]
+    assert sorted(r.position for r in numbered) == list(range(1, len(rows) + 1))
