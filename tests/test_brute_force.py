@@ -188,3 +188,22 @@ def test_salted_top_n_matches_full_sort(spark):
     want_all = sorted(rows, key=lambda r: (r[0], -r[2], r[1]))
     assert [(r.g, r.id) for r in sorted(numbered, key=lambda r: r.position)] == [(w[0], w[1]) for w in want_all]
     assert sorted(r.position for r in numbered) == list(range(1, len(rows) + 1))
+
+
+def test_replay_as_of_equals_day_by_day_scoring(spark, data_dir):
+    from citesnap.operators import kpis as kp
+
+    tables = os.path.join(data_dir, "sf0.001")
+    raw = read_feed(spark, tables)
+    stored = hi.stored_run_history(read_run_log(spark, tables))
+    replay = jobs.anomaly_replay_as_of_job(spark, tables).collect()
+    dates = sorted(r[0] for r in raw.select("report_date").distinct().collect())
+    for d in (dates[0], dates[len(dates) // 2], dates[-1]):
+        # The history exactly as a run on d would see it: the log plus feed dates up to d only.
+        as_of = hi.upsert_run_metrics(
+            stored, kp.daily_run_metrics(cl.snapshots(raw.filter(F.col("report_date") <= d)))
+        )
+        scored = an.metric_anomalies(an.metric_baselines(as_of)).filter(F.col("report_date") == d)
+        want = sorted((r.metric, r.severity, r.reason) for r in scored.collect())
+        got = sorted((r.metric, r.severity, r.reason) for r in replay if r.run_date == d)
+        assert got == want
