@@ -30,33 +30,60 @@ class WordEncoder:
     Right for tokenizers that drop white space and encode its neighbours apart.
     """
 
-    def __init__(self, path: str, remember: int = 400_000):
+    BAR = "|"
+    TOGETHER = 2000
+
+    def __init__(self, path: str, remember: int = 2_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.remember = remember
-        self.known: dict[int, np.ndarray] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys, self.begin, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
+        """Encode words in long runs with a bar between them; words that hold a bar are encoded alone."""
+        bar = self._ids(self.BAR)[0]
+        alone = [i for i, w in enumerate(words) if self.BAR in w]
+        apart = set(alone)
+        rest = [i for i in range(len(words)) if i not in apart]
+        ids, sizes = [self._ids(words[i]) for i in alone], []
+        sizes.append(np.array([len(x) for x in ids], np.int64))
+        for at in range(0, len(rest), self.TOGETHER):
+            run = self._ids(f" {self.BAR} ".join(words[i] for i in rest[at : at + self.TOGETHER]))
+            bars = run == bar
+            ids.append(run[~bars])
+            sizes.append(np.diff(np.concatenate([[-1], np.flatnonzero(bars), [len(run)]])) - 1)
+        size = np.concatenate(sizes)
+        keys = np.concatenate([self.keys, keys[np.array(alone + rest, np.int64)]])
+        order = np.argsort(keys)
+        begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(size) - size])
+        self.keys, self.begin, self.size = keys[order], begin[order], np.concatenate([self.size, size])[order]
+        self.ids = np.concatenate([self.ids, *ids])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(ids, offsets of each text in ids)."""
         words = find_words(data, offsets, lower=False)
         keys, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-        if len(self.known) > self.remember:
-            self.known.clear()
-        keys = keys.tolist()
-        new = [(k, i) for k, i in zip(keys, first.tolist(), strict=True) if k not in self.known]
-        body = data.tobytes()
-        spans = [body[words.start[i] : words.end[i]].decode() for _, i in new]
-        for (key, _), code in zip(new, self.tokenizer.encode_batch_fast(spans, add_special_tokens=False), strict=True):
-            self.known[key] = np.array(code.ids, np.uint32)
-        codes = [self.known[k] for k in keys]
-        size = np.array([len(c) for c in codes], np.int64)
-        if not codes:
+        if not len(keys):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        flat, begin = np.concatenate(codes), np.cumsum(size) - size
-        n = size[inverse]
+        if len(self.keys) > self.remember:
+            self._forget()
+        new = np.flatnonzero(~np.isin(keys, self.keys, assume_unique=True))
+        if len(new):
+            body, first = data.tobytes(), first[new]
+            spans = zip(words.start[first].tolist(), words.end[first].tolist(), strict=True)
+            self._learn(keys[new], [body[a:b].decode() for a, b in spans])
+        at = np.searchsorted(self.keys, keys)
+        n = self.size[at][inverse]
         ends = np.cumsum(n)
-        ids = flat[np.arange(ends[-1]) + np.repeat(begin[inverse] - (ends - n), n)]
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.begin[at][inverse] - (ends - n), n)]
         return ids, np.concatenate([[0], ends])[words.first]
 
 
