@@ -187,8 +187,9 @@ def _search_block(marked: DataFrame, text: str, block) -> DataFrame:
                         spans[d] = merge_spans(old + list(zip(rows["b"].tolist(), rows["e"].tolist(), strict=True)))
                         ids = {str(items[i]) for i in rows["i"].unique() if items[i] is not None}
                         found[d] = list(ids.union(found[d]))
-                    part = part.set_column(at_spans, "spans", pa.array(spans, pa.list_(pa.int64())))
-                    part = part.set_column(at_items, "items", pa.array(found, pa.list_(pa.string())))
+                    for at, values in ((at_spans, spans), (at_items, found)):
+                        field = part.schema.field(at)
+                        part = part.set_column(at, field, pa.array(values, field.type))
                 yield part
 
     return marked.mapInArrow(run, marked.schema)
@@ -265,7 +266,8 @@ def per_text_cut(marked: DataFrame) -> DataFrame:
                         kept.append(raw[at : words.start[begin]])
                         at = words.end[end - 1]
                     bodies[d] = b" ".join([*kept, raw[at:]]).decode()
-                batch = batch.set_column(at_body, "body", pa.array(bodies, pa.string()))
+                field = batch.schema.field(at_body)
+                batch = batch.set_column(at_body, field, pa.array(bodies, field.type))
             yield batch
 
     return marked.mapInArrow(run, marked.schema)
