@@ -97,7 +97,7 @@ def _joined(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shared_ngrams(docs: DataFrame, text: str, size: int, parts: int) -> DataFrame:
-    """``(set_key, shared)``: the sorted n-grams of each set that another, different set has as well."""
+    """``(set_key, shared)``: the n-grams of each set that another, different set has as well, rare ones first."""
     width = np.uint64(2**64 // parts + 1)
 
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,11 +120,11 @@ def shared_ngrams(docs: DataFrame, text: str, size: int, parts: int) -> DataFram
         hashes, owner = _joined(table)
         once = np.unique(mix(hashes) + owner, return_index=True)[1]  # a set may come from several tasks
         hashes, owner = hashes[once], owner[once]
-        order = np.argsort(hashes)
-        hashes, owner = hashes[order], owner[order]
-        same = hashes[1:] == hashes[:-1]
-        common = np.append(same, False) | np.insert(same, 0, False) if len(hashes) else np.zeros(0, bool)
-        hashes, owner = hashes[common], owner[common]
+        _, group, n = np.unique(hashes, return_inverse=True, return_counts=True)
+        common = n[group] > 1
+        # Rare n-grams come first in the global order: the top bits tell how many sets have one.
+        level = np.log2(n[group[common]]).astype(np.uint64)
+        hashes, owner = (level << np.uint64(58)) | (hashes[common] >> np.uint64(6)), owner[common]
         order = np.argsort(owner, kind="stable")
         if not len(order):
             return pa.table({n: pa.array([], t) for n, t in zip(("part", "hashes", "owners", "lengths"), (pa.int64(), *[pa.binary()] * 3), strict=True)})

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citesnap.llm import contamination, ngram_join, packing, quality_rules
+from citesnap.llm import contamination, licenses, line_dedup, ngram_join, packing, quality_rules
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -44,3 +44,13 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by 80 percent or more."""
     return ngram_join.similar_documents(_table(spark, tables_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices found in the documents."""
+    return licenses.scan_licenses(_table(spark, tables_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of similar lines of the documents, and which line of each is kept."""
+    return line_dedup.line_groups(_table(spark, tables_dir, "documents"))
