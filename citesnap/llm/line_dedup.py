@@ -2,8 +2,8 @@
 
 Lines are compared without case, punctuation and spacing. Equal ones are one node
 from the start. Fingerprints that differ in at most three of their 64 bits agree in
-two of five blocks, so each line is filed under the ten pairs of blocks. In a
-file, lines are first compared with its first line, and only those not yet
+two of five blocks, so each line is filed under the ten pairs of blocks; many
+that differ more meet there too, and count if their edit similarity does. In a file, lines are first compared with its first line, and only those not yet
 in its group with one another. SQL functions do all of it.
 """
 
@@ -17,20 +17,22 @@ from pyspark.sql import functions as F
 from citesnap.llm.components import connected
 from citesnap.llm.storage import stored
 
-DISTANCE = 3
+DISTANCE = 12  # all within 3 are found; farther ones where two blocks agree
+_PUNCTUATION = "\t\r.,;:!?\"'`´()[]{}<>#*$%&|~^=+-_/\\"  # the first two become spaces, the rest goes
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))  # first bit and width
 LANES = 0x0001_0001_0001_0001
 
 
 def normalised(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+    return F.trim(F.translate(F.lower(line), _PUNCTUATION, "  "))
 
 
 def corpus_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """``doc_id``, ``line_no`` (from 0), ``words`` and ``line_key`` of every line."""
     lines = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.posexplode(F.split(F.col(f"`{text}`"), "\n")).alias("line_no", "line"))
-    return lines.select("doc_id", "line_no", normalised(F.col("line")).alias("line")).select(
-        "doc_id", "line_no", F.split("line", " ").alias("words"), F.xxhash64("line").alias("line_key"), F.length("line").alias("chars"))
+    # An exploded array of one keeps the optimizer from normalising a line again for each later use.
+    plain = lines.select("doc_id", "line_no", F.explode(F.array(normalised(F.col("line")))).alias("line"))
+    return plain.select("doc_id", "line_no", F.array_remove(F.split("line", " "), "").alias("words"), F.xxhash64("line").alias("line_key"), F.length("line").alias("chars"))
 
 
 def fingerprints(lines: DataFrame) -> DataFrame:

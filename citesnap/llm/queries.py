@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citesnap.llm import contamination, licenses, line_dedup, ngram_join, packing, quality_rules
+from citesnap.llm import contamination, licenses, line_dedup, main_text, ngram_join, packing, quality_rules, warc
+from citesnap.llm.storage import shared_folder
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -54,3 +55,16 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of similar lines of the documents, and which line of each is kept."""
     return line_dedup.line_groups(_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = main_text.main_text(_table(spark, tables_dir, "pages"), keep=["page_id", "url"])
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC files and report what reading them back finds."""
+    folder = shared_folder(spark, "warc")
+    manifest = warc.write_archive(_table(spark, tables_dir, "pages"), folder)
+    return warc.read_archive(manifest, folder)
