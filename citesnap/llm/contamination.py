@@ -159,7 +159,7 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     """
     first = per_text(docs, text, "n_words bigint, spans array<bigint>", lambda data, offsets: [
         np.diff(find_words(data, offsets, ALPHANUMERIC).first), [[]] * (len(offsets) - 1)],
-        None if keep is None else [*keep, text])
+        None if keep is None else list(dict.fromkeys([*keep, text])))
     marked = first.withColumn("items", F.array().cast("array<string>"))
     for block in _blocks(test_phrases(benchmark, item_id, item_text, size), block_phrases):
         marked = _search_block(marked, text, docs.sparkSession.sparkContext.broadcast(block))
