@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citesnap.llm import contamination, licenses, line_dedup, main_text, ngram_join, packing, quality_rules, warc
+from citesnap.llm import contamination, language_model, licenses, line_dedup, main_text, ngram_join, packing, quality_rules, warc
 from citesnap.llm.storage import shared_folder
 
 
@@ -68,3 +68,10 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = shared_folder(spark, "warc")
     manifest = warc.write_archive(_table(spark, tables_dir, "pages"), folder)
     return warc.read_archive(manifest, folder)
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model scores of all documents; one in seven is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = language_model.score_texts(_table(spark, tables_dir, "documents"), ~held_out)
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -25,15 +25,18 @@ _ID_BLOCK = 1000
 
 
 def plan_records(pages: DataFrame, page_id: str, url: str, html: str, smallest_revisit: int) -> DataFrame:
-    """Pages with payload digests and, for repeated payloads, the page that holds the full one."""
+    """Pages with payload digests, and one row without payload for each page that revisits another.
+
+    The two meet in the sorted shard, so payloads are shuffled once.
+    """
     rows = pages.select(
         F.col(f"`{page_id}`").cast("bigint").alias("page_id"), F.col(f"`{url}`").alias("url"),
         F.encode(F.coalesce(F.col(f"`{html}`"), F.lit("")), "UTF-8").alias("payload"),
     ).withColumn("digest", F.sha1("payload"))
-    large = rows.where(F.length("payload") >= smallest_revisit)
-    holders = large.groupBy("digest").agg(F.max("page_id").alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n")
-    repeated = F.col("holder").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("holder"))
-    return rows.join(holders, "digest", "left").withColumn("refers_to", F.when(repeated, F.col("holder"))).drop("holder")
+    large = rows.where(F.length("payload") >= smallest_revisit).select("digest", "page_id")
+    holders = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
+    revisits = large.join(holders, "digest").where(~F.col("page_id").eqNullSafe(F.col("refers_to"))).distinct()
+    return rows.unionByName(revisits, allowMissingColumns=True)
 
 
 def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
@@ -81,7 +84,7 @@ def write_archive(pages: DataFrame, folder: str, page_id: str = "page_id", url:
 
         files, root = FileSystem.from_uri(folder)
         files.create_dir(root, recursive=True)
-        out = temporary = shard = None
+        out = temporary = shard = revisit = None
         part = records = size = 0
 
         def close() -> pa.RecordBatch:
@@ -92,6 +95,10 @@ def write_archive(pages: DataFrame, folder: str, page_id: str = "page_id", url:
 
         for batch in batches:
             for row in batch.to_pylist():
+                if row["payload"] is None:
+                    revisit = row
+                    continue
+                same = revisit and (revisit["page_id"], revisit["digest"]) == (row["page_id"], row["digest"])
                 if out and (row["shard"] != shard or size >= file_bytes):
                     yield close()
                     out, part = None, part + 1
@@ -100,13 +107,13 @@ def write_archive(pages: DataFrame, folder: str, page_id: str = "page_id", url:
                 if not out:
                     temporary, records, size = f"{root}/_{uuid.uuid4().hex}.tmp", 0, 0
                     out = files.open_output_stream(temporary)
-                member = _record(row["page_id"], row["url"], row["payload"], row["digest"], row["refers_to"], date)
+                member = _record(row["page_id"], row["url"], row["payload"], row["digest"], revisit["refers_to"] if same else None, date)
                 out.write(member)
                 records, size = records + 1, size + len(member)
         if out:
             yield close()
 
-    ordered = placed.repartition("shard").sortWithinPartitions("shard", "page_id", "digest", "url")
+    ordered = placed.repartition("shard").sortWithinPartitions("shard", "page_id", "digest", F.desc_nulls_last("refers_to"), "url")
     manifest = ordered.select("shard", "page_id", "url", "payload", "digest", "refers_to").mapInArrow(write, MANIFEST)
     return stored(manifest, "warc-manifest")
 
