@@ -30,7 +30,7 @@ def parse_amount(c: Column | str) -> Column:
     floating point).
     """
     c = F.col(c) if isinstance(c, str) else c
-    wide = strip_ws(c).try_cast("decimal(38,6)")
+    wide = strip_ws(c).try_cast("decimal(38,20)")
     return F.coalesce(F.round(wide, 2).try_cast(MONEY), F.lit(0).cast(MONEY))
 
 
@@ -38,5 +38,5 @@ def amount_is_bad(c: Column | str) -> Column:
     """True when the text is present and non-blank but is not a parseable amount."""
     c = F.col(c) if isinstance(c, str) else c
     stripped = strip_ws(c)
-    parsed = F.round(stripped.try_cast("decimal(38,6)"), 2).try_cast(MONEY)
+    parsed = F.round(stripped.try_cast("decimal(38,20)"), 2).try_cast(MONEY)
     return F.coalesce((stripped != F.lit("")) & parsed.isNull(), F.lit(False))

@@ -32,7 +32,7 @@ from citesnap.schemas import SNAPSHOT_SCHEMA
 from citesnap.session import configure, new_run_dir
 from citesnap.sinks.storage import read_stored
 from citesnap.sources import pages as pg
-from citesnap.sources.tables import read_alert_log, read_feed, read_pages, read_run_log
+from citesnap.sources.tables import read_alert_log, read_feed, read_pages, read_run_log, table_path
 from citesnap.streaming import incremental as inc
 from citesnap.streaming import landing as ld
 from citesnap.streaming import live_kpis as lk
@@ -584,8 +584,8 @@ def incremental_snapshot_runs_job(spark: SparkSession, tables_dir: str) -> DataF
     configure(spark)
     store = new_run_dir(spark, "incremental_runs")
     out = inc.incremental_runs(
-        spark, tables_dir, store, read_run_log(spark, tables_dir), read_alert_log(spark, tables_dir),
-        file_glob="violation_feed.parquet",
+        spark, table_path(tables_dir, "violation_feed"), store, read_run_log(spark, tables_dir),
+        read_alert_log(spark, tables_dir),
     )
     return out.select(*SUMMARY_COLUMNS)
 
@@ -594,7 +594,7 @@ def stream_landed_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the feed as a stream; every delivered record is kept exactly once."""
     configure(spark)
     store = new_run_dir(spark, "landing")
-    landed = ld.land_feed(spark, tables_dir, store, file_glob="violation_feed.parquet")
+    landed = ld.land_feed(spark, table_path(tables_dir, "violation_feed"), store)
     return landed.select("seq", "report_date", "landed_at", "summons_number")
 
 
@@ -606,7 +606,7 @@ def stream_snapshot_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     configure(spark)
     store = new_run_dir(spark, "live_kpis")
-    out = lk.stateful_snapshot_kpis(spark, tables_dir, store, file_glob="violation_feed.parquet")
+    out = lk.stateful_snapshot_kpis(spark, table_path(tables_dir, "violation_feed"), store)
     return out.select(*KPI_COLUMNS)
 
 

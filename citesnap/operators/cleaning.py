@@ -197,7 +197,7 @@ def _sql_amount(col: str) -> str:
     s = f"trim({col}, {_sql_ws()})"
     return (
         f"COALESCE(CAST(CASE WHEN regexp_full_match({s}, '{NUMBER_PATTERN}') "
-        f"THEN round(TRY_CAST({s} AS DECIMAL(38,6)), 2) END AS DECIMAL(18,2)), 0::DECIMAL(18,2))"
+        f"THEN round(TRY_CAST({s} AS DECIMAL(38,20)), 2) END AS DECIMAL(18,2)), 0::DECIMAL(18,2))"
     )
 
 
@@ -251,7 +251,7 @@ def sql_amount_is_bad(col: str) -> str:
 
     s = f"trim({col}, {SQL_WHITESPACE})"
     return (f"({s} <> '' AND NOT COALESCE(regexp_full_match({s}, '{NUMBER_PATTERN}') "
-            f"AND TRY_CAST(round(TRY_CAST({s} AS DECIMAL(38,6)), 2) AS DECIMAL(18,2)) IS NOT NULL, false))")
+            f"AND TRY_CAST(round(TRY_CAST({s} AS DECIMAL(38,20)), 2) AS DECIMAL(18,2)) IS NOT NULL, false))")
 
 
 def cleaned_rows_cte(source: str, keep: str, name: str = "cleaned") -> str:

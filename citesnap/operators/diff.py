@@ -50,7 +50,7 @@ def both_sides(rows: DataFrame, pairs: DataFrame) -> DataFrame:
         F.struct(F.col("report_date").alias("_d"), F.lit(True).alias("_cur")),
         F.struct(F.col("_next").alias("_d"), F.lit(False).alias("_cur")),
     )
-    tagged = rows.join(following, "report_date", "left").select(*others, F.inline(sides))
+    tagged = rows.join(F.broadcast(following), "report_date", "left").select(*others, F.inline(sides))
     return tagged.filter(F.col("_d").isNotNull())
 
 

@@ -117,19 +117,23 @@ def day_matrix(series: DataFrame, dim: str, labels: list[str]) -> DataFrame:
     """Issue day by label matrix of citation counts; a missing cell is 0.
 
     ``labels`` is the bounded list of column labels (the top-N members of the
-    series); it is passed explicitly so the pivot needs no discovery pass.
-    Undated rows are left out of the matrix.
+    series); it is passed explicitly so the matrix needs no discovery pass.
+    Undated rows are left out. Labels that differ only in case are columns of
+    their own; as Spark's column names ignore case, later ones get a number.
     """
-    pivoted = (
-        series.filter(F.col("issue_day").isNotNull())
-        .groupBy("issue_day")
-        .pivot(dim, labels)
-        .agg(F.sum("violations_count"))
-    )
-    # Fill after the pivot: an aggregate inside the pivot leaves absent cells null.
-    return pivoted.select(
-        "issue_day", *[F.coalesce(F.col(f"`{lab}`"), F.lit(0)).cast("long").alias(lab) for lab in labels]
-    )
+    names: dict[str, str] = {}
+    for label in labels:
+        name, n = str(label), 1
+        while name.lower() in map(str.lower, names.values()):
+            n += 1
+            name = f"{label} ({n})"
+        names[label] = name
+    cells = [
+        F.coalesce(F.sum(F.when(F.col(dim).eqNullSafe(F.lit(label)), F.col("violations_count"))), F.lit(0)).cast("long").alias(name)
+        for label, name in names.items()
+    ]
+    dated = series.filter(F.col("issue_day").isNotNull())
+    return dated.groupBy("issue_day").agg(*cells) if cells else dated.select("issue_day").distinct()
 
 
 # Reference SQL (DuckDB, over a view named violation_feed) for the tests.

@@ -29,7 +29,7 @@ def backfill_to_issue_days(records: DataFrame, path: str) -> None:
     last = snap.groupBy("issue_day").agg(F.max(F.struct("report_date", "pull_id")).alias("_w")).select(
         "issue_day", F.col("_w.report_date").alias("report_date"), F.col("_w.pull_id").alias("pull_id")
     )
-    rows = snap.join(last, ["issue_day", "report_date", "pull_id"], "left_semi")
+    rows = snap.join(F.broadcast(last), ["issue_day", "report_date", "pull_id"], "left_semi")
     write_partitioned(rows.select(*BACKFILL_COLUMNS), path, ["issue_day"])
 
 

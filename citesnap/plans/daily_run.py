@@ -81,14 +81,17 @@ def _seed_once(spark: SparkSession, store: str, run_log: DataFrame, existing_ale
 
 def run_dates(spark: SparkSession, feed: DataFrame, run_log: DataFrame, existing_alerts: DataFrame, store: str,
               dates: Sequence[dt.date], run_time: Column | None = None,
-              thresholds: al.Thresholds = al.Thresholds(), csv_copies: bool = False) -> None:
+              thresholds: al.Thresholds = al.Thresholds(), csv_copies: bool = False, stored_is_current: bool = False) -> None:
     """Run the daily job for each of ``dates`` (as if oldest first) over ``feed``.
 
     ``feed`` holds the delivered rows known at run time. ``run_time`` is the
     run's UTC timestamp text per report date; by default the report date at
     07:00:00, so a retry reuses the same stamp. With ``csv_copies`` the
     snapshots, trend tables and "latest" tables are also published as CSV
-    (with a header) under ``<store>/csv/``, for spreadsheet readers.
+    (with a header) under ``<store>/csv/``, for spreadsheet readers. The
+    previous snapshots are built from ``feed`` again, as rows may have arrived
+    since they were stored; a caller that reruns every date with new rows passes
+    ``stored_is_current`` to read them from the store.
     """
     if not dates:
         return
@@ -109,20 +112,20 @@ def run_dates(spark: SparkSession, feed: DataFrame, run_log: DataFrame, existing
     history = read_stored(spark, table(store, "run_history"), HISTORY_SCHEMA).checkpoint(eager=True)
     fed = history.filter(F.col("origin") == "feed").select("report_date")
     missing = pairs.select("report_date").join(fed, "report_date", "left_anti")
-    metric_dates = pairs.filter(in_run).select("report_date").unionByName(missing).distinct()
+    metric_dates = pairs.filter(in_run).select("report_date").unionByName(missing)
+    if not stored_is_current:
+        metric_dates = metric_dates.unionByName(prev_of_run)
+    metric_dates = metric_dates.distinct()
     needed = metric_dates.unionByName(prev_of_run).distinct()
 
     # One deduplication pass for every snapshot this run needs, materialised
     # with a reliable checkpoint; later steps never recompute it.
     # The needed dates are a handful (bounded by calendar days); a literal
     # list lets the scan prune the feed's report_date partitions statically.
-    # A needed date outside this run that an earlier run already stored is
-    # read from the store instead of being deduplicated again: had a late row
-    # reached it, it would have been reopened and be part of this run.
     needed_dates = [r[0] for r in needed.collect()]
     stored = read_snapshots(spark, table(store, "snapshots"))
     stored_dates = {r[0] for r in stored.select("report_date").distinct().collect()}
-    reuse = [d for d in needed_dates if d not in run_set and d in stored_dates]
+    reuse = [d for d in needed_dates if stored_is_current and d not in run_set and d in stored_dates]
     fresh = [d for d in needed_dates if d not in reuse]
     snaps = (
         cl.snapshots(known.filter(F.col("report_date").isin(fresh)))
@@ -147,7 +150,7 @@ def run_dates(spark: SparkSession, feed: DataFrame, run_log: DataFrame, existing
         # Upsert: a recomputed date replaces its stored row; every other row
         # (from the log or from earlier runs) keeps its origin. The history
         # was checkpointed above, so rewriting its table does not read it back.
-        new_metrics = kp.daily_run_metrics(snaps.join(metric_dates, "report_date", "left_semi"))
+        new_metrics = kp.daily_run_metrics(snaps.join(F.broadcast(metric_dates), "report_date", "left_semi"))
         merged = hi.upsert_run_metrics(history, new_metrics).select(*HISTORY_SCHEMA.fieldNames())
         write_table(merged, table(store, "run_history"))
         stored_history = read_stored(spark, table(store, "run_history"), HISTORY_SCHEMA)

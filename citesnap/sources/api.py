@@ -52,34 +52,37 @@ DEFAULT_TIMEOUT = 60
 CAMERA_LABELS = ("PHTO SCHOOL ZN SPEED VIOLATION", "FAILURE TO STOP AT RED LIGHT", "BUS LANE VIOLATION")
 
 
-def build_query_params(limit: int | None = None, camera_only: bool = False, open_only: bool = False,
-                       issue_start_date: str | None = None, issue_end_date: str | None = None,
-                       offset: int | None = None, extra_where: list[str] | None = None) -> dict[str, str]:
-    """Request parameters: ``$limit``, ``$order``, optional ``$offset`` and a ``$where`` of the filters.
+def _day_after(day: str) -> dt.date:
+    return dt.date.fromisoformat(day) + dt.timedelta(days=1)
 
-    The issue range is inclusive by day: ``>= start`` and ``< end + 1 day``.
-    """
-    start = dt.date.fromisoformat(issue_start_date) if issue_start_date else None
-    end = dt.date.fromisoformat(issue_end_date) if issue_end_date else None
-    if start and end and start > end:
-        raise ValueError(f"issue range start {start} is after end {end}")
-    params = {"$limit": str(limit or DEFAULT_LIMIT), "$order": "issue_date DESC, summons_number ASC"}
-    if offset is not None:
-        params["$offset"] = str(offset)
-    where = []
-    if open_only:
-        where.append("amount_due > 0")
-    if camera_only:
-        labels = ", ".join(f"'{v}'" for v in CAMERA_LABELS)
-        where.append(f"violation in ({labels})")
-    if start:
-        where.append(f"issue_date >= '{start.isoformat()}T00:00:00'")
-    if end:
-        where.append(f"issue_date < '{(end + dt.timedelta(days=1)).isoformat()}T00:00:00'")
-    where.extend(extra_where or [])
-    if where:
-        params["$where"] = " AND ".join(where)
-    return params
+
+# The reader's filter options, each with the clause the server understands.
+FLAG_CLAUSES = {
+    "camera_only": "violation in ({})".format(", ".join(f"'{label}'" for label in CAMERA_LABELS)),
+    "open_only": "amount_due > 0",
+}
+DAY_CLAUSES = {
+    "issue_start_date": lambda day: f"issue_date >= '{dt.date.fromisoformat(day)}T00:00:00'",
+    "issue_end_date": lambda day: f"issue_date < '{_day_after(day)}T00:00:00'",
+}
+
+
+def is_on(value: object) -> bool:
+    return str(value).lower() in ("1", "true", "yes")
+
+
+def option_clauses(options: dict[str, str]) -> list[str]:
+    """Server-side clauses of the filter options that are set; both issue days belong to the range."""
+    days = {name: options[name] for name in DAY_CLAUSES if options.get(name)}
+    if len(days) == 2 and _day_after(days["issue_end_date"]) <= dt.date.fromisoformat(days["issue_start_date"]):
+        raise ValueError(f"the issue range {' to '.join(days.values())} is empty")
+    return [c for name, c in FLAG_CLAUSES.items() if is_on(options.get(name))] + [DAY_CLAUSES[n](d) for n, d in days.items()]
+
+
+def page_request(clauses: list[str], size: int = DEFAULT_LIMIT, offset: int | None = None) -> dict[str, str]:
+    """One request in the service's protocol: newest issue dates first, ties by citation key."""
+    optional = {"$offset": None if offset is None else str(offset), "$where": " AND ".join(clauses)}
+    return {"$order": "issue_date DESC, summons_number ASC", "$limit": str(size)} | {k: v for k, v in optional.items() if v}
 
 
 def http_transport(url: str, params: dict[str, str], headers: dict[str, str], timeout: float) -> tuple[int, str]:
@@ -171,18 +174,14 @@ class CitationApiReader(DataSourceReader):
         self.pushed: list[str] = []
 
     def _flag(self, name: str) -> bool:
-        return str(self.options.get(name, "false")).lower() in ("1", "true", "yes")
+        return is_on(self.options.get(name))
 
     def partitions(self) -> list[InputPartition]:
         count = int(self.options.get("partitions", "1")) if self._flag("paginate") else 1
         return [PagePartition(i, count) for i in range(count)]
 
     def _request(self, limit: int, offset: int | None) -> list[dict]:
-        params = build_query_params(
-            limit=limit, camera_only=self._flag("camera_only"), open_only=self._flag("open_only"),
-            issue_start_date=self.options.get("issue_start_date"), issue_end_date=self.options.get("issue_end_date"),
-            offset=offset, extra_where=self.pushed,
-        )
+        params = page_request(option_clauses(self.options) + self.pushed, limit, offset)
         headers = {"Accept": "application/json"}
         if self.options.get("app_token"):
             headers["X-App-Token"] = self.options["app_token"]
@@ -215,18 +214,16 @@ class CitationApiFilteringReader(CitationApiReader):
     """The reader with server-side filtering (chosen with the ``push_filters`` option)."""
 
     def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
-        """Send exact-text filters to the server as ``$where``; yield the rest back to Spark.
+        """Send filters to the server as ``$where`` where it can apply them; Spark applies all of them again.
 
-        Takes effect when ``spark.sql.python.filterPushdown.enabled`` is true and
-        the transport applies a ``$where``.
+        The server compares amounts and dates by value, so it may return more
+        rows than the text comparison keeps. Takes effect when
+        ``spark.sql.python.filterPushdown.enabled`` is true.
         """
         transport = _load_transport(self.options.get("transport"))
-        for f in filters:
-            clause = where_clause(f) if getattr(transport, "supports_where", False) else None
-            if clause is None:
-                yield f
-            else:
-                self.pushed.append(clause)
+        if getattr(transport, "supports_where", False):
+            self.pushed += [clause for f in filters if (clause := where_clause(f))]
+        yield from filters
 
 
 class CitationApiDataSource(DataSource):

@@ -3,8 +3,9 @@
 A report date is complete once rows of a later report date have landed, or
 when the input ends. Completed dates are run oldest first (in one
 vectorised pass per micro-batch, see :func:`citesnap.plans.daily_run.run_dates`).
-A row landing for a date already run reopens it: that date and every later
-run date are run again, replacing their outputs. Progress (the run dates)
+A row landing for a date already run reopens it: the date is marked as not run
+before its row lands, so it runs again when it is complete or the input ends, also
+after a stop; every later run date follows, replacing its outputs. Progress (the run dates)
 is a table partitioned by report date, and the stream checkpoint records
 the landed files, so a stop at any point resumes without loss or repeats.
 """
@@ -25,7 +26,7 @@ PROGRESS_SCHEMA = T.StructType([T.StructField("report_date", T.DateType()), T.St
 
 
 def _processed(spark: SparkSession, path: str) -> set[dt.date]:
-    return {r[0] for r in read_stored(spark, path, PROGRESS_SCHEMA).select("report_date").collect()}
+    return {r[0] for r in read_stored(spark, path, PROGRESS_SCHEMA).filter("ran").select("report_date").collect()}
 
 
 def _landed_dates(spark: SparkSession, landed: str) -> list[dt.date]:
@@ -63,12 +64,15 @@ def incremental_runs(spark: SparkSession, source_dir: str, store: str, run_log:
     def run(dates: list[dt.date]) -> None:
         if not dates:
             return
-        dr.run_dates(spark, read_landed(spark, landed), run_log, existing_alerts, store, dates)
+        dr.run_dates(spark, read_landed(spark, landed), run_log, existing_alerts, store, dates, stored_is_current=True)
         done = spark.createDataFrame([(d, True) for d in dates], PROGRESS_SCHEMA)
         write_partitioned(done, progress, ["report_date"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = batch_dates(batch)
+        reopened = sorted(_processed(spark, progress).intersection(touched))
+        if reopened:
+            write_partitioned(spark.createDataFrame([(d, False) for d in reopened], PROGRESS_SCHEMA), progress, ["report_date"])
         land_batch(batch, landed, touched)
         run(_dates_to_run(_landed_dates(spark, landed), _processed(spark, progress), touched, input_ended=False))
 

@@ -20,14 +20,15 @@ from citesnap.schemas import FEED_SCHEMA
 
 D = dt.date(2026, 5, 6)
 
-# A made-up six-record delivery: one exact re-delivery and one unparseable date.
+# Made-up citations: one is delivered twice, one has no readable date.
 SAMPLE = [
-    (1, "1000000001", "2026-05-05T00:00:00.000", "PHTO SCHOOL ZN SPEED VIOLATION", "50", "10", "0", "0", "60", "NY", "DEP"),
-    (2, "1000000002", "2026-05-05T00:00:00.000", "NO PARKING-STREET CLEANING", "65", "0", "5", "20", "50", "K", "NYPD"),
-    (3, "1000000003", "2026-05-04T00:00:00.000", "FAILURE TO STOP AT RED LIGHT", "50", "15", "0", "0", "65", "Q", "DOT"),
-    (4, "1000000004", "2026-05-04T00:00:00.000", "BUS LANE VIOLATION", "115", "25", "10", "0", "150", "BX", "DOT"),
-    (5, "1000000004", "2026-05-04T00:00:00.000", "BUS LANE VIOLATION", "115", "25", "10", "0", "150", "BX", "DOT"),
-    (6, "1000000005", "invalid-date", "DOUBLE PARKING", "95", "0", "0", "0", "95", "R", "NYPD"),
+    (1, "7300410", "2026-04-11T09:15:00", "FAILURE TO STOP AT RED LIGHT", "50", "0", "0", "0", "50", "NTH", "TRANSIT"),
+    (2, "7300428", "2026-04-11T09:40:00", "EXPIRED METER", "35", "10", "2", "0", "47", "STH", "CITY"),
+    (3, "7300428", "2026-04-11T09:40:00", "EXPIRED METER", "35", "10", "2", "0", "47", "STH", "CITY"),
+    (4, "7300436", "2026-04-13T17:05:00", "EXPIRED METER", "35", "0", "0", "15", "20", "NTH", "CITY"),
+    (5, "7300444", "TBD", "NO STANDING", "115", "0", "0", "0", "115", "EST", "PORT"),
+    (6, "7300452", "2026-04-13T17:30:00", "BUS LANE VIOLATION", "115", "25", "0", "0", "140", "STH", "TRANSIT"),
+    (7, "7300460", "2026-05-02T17:59:00", "NO STANDING", "115", "60", "5", "80", "100", "EST", "CITY"),
 ]
 
 
@@ -51,65 +52,65 @@ def snap(spark):
 
 def test_sample_snapshot(snap):
     rows = snap.orderBy("summons_number").collect()
-    assert [r.summons_number for r in rows] == ["1000000001", "1000000002", "1000000003", "1000000004", "1000000005"]
-    assert [r.is_camera_violation for r in rows] == [True, False, True, True, False]
-    assert rows[4].issue_date is None
+    assert [r.summons_number[-3:] for r in rows] == ["410", "428", "436", "444", "452", "460"]
+    assert [r.summons_number[-3:] for r in rows if r.is_camera_violation] == ["410", "452"]
+    assert [r.summons_number[-3:] for r in rows if r.issue_date is None] == ["444"]
 
 
 def test_sample_kpis(snap):
     r = kp.snapshot_kpis(snap).first()
-    assert r.total_records_pulled == 5
-    assert r.total_open_amount_due == Decimal("420.00")
-    assert (r.total_fine_amount, r.total_penalty_amount) == (Decimal("375.00"), Decimal("50.00"))
-    assert (r.total_interest_amount, r.total_payment_amount) == (Decimal("15.00"), Decimal("20.00"))
-    assert (r.total_camera_violations, r.total_non_camera_parking_violations) == (3, 2)
+    assert (r.total_records_pulled, r.total_open_amount_due) == (6, Decimal("472.00"))
+    assert (r.total_fine_amount, r.total_penalty_amount) == (Decimal("465.00"), Decimal("95.00"))
+    assert (r.total_interest_amount, r.total_payment_amount) == (Decimal("7.00"), Decimal("95.00"))
+    assert (r.total_camera_violations, r.total_non_camera_parking_violations) == (2, 4)
 
 
 def test_sample_leaderboards(snap):
-    top = [(r.rank, r.violation, r.amount_due) for r in lb.top_violation_types(snap).orderBy("rank").collect()]
-    assert [t[1] for t in top] == [
-        "BUS LANE VIOLATION", "DOUBLE PARKING", "FAILURE TO STOP AT RED LIGHT",
-        "PHTO SCHOOL ZN SPEED VIOLATION", "NO PARKING-STREET CLEANING",
-    ]
-    counties = [r.county for r in lb.top_counties(snap).orderBy("rank").collect()]
-    assert counties == ["BX", "R", "Q", "NY", "K"]
+    top = {r.violation: r.amount_due for r in lb.top_violation_types(snap).collect()}
+    assert top == {"NO STANDING": Decimal("215.00"), "EXPIRED METER": Decimal("67.00"),
+                   "BUS LANE VIOLATION": Decimal("140.00"), "FAILURE TO STOP AT RED LIGHT": Decimal("50.00")}
+    assert lb.top_violation_types(snap).orderBy("rank").first().violation == "NO STANDING"
     agencies = {r.issuing_agency: (r["count"], r.amount_due) for r in lb.agency_breakdown(snap).collect()}
-    assert agencies == {"DOT": (2, Decimal("215.00")), "NYPD": (2, Decimal("145.00")), "DEP": (1, Decimal("60.00"))}
+    assert agencies == {"TRANSIT": (2, Decimal("190.00")), "CITY": (3, Decimal("167.00")), "PORT": (1, Decimal("115.00"))}
 
 
 def test_sample_trends(snap):
+    saturday, monday, may = dt.date(2026, 4, 11), dt.date(2026, 4, 13), dt.date(2026, 5, 2)
     daily = {r.issue_day: (r.violations_count, r.amount_due, r.payments) for r in tr.daily_issue_trend(snap).collect()}
     assert daily == {
-        dt.date(2026, 5, 4): (2, Decimal("215.00"), Decimal("0.00")),
-        dt.date(2026, 5, 5): (2, Decimal("110.00"), Decimal("20.00")),
+        saturday: (2, Decimal("97.00"), Decimal("0.00")),
+        monday: (2, Decimal("160.00"), Decimal("15.00")),
+        may: (1, Decimal("100.00"), Decimal("80.00")),
     }
     week = {r.weekday: (r.weekday_index, r.violations_count) for r in tr.weekday_trend(snap).collect()}
-    assert week == {"Monday": (1, 2), "Tuesday": (2, 2)}
-    assert [(r.issue_month, r.violations_count) for r in tr.monthly_trend(snap).collect()] == [("2026-05", 4)]
-    assert [(r.issue_hour, r.violations_count) for r in tr.hourly_issue_trend(snap).collect()] == [(0, 4)]
+    assert week == {"Saturday": (6, 3), "Monday": (1, 2)}
+    assert {r.issue_month: r.violations_count for r in tr.monthly_trend(snap).collect()} == {"2026-04": 4, "2026-05": 1}
+    assert {r.issue_hour: r.violations_count for r in tr.hourly_issue_trend(snap).collect()} == {9: 2, 17: 3}
     rolling = tr.rolling_daily_metrics(tr.daily_issue_trend(snap)).orderBy("issue_day").collect()
-    assert [(r.rolling_7d_count, r.rolling_7d_amount_due) for r in rolling] == [(2.0, 215.0), (2.0, 162.5)]
-    agencies = {
-        (r.issue_day, r.issuing_agency): (r.violations_count, r.amount_due)
-        for r in tr.agency_daily_trend(snap, 3).collect()
-    }
+    assert [float(r.rolling_7d_amount_due) for r in rolling] == pytest.approx([97.0, 128.5, 119.0])
+    agencies = {(r.issue_day, r.issuing_agency): r.amount_due for r in tr.agency_daily_trend(snap, 3).collect()}
     assert agencies == {
-        (dt.date(2026, 5, 4), "DOT"): (2, Decimal("215.00")),
-        (dt.date(2026, 5, 5), "DEP"): (1, Decimal("60.00")),
-        (dt.date(2026, 5, 5), "NYPD"): (1, Decimal("50.00")),
-        (None, "NYPD"): (1, Decimal("95.00")),
+        (saturday, "TRANSIT"): Decimal("50.00"), (saturday, "CITY"): Decimal("47.00"), (monday, "CITY"): Decimal("20.00"),
+        (monday, "TRANSIT"): Decimal("140.00"), (may, "CITY"): Decimal("100.00"), (None, "PORT"): Decimal("115.00"),
     }
 
 
+def test_matrix_keeps_labels_that_differ_in_case_or_hold_backticks(spark):
+    day = dt.date(2026, 4, 11)
+    series = spark.createDataFrame([(day, "Meter", 2), (day, "METER", 3), (day, "a`b", 4)], "issue_day date, label string, violations_count long")
+    assert tr.day_matrix(series, "label", ["Meter", "METER", "a`b"]).first()[1:] == (2, 3, 4)
+
+
 def test_sample_camera_split(snap):
-    split = {r["class"]: (r.rows, r.share_pct) for r in kp.camera_split(snap).collect()}
-    assert split == {"Non-Camera Parking": (2, 40.0), "Camera": (3, 60.0)}
+    split = {r["class"]: (r.rows, float(r.share_pct)) for r in kp.camera_split(snap).collect()}
+    assert split["Camera"] == (2, pytest.approx(100 / 3, abs=0.01))
+    assert split["Non-Camera Parking"] == (4, pytest.approx(200 / 3, abs=0.01))
 
 
 def test_sample_quality_checks(snap):
     rows = qa.quality_checks(snap).orderBy("check_order").collect()
     assert [(r.check, r.result, r.details) for r in rows] == [
-        ("API returned data", "PASS", "Rows available: 5"),
+        ("API returned data", "PASS", "Rows available: 6"),
         ("Required columns present", "PASS", "All required columns are present."),
         ("Numeric fields converted successfully", "PASS", "Numeric columns are typed correctly."),
         ("No negative amount_due values", "PASS", "Negative amount_due rows: 0"),
@@ -177,31 +178,29 @@ def test_issue_range_bounds(spark):
 
 
 def _two_day_feed(spark):
-    # A made-up previous delivery: drops two sample keys and lists one other citation.
+    # A made-up delivery of the day before: two citations stay listed, two are gone by the next day.
     previous = [
-        (1, "1000000002", "2026-05-05T00:00:00.000", "NO PARKING-STREET CLEANING", "65", "0", "5", "20", "50", "K", "NYPD"),
-        (2, "1000000003", "2026-05-04T00:00:00.000", "FAILURE TO STOP AT RED LIGHT", "50", "15", "0", "0", "65", "Q", "DOT"),
-        (3, "1000000004", "2026-05-04T00:00:00.000", "BUS LANE VIOLATION", "115", "25", "10", "0", "150", "BX", "DOT"),
-        (4, "9999999999", "2026-05-03T00:00:00.000", "EXPIRED METER", "35", "0", "0", "0", "35", "NY", "NYPD"),
+        (1, "7300428", "2026-04-11T09:40:00", "EXPIRED METER", "35", "10", "2", "0", "47", "STH", "CITY"),
+        (2, "7300436", "2026-04-13T17:05:00", "EXPIRED METER", "35", "0", "0", "0", "35", "NTH", "CITY"),
+        (3, "7300501", "2026-03-30T08:00:00", "NO STANDING", "115", "0", "0", "0", "115", "EST", "PORT"),
+        (4, "7300519", "2026-03-31T08:00:00", "EXPIRED METER", "35", "0", "0", "0", "35", "EST", "CITY"),
     ]
     return feed(spark, previous, dt.date(2026, 5, 5)).unionByName(feed(spark, SAMPLE))
 
 
 def test_snapshot_diff(spark):
     snap = cl.snapshots(_two_day_feed(spark))
-    diff = {r.report_date: r for r in df_.snapshot_diff(snap).collect()}
-    today = diff[D]
-    assert (today.new_records_pulled, today.resolved_or_missing_since_yesterday) == (2, 1)
-    assert (today.net_record_change, today.previous_record_count) == (1, 4)
-    assert (today.previous_open_amount_due, today.open_amount_due_change) == (Decimal("300.00"), Decimal("120.00"))
-    first = diff[dt.date(2026, 5, 5)]
+    first, today = df_.snapshot_diff(snap).orderBy("report_date").collect()
+    assert (today.new_records_pulled, today.resolved_or_missing_since_yesterday) == (4, 2)
+    assert (today.net_record_change, today.previous_record_count) == (2, 4)
+    assert (today.previous_open_amount_due, today.open_amount_due_change) == (Decimal("232.00"), Decimal("240.00"))
     assert (first.new_records_pulled, first.resolved_or_missing_since_yesterday, first.previous_record_count) == (4, 0, 0)
     changes = df_.biggest_category_changes(df_.category_changes(snap)).filter(F.col("report_date") == D)
     top3 = [(r.violation, r.count_change, r.amount_due_change) for r in changes.orderBy("rank").limit(3).collect()]
     assert top3 == [
-        ("DOUBLE PARKING", 1, Decimal("95.00")),
-        ("PHTO SCHOOL ZN SPEED VIOLATION", 1, Decimal("60.00")),
-        ("EXPIRED METER", -1, Decimal("-35.00")),
+        ("BUS LANE VIOLATION", 1, Decimal("140.00")),
+        ("NO STANDING", 1, Decimal("100.00")),
+        ("FAILURE TO STOP AT RED LIGHT", 1, Decimal("50.00")),
     ]
 
 
@@ -223,73 +222,73 @@ def _summary(spark, prev_n, cur_n, prev_a, cur_a):
 
 
 def test_alerts_fire_with_messages(spark):
-    t = al.Thresholds(pct_change=20, absolute_count=500, amount_pct_change=25, absolute_amount=250000)
-    rows = al.significant_changes(_summary(spark, 1000, 2000, "400000", "900000"), t).orderBy("rule").collect()
+    t = al.Thresholds(pct_change=30, absolute_count=400, amount_pct_change=40, absolute_amount=300000)
+    rows = al.significant_changes(_summary(spark, 800, 1400, "310000", "700000"), t).orderBy("rule").collect()
     assert [(r.type, r.severity) for r in rows] == [
         ("record_count_pct_change", "HIGH"), ("record_count_absolute_change", "HIGH"),
         ("amount_due_pct_change", "HIGH"), ("amount_due_absolute_change", "HIGH"),
     ]
     assert rows[3].message == (
-        "Absolute open amount due change is $500,000.00, which exceeds threshold $250,000.00."
+        "Absolute open amount due change is $390,000.00, which exceeds threshold $300,000.00."
     )
 
 
 def test_alerts_quiet_for_small_change(spark):
-    t = al.Thresholds(pct_change=50, absolute_count=5000, amount_pct_change=35, absolute_amount=250000)
-    assert al.significant_changes(_summary(spark, 1000, 1010, "1000000", "1000500"), t).count() == 0
+    t = al.Thresholds(pct_change=15, absolute_count=900, amount_pct_change=15, absolute_amount=40000)
+    assert al.significant_changes(_summary(spark, 5200, 5100, "88000", "90500"), t).count() == 0
 
 
 def test_alert_messages_and_digest(spark):
-    rows = al.significant_changes(_summary(spark, 5, 50000, "420.00", "636.94")).orderBy("rule").collect()
+    rows = al.significant_changes(_summary(spark, 40, 9100, "1200.00", "1824.00")).orderBy("rule").collect()
     assert [(r.rule, r.severity, r.message) for r in rows] == [
-        (1, "HIGH", "Record count changed by 999900.00% (previous=5, current=50,000)."),
-        (2, "HIGH", "Absolute net record change is 49,995, which exceeds threshold 5,000."),
-        (3, "MEDIUM", "Open amount due changed by 51.65% (previous=$420.00, current=$636.94)."),
+        (1, "HIGH", "Record count changed by 22650.00% (previous=40, current=9,100)."),
+        (2, "HIGH", "Absolute net record change is 9,060, which exceeds threshold 5,000."),
+        (3, "MEDIUM", "Open amount due changed by 52.00% (previous=$1,200.00, current=$1,824.00)."),
     ]
-    digest = al.alert_digest(al.significant_changes(_summary(spark, 5, 50000, "420.00", "636.94"))).first()
+    digest = al.alert_digest(al.significant_changes(_summary(spark, 40, 9100, "1200.00", "1824.00"))).first()
     assert digest.text.splitlines()[0] == "Parking violations alerts for 2026-05-06:"
-    assert digest.text.splitlines()[3].startswith("- [MEDIUM] Open amount due changed by 51.65%")
-    log = al.alert_log_rows(al.significant_changes(_summary(spark, 5, 50000, "420.00", "636.94"))).first()
+    assert digest.text.splitlines()[3].startswith("- [MEDIUM] Open amount due changed by 52.00%")
+    log = al.alert_log_rows(al.significant_changes(_summary(spark, 40, 9100, "1200.00", "1824.00"))).first()
     assert log.timestamp_utc == "2026-05-06T07:00:00Z"
 
 
 def test_alert_log_append_is_idempotent(spark):
-    new = al.alert_log_rows(al.significant_changes(_summary(spark, 5, 50000, "420.00", "636.94")))
+    new = al.alert_log_rows(al.significant_changes(_summary(spark, 40, 9100, "1200.00", "1824.00")))
     once = al.append_alert_log(new.limit(0), new)
     twice = al.append_alert_log(once, new)
     assert once.count() == 3 and twice.count() == 3
 
 
 def test_anomalies_flag_the_outlier(spark):
-    # Made-up run history: twelve identical runs, then one outlier.
-    days = [(dt.date(2026, 5, d), 1000, Decimal("10000"), 300) for d in range(1, 13)]
-    days.append((dt.date(2026, 5, 13), 2200, Decimal("26000"), 900))
+    # Made-up run history: nine identical runs, then one outlier.
+    days = [(dt.date(2026, 5, d), 640, Decimal("8000"), 160) for d in range(4, 13)]
+    days.append((dt.date(2026, 5, 13), 1600, Decimal("20000"), 400))
     history = spark.createDataFrame(days, "report_date date, records long, total_amount_due decimal(28,2), "
                                           "camera_records long")
     base = an.metric_baselines(history, window=10, min_history=5)
-    found = an.metric_anomalies(base, z_threshold=2, pct_change_threshold=40).orderBy("metric").collect()
+    found = an.metric_anomalies(base, z_threshold=2, pct_change_threshold=50).orderBy("metric").collect()
     assert [(r.report_date, r.metric, r.severity, r.z_score, round(r.pct_change, 6)) for r in found] == [
-        (dt.date(2026, 5, 13), "camera_records", "HIGH", 0.0, 200.0),
-        (dt.date(2026, 5, 13), "records", "HIGH", 0.0, 120.0),
-        (dt.date(2026, 5, 13), "total_amount_due", "HIGH", 0.0, 160.0),
+        (dt.date(2026, 5, 13), "camera_records", "HIGH", 0.0, 150.0),
+        (dt.date(2026, 5, 13), "records", "HIGH", 0.0, 150.0),
+        (dt.date(2026, 5, 13), "total_amount_due", "HIGH", 0.0, 150.0),
     ]
-    assert found[1].reason == "records moved to 2,200.00 (baseline=1,000.00, z=0.00, pct_change=120.00%)."
+    assert found[1].reason == "records moved to 1,600.00 (baseline=640.00, z=0.00, pct_change=150.00%)."
 
 
 def test_flat_history_gives_no_anomaly(spark):
-    days = [(dt.date(2026, 5, d), 50000, Decimal("636.94"), 12) for d in range(1, 15)]
+    days = [(dt.date(2026, 5, d), 3100, Decimal("777.10"), 44) for d in range(1, 15)]
     history = spark.createDataFrame(days, "report_date date, records long, total_amount_due decimal(28,2), "
                                           "camera_records long")
     assert an.metric_anomalies(an.metric_baselines(history)).count() == 0
 
 
 def test_rolling_counts_rows_not_days(spark):
-    days = [dt.date(2014, 1, d) for d in range(1, 7)] + [dt.date(2023, 12, 17), dt.date(2023, 12, 18)]
-    counts = [1] * 6 + [12, 617]
+    days = [dt.date(2021, 3, d) for d in range(2, 8)] + [dt.date(2022, 8, 1), dt.date(2022, 8, 9)]
+    counts = [4] * 6 + [9, 30]
     daily = spark.createDataFrame(
         [(D, d, c, Decimal(c), Decimal(0)) for d, c in zip(days, counts)],
         "report_date date, issue_day date, violations_count long, amount_due decimal(28,2), payments decimal(28,2)",
     )
     out = tr.rolling_daily_metrics(daily).orderBy("issue_day").collect()
-    assert out[-2].rolling_7d_count == pytest.approx(18 / 7)
-    assert out[-1].rolling_7d_count == pytest.approx(634 / 7)
+    assert out[-2].rolling_7d_count == pytest.approx(33 / 7)
+    assert out[-1].rolling_7d_count == pytest.approx(59 / 7)

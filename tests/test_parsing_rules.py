@@ -7,10 +7,11 @@ from decimal import Decimal
 
 import pytest
 
+from pyspark.sql import functions as F
 from citesnap.functions import clean_key, clean_label, parse_amount, parse_issue_date
 from citesnap.operators import cleaning as cl
 from citesnap.operators import leaderboards as lb
-from citesnap.sources.api import build_query_params
+from citesnap.sources.api import page_request
 
 AMOUNTS = [
     (" 5 ", "5.00"), ("1e3", "1000.00"), ("-3.5", "-3.50"), ("", "0.00"), ("$5", "0.00"), ("1,000", "0.00"),
@@ -62,5 +63,11 @@ def test_no_domain_cleanup(spark):
 
 
 def test_paging_order_is_total():
-    assert build_query_params(offset=50)["$order"] == "issue_date DESC, summons_number ASC"
-    assert build_query_params(offset=50)["$offset"] == "50"
+    assert page_request([], offset=50)["$order"] == "issue_date DESC, summons_number ASC"
+    assert page_request([], offset=50)["$offset"] == "50"
+
+
+def test_amounts_round_once_and_minutes_may_carry_a_zone(spark):
+    row = spark.range(1).select(
+        parse_amount(F.lit("64.9949999999")).alias("amount"), parse_issue_date(F.lit("2026-05-05T10:00Z")).alias("day")).first()
+    assert (str(row.amount), str(row.day)) == ("64.99", "2026-05-05 10:00:00")

@@ -237,3 +237,13 @@ def test_out_of_order_date_reopens_later_runs():
     assert inc._dates_to_run([d[0], d[1], d[3], d[5]], {d[0], d[1], d[3]}, [d[1]], False) == [d[1], d[3]]
     # Nothing new and nothing touched: nothing to run.
     assert inc._dates_to_run([d[0], d[1]], {d[0]}, [], False) == []
+
+
+def test_feed_streams_alike_from_a_file_and_a_folder(spark, data_dir, tmp_path):
+    from citesnap import jobs
+
+    one = os.path.join(data_dir, "sf0.001")
+    feed = spark.read.parquet(os.path.join(one, "violation_feed.parquet"))
+    feed.repartition(3).write.parquet(str(tmp_path / "violation_feed.parquet"))
+    landed = [jobs.stream_landed_dedup_job(spark, d).count() for d in (one, str(tmp_path))]
+    assert landed == [feed.dropDuplicates(["report_date", "seq"]).count()] * 2
