@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from citesnap.llm.components import connected
 from citesnap.llm.storage import stored
 
-DISTANCE = 12  # all within 3 are found; farther ones where two blocks agree
+DISTANCE = 8  # all within 3 are found; farther ones where two blocks agree
 _PUNCTUATION = "\t\r.,;:!?\"'`´()[]{}<>#*$%&|~^=+-_/\\"  # the first two become spaces, the rest goes
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))  # first bit and width
 LANES = 0x0001_0001_0001_0001
@@ -73,7 +73,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     longest = F.greatest(F.length("a_text"), F.length("b_text"))
     return (
         pairs.join(a, "a").join(b, "b")
-        .where(100 * F.levenshtein("a_text", "b_text") <= (100 - percent) * longest)
+        .withColumn("most", F.floor((100 - percent) * longest / 100).cast("int"))
+        .where(F.expr("levenshtein(a_text, b_text, most) >= 0"))  # -1: more than that
         .select("a", "b")
     )
 
