@@ -1,56 +1,98 @@
 """Near-duplicate lines across a corpus: SimHash, pigeonhole blocks, edit similarity, connected groups.
 
-Lines are compared without case, punctuation and spacing. Equal ones are one node
-from the start. Fingerprints that differ in at most three of their 64 bits agree in
-two of five blocks, so each line is filed under the ten pairs of blocks; many
-that differ more meet there too, and count if their edit similarity does. In a file, lines are first compared with its first line, and only those not yet
-in its group with one another. SQL functions do all of it.
+Lines are compared as word sequences, without case, punctuation and spacing. Equal
+ones are one node from the start. Fingerprints that differ in at most three of their
+64 bits agree in two of five blocks, so each line is filed under the ten pairs of
+blocks; many that differ more meet there too, and count if their edit similarity does.
+In a file, lines are first compared with its first line, and only those not yet in its
+group with one another. Fingerprints are made in Arrow batches; the rest is SQL functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citesnap.llm.components import connected
 from citesnap.llm.storage import stored
+from citesnap.llm.words import ALPHANUMERIC, find_words, mix, text_slices
 
 DISTANCE = 8  # all within 3 are found; farther ones where two blocks agree
-_PUNCTUATION = "\t\r.,;:!?\"'`´()[]{}<>#*$%&|~^=+-_/\\"  # the first two become spaces, the rest goes
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))  # first bit and width
-LANES = 0x0001_0001_0001_0001
+HAS_WORDS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
 
-def normalised(line: Column) -> Column:
-    return F.trim(F.translate(F.lower(line), _PUNCTUATION, "  "))
+def _simhashes(line: np.ndarray, words: np.ndarray, n_lines: int) -> np.ndarray:
+    """The 64-bit SimHash of each line's distinct words, so that frequent words do not outweigh the rest.
 
-
-def corpus_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``doc_id``, ``line_no`` (from 0), ``words`` and ``line_key`` of every line."""
-    lines = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.posexplode(F.split(F.col(f"`{text}`"), "\n")).alias("line_no", "line"))
-    # An exploded array of one keeps the optimizer from normalising a line again for each later use.
-    plain = lines.select("doc_id", "line_no", F.explode(F.array(normalised(F.col("line")))).alias("line"))
-    return plain.select("doc_id", "line_no", F.array_remove(F.split("line", " "), "").alias("words"), F.xxhash64("line").alias("line_key"), F.length("line").alias("chars"))
-
-
-def fingerprints(lines: DataFrame) -> DataFrame:
-    """Lines with the 64-bit ``simhash`` of their words.
-
-    Sixteen sums hold four bit counts each, in lanes of 16 bits, so a word costs
-    sixteen additions. Lines of over 65,535 words get a less useful fingerprint.
+    Line number and word hash share 64 bits, so one sort finds the distinct
+    words. Each of 32 sums counts two bits, in lanes of 32 bits.
+    """
+    bits = np.uint64(n_lines.bit_length())
+    both = np.unique((line.astype(np.uint64) << (np.uint64(64) - bits)) | (words >> bits))
+    first = np.flatnonzero(np.diff(both >> (np.uint64(64) - bits), prepend=np.uint64(2**64 - 1)))
+    n = np.diff(np.append(first, len(both))).astype(np.uint64)
+    hashes, lanes, low = mix(both << bits), np.uint64(0x0000_0001_0000_0001), np.uint64(0xFFFF_FFFF)
+    result = np.zeros(n_lines, np.uint64)
+    for k in map(np.uint64, range(32)):
+        ones = np.add.reduceat((hashes >> k) & lanes, first)
+        for count, bit in ((ones & low, k), (ones >> np.uint64(32), k + np.uint64(32))):
+            result |= (2 * count > n).astype(np.uint64) << bit
+    return result
+
+
+def _word_characters(words: np.ndarray, n: np.ndarray) -> pa.Array:
+    """Each line as a string with one character a word, from U+4E00 on: three bytes each in UTF-8."""
+    code = 0x4E00 + (words % np.uint64(20_000)).astype(np.int64)
+    data = np.stack([0xE0 | code >> 12, 0x80 | code >> 6 & 63, 0x80 | code & 63], axis=1).astype(np.uint8)
+    ends = np.append(0, 3 * np.cumsum(n)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(n), pa.py_buffer(ends), pa.py_buffer(data))
+
+
+def fingerprints(docs: DataFrame, doc_id: str, text: str, min_words: int) -> DataFrame:
+    """``doc_id``, ``line_no`` (from 0), ``line_key``, ``n`` (words), ``simhash`` and ``coded`` of lines of ``min_words`` or more.
+
+    ``coded`` has one character a word; different words share one with a chance
+    of 1 in 20,000. It is null where a line repeats one of the same batch.
     """
-    words = lines.select("doc_id", "line_no", "line_key", "chars", F.explode("words").alias("word")).withColumn("h", F.xxhash64("word"))
-    sums = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(LANES))).alias(f"s{k}") for k in range(16)]
-    counted = words.groupBy("doc_id", "line_no", "line_key", "chars").agg(F.count("*").alias("n"), *sums)
-    bits = F.lit(0).cast("bigint")
-    for k in range(16):
-        for lane in range(4):
-            ones = F.shiftrightunsigned(f"s{k}", 16 * lane).bitwiseAND(F.lit(0xFFFF))
-            bit = 1 << (16 * lane + k)
-            bits = bits.bitwiseOR(F.when(2 * ones > F.col("n"), F.lit(bit - (1 << 64) if bit >> 63 else bit)).otherwise(F.lit(0)).cast("bigint"))
-    return counted.select("doc_id", "line_no", "line_key", "chars", "n", bits.alias("simhash"))
+    rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
+    names = ["doc_id", "line_no", "line_key", "n", "simhash", "coded"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi, data, offsets in text_slices(batch.column(1)):
+                found = find_words(data, offsets, ALPHANUMERIC)
+                newlines = np.append(0, np.cumsum(data == 10))
+                line = newlines[found.start] + found.text_of
+                first = np.flatnonzero(np.diff(line, prepend=-1))
+                n = np.diff(np.append(first, len(line)))
+                long_enough = n >= min_words
+                words = found.hashes[np.repeat(long_enough, n)]
+                at, n = first[long_enough], n[long_enough]
+                if not len(n):
+                    continue
+                first = np.cumsum(n) - n
+                place = (np.arange(len(words)) - np.repeat(first, n)).astype(np.uint64)
+                keys = mix(np.add.reduceat(mix(words + mix(place)), first))
+                new = np.zeros(len(n), bool)
+                new[np.unique(keys, return_index=True)[1]] = True
+                owner = found.text_of[at]
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(lo, hi - lo).take(pa.array(owner)),
+                    pa.array((newlines[found.start[at]] - newlines[offsets[owner]]).astype(np.int32)),
+                    pa.array(keys.view(np.int64)), pa.array(n.astype(np.int32)),
+                    pa.array(_simhashes(np.repeat(np.arange(len(n)), n), words, len(n)).view(np.int64)),
+                    pa.compute.if_else(pa.array(new), _word_characters(words, n), pa.scalar(None, pa.string())),
+                ], names=names)
+
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(run, f"doc_id {id_type}, line_no int, line_key bigint, n int, simhash bigint, coded string")
 
 
 def _file_keys(simhash: Column) -> Column:
@@ -64,17 +106,17 @@ def _file_keys(simhash: Column) -> Column:
 def _close(a: str, b: str) -> Column:
     """Fingerprints and lengths that similar lines can have."""
     distance = F.bit_count(F.col(f"{a}.simhash").bitwiseXOR(F.col(f"{b}.simhash")))
-    return (distance <= DISTANCE) & (F.abs(F.col(f"{a}.chars") - F.col(f"{b}.chars")) * 5 <= F.greatest(f"{a}.chars", f"{b}.chars"))
+    return (distance <= DISTANCE) & (F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")) * 5 <= F.greatest(f"{a}.n", f"{b}.n"))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Pairs of line keys whose edit similarity is ``percent`` or more."""
-    a, b = texts.toDF("a", "a_text"), texts.toDF("b", "b_text")
-    longest = F.greatest(F.length("a_text"), F.length("b_text"))
+def _verified(pairs: DataFrame, coded: DataFrame, percent: int) -> DataFrame:
+    """Pairs of line keys whose edit similarity, counted in words, is ``percent`` or more."""
+    a, b = coded.toDF("a", "a_words"), coded.toDF("b", "b_words")
+    longest = F.greatest(F.length("a_words"), F.length("b_words"))
     return (
         pairs.join(a, "a").join(b, "b")
         .withColumn("most", F.floor((100 - percent) * longest / 100).cast("int"))
-        .where(F.expr("levenshtein(a_text, b_text, most) >= 0"))  # -1: more than that
+        .where(F.expr("levenshtein(a_words, b_words, most) >= 0"))  # -1: more than that
         .select("a", "b")
     )
 
@@ -82,46 +124,47 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 def line_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``line_no``, ``group_key`` and ``kept`` of every line of ``min_words`` words or more.
 
+    Two lines are similar if inserting, deleting and replacing at most
+    ``100 - percent`` percent of the longer one's words turns one into the other.
     Of each group of similar lines the one with the smallest (doc_id, line_no)
     is kept; a null id comes first. Shorter lines, and null and empty texts, have
     no rows. Repeated rows count as one document.
     """
-    every = corpus_lines(docs, doc_id, text).where(F.size("words") >= min_words)
-    lines = stored(fingerprints(every), "lines")
+    lines = stored(fingerprints(docs, doc_id, text, min_words), "lines")
     distinct = lines.groupBy("line_key").agg(
-        F.min(F.struct("doc_id", "line_no")).alias("place"), F.first("simhash").alias("simhash"), F.first("chars").alias("chars"))
+        F.min(F.struct("doc_id", "line_no")).alias("place"), F.first("simhash").alias("simhash"), F.first("n").alias("n"))
 
-    filed = distinct.select(F.explode(_file_keys(F.col("simhash"))).alias("file"), "line_key", "simhash", "chars")
+    filed = distinct.select(F.explode(_file_keys(F.col("simhash"))).alias("file"), "line_key", "simhash", "n")
     in_file = Window.partitionBy("file")
     shared = stored(
-        filed.withColumn("leader", F.min(F.struct("line_key", "simhash", "chars")).over(in_file))
+        filed.withColumn("leader", F.min(F.struct("line_key", "simhash", "n")).over(in_file))
         .withColumn("members", F.count("*").over(in_file)).where("members > 1").drop("members"), "filed-lines")
 
     to_leader = (
-        shared.select(F.struct("line_key", "simhash", "chars").alias("x"), F.col("leader").alias("y"))
+        shared.select(F.struct("line_key", "simhash", "n").alias("x"), F.col("leader").alias("y"))
         .where("x.line_key != y.line_key").where(_close("x", "y"))
         .select(F.col("x.line_key").alias("a"), F.col("y.line_key").alias("b")).distinct()
     )
     candidates = stored(to_leader, "line-pairs")
-    wanted = shared.select("line_key").distinct()
-    texts = stored(
-        docs.select(F.explode(F.split(F.col(f"`{text}`"), "\n")).alias("line")).select(normalised(F.col("line")).alias("line"))
-        .select(F.xxhash64("line").alias("line_key"), "line").join(wanted, "line_key", "left_semi").dropDuplicates(["line_key"]), "line-texts")
-    first = stored(_verified(candidates, texts, percent), "line-links")
+    coded = stored(
+        lines.where("coded is not null").select("line_key", "coded")
+        .join(shared.select("line_key").distinct(), "line_key", "left_semi").dropDuplicates(["line_key"]), "line-words")
+    first = stored(_verified(candidates, coded, percent), "line-links")
 
     roots = connected(first).toDF("line_key", "root")
     rooted = shared.drop("leader").join(roots, "line_key", "left").withColumn("root", F.coalesce("root", "line_key"))
     x, y = rooted.alias("x"), rooted.alias("y")
     across = x.join(y, (F.col("x.file") == F.col("y.file")) & (F.col("x.line_key") < F.col("y.line_key"))
                     & (F.col("x.root") != F.col("y.root")) & _close("x", "y"))
-    second = _verified(across.select(F.col("x.line_key").alias("a"), F.col("y.line_key").alias("b")).distinct(), texts, percent)
+    second = _verified(across.select(F.col("x.line_key").alias("a"), F.col("y.line_key").alias("b")).distinct(), coded, percent)
     groups = connected(first.union(second)).toDF("line_key", "group_key")
 
     members = distinct.select("line_key", "place").join(groups, "line_key", "left").withColumn("group_key", F.coalesce("group_key", "line_key"))
     kept = members.groupBy("group_key").agg(F.min("place").alias("kept_place"))
     verdicts = members.join(kept, "group_key").select("line_key", "group_key", "kept_place")
     place = F.struct("doc_id", "line_no")
-    return lines.join(verdicts, "line_key").select("doc_id", "line_no", "group_key", place.eqNullSafe(F.col("kept_place")).alias("kept"))
+    places = lines.select("doc_id", "line_no", "line_key").distinct()
+    return places.join(verdicts, "line_key").select("doc_id", "line_no", "group_key", place.eqNullSafe(F.col("kept_place")).alias("kept"))
 
 
 def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
@@ -136,6 +179,6 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
     rest = F.array_join(F.filter(F.split(F.col(f"`{text}`"), "\n"), lambda line, i: ~F.array_contains("dropped", i)), "\n")
     left = F.when(F.col("dropped").isNull(), F.col(f"`{text}`")).otherwise(rest)
     return (
-        cut.withColumn(text, left).where(F.col("dropped").isNull() | (normalised(F.col(f"`{text}`")) != ""))
+        cut.withColumn(text, left).where(F.col("dropped").isNull() | F.col(f"`{text}`").rlike(HAS_WORDS))
         .select(*[F.col(f"`{c}`") for c in docs.columns])
     )
