@@ -131,8 +131,7 @@ def line_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min
     no rows. Repeated rows count as one document.
     """
     lines = stored(fingerprints(docs, doc_id, text, min_words), "lines")
-    distinct = lines.groupBy("line_key").agg(
-        F.min(F.struct("doc_id", "line_no")).alias("place"), F.first("simhash").alias("simhash"), F.first("n").alias("n"))
+    distinct = lines.where("coded is not null").groupBy("line_key").agg(F.first("simhash").alias("simhash"), F.first("n").alias("n"))
 
     filed = distinct.select(F.explode(_file_keys(F.col("simhash"))).alias("file"), "line_key", "simhash", "n")
     in_file = Window.partitionBy("file")
@@ -159,12 +158,11 @@ def line_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min
     second = _verified(across.select(F.col("x.line_key").alias("a"), F.col("y.line_key").alias("b")).distinct(), coded, percent)
     groups = connected(first.union(second)).toDF("line_key", "group_key")
 
-    members = distinct.select("line_key", "place").join(groups, "line_key", "left").withColumn("group_key", F.coalesce("group_key", "line_key"))
-    kept = members.groupBy("group_key").agg(F.min("place").alias("kept_place"))
-    verdicts = members.join(kept, "group_key").select("line_key", "group_key", "kept_place")
-    place = F.struct("doc_id", "line_no")
     places = lines.select("doc_id", "line_no", "line_key").distinct()
-    return places.join(verdicts, "line_key").select("doc_id", "line_no", "group_key", place.eqNullSafe(F.col("kept_place")).alias("kept"))
+    members = places.join(groups, "line_key", "left").select("doc_id", "line_no", F.coalesce("group_key", "line_key").alias("group_key"))
+    place = F.struct("doc_id", "line_no")
+    kept = members.groupBy("group_key").agg(F.min(place).alias("kept_place"))
+    return members.join(kept, "group_key").select("doc_id", "line_no", "group_key", place.eqNullSafe(F.col("kept_place")).alias("kept"))
 
 
 def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
