@@ -4,7 +4,8 @@ Texts are stored once as blocks: about a million word tokens each, coded by the
 block's own sorted vocabulary. Counts are gathered in tables cut by the hash of a
 word (unigrams) or of the word before (bigrams). A block sends each of its
 distinct n-grams once and gets the counts back in the same order, so what moves
-grows with the distinct n-grams of a block, not with its tokens.
+grows with the distinct n-grams of a block, not with its tokens. Blocks are stored
+in buckets, so the counts come to them and the blocks themselves are never shuffled.
 
 A bigram seen r times gets the probability d(r) * r / c(h), with Good-Turing
 discounts d for small r. The mass that frees goes to the unseen successors in
@@ -24,7 +25,7 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citesnap.llm.storage import stored
+from citesnap.llm.storage import stored, stored_in_buckets
 from citesnap.llm.words import find_words, mix, text_slices
 
 BLOCK_TOKENS = 1_500_000
@@ -81,8 +82,25 @@ def _slices(part: np.ndarray) -> Iterator[tuple[int, int, int]]:
         yield int(part[a]), a, b
 
 
-def _read(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+def pressed(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes: first bytes together, then second ones, and so on; small numbers take little room."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return planes.nbytes.to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpressed(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _read(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all rows in one array, and where each row but the first begins."""
+    rows = [unpressed(x, kind) for x in column.to_pylist()]
+    return np.concatenate([np.zeros(0, kind), *rows]), np.cumsum([len(r) for r in rows])[:-1]
+
+
+def _cut(values: np.ndarray, begins: np.ndarray) -> pa.Array:
+    return pa.array([pressed(v) for v in np.split(values, begins)], pa.binary())
 
 
 def text_blocks(docs: DataFrame, doc_id: str, text: str, training: Column) -> DataFrame:
@@ -101,8 +119,8 @@ def text_blocks(docs: DataFrame, doc_id: str, text: str, training: Column) -> Da
             ids = pa.chunked_array([h[0] for h in held]).combine_chunks()
             return pa.RecordBatch.from_arrays([
                 pa.array([block]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
-                *[pa.array([np.concatenate([h[i] for h in held]).tobytes()], pa.binary()) for i in (1, 2)],
-                pa.array([vocabulary.tobytes()], pa.binary()), pa.array([codes[:-1].astype(np.uint32).tobytes()], pa.binary()),
+                *[pa.array([pressed(np.concatenate([h[i] for h in held]))], pa.binary()) for i in (1, 2)],
+                pa.array([pressed(vocabulary)], pa.binary()), pa.array([pressed(codes[:-1].astype(np.uint32))], pa.binary()),
             ], names=["block", "ids", "training", "n_tokens", "vocabulary", "codes"])
 
         for batch in batches:
@@ -125,10 +143,10 @@ class Block:
     """One row of ``text_blocks``."""
 
     def __init__(self, row: dict):
-        self.training = np.frombuffer(row["training"], np.uint8)
-        self.n_tokens = np.frombuffer(row["n_tokens"], np.int64)
-        self.vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
-        self.codes = np.frombuffer(row["codes"], np.uint32).astype(np.int64)
+        self.training = unpressed(row["training"], np.uint8)
+        self.n_tokens = unpressed(row["n_tokens"], np.int64)
+        self.vocabulary = unpressed(row["vocabulary"], np.uint64)
+        self.codes = unpressed(row["codes"], np.uint32).astype(np.int64)
         self.trained = np.repeat(self.training, self.n_tokens)
 
     def bigrams(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -141,7 +159,7 @@ class Block:
 
 UNIGRAM_PACK = "part bigint, block bigint, words binary, counts binary"
 UNIGRAM_COUNTS = "part bigint, block bigint, counts binary, stats array<double>"
-BIGRAM_PACK = "part bigint, block bigint, contexts binary, sizes binary, next binary, counts binary, base binary"
+BIGRAM_PACK = "part bigint, block bigint, contexts binary, sizes binary, next binary, next_count binary, counts binary"
 BIGRAM_COUNTS = "part bigint, block bigint, seen binary, rare binary, mass binary, stats array<double>"
 
 
@@ -165,23 +183,22 @@ def count_words(blocks: DataFrame, parts: int) -> DataFrame:
             for row in batch.to_pylist():
                 b = Block(row)
                 counts = np.bincount(b.codes, b.trained, len(b.vocabulary)).astype(np.uint32)
-                rows = [(p, row["block"], b.vocabulary[i:j].tobytes(), counts[i:j].tobytes()) for p, i, j in _slices(b.vocabulary // width)]
+                rows = [(p, row["block"], pressed(b.vocabulary[i:j]), pressed(counts[i:j])) for p, i, j in _slices(b.vocabulary // width)]
                 yield pa.RecordBatch.from_pylist([dict(zip(("part", "block", "words", "counts"), r, strict=True)) for r in rows])
 
     def add(table: pa.Table) -> pa.Table:
-        lengths = [len(w) // 8 for w in table.column("words").to_pylist()]
-        words, place = np.unique(_read(table.column("words"), np.uint64), return_inverse=True)
-        total = np.bincount(place, _read(table.column("counts"), np.uint32), len(words)).astype(np.int64)
-        found = [c.tobytes() for c in np.split(total[place], np.cumsum(lengths)[:-1])]
-        stats = [_statistics(total)] + [None] * (len(found) - 1)
-        return pa.table({"part": table.column("part"), "block": table.column("block"), "counts": pa.array(found, pa.binary()),
+        words, begins = _read(table.column("words"), np.uint64)
+        words, place = np.unique(words, return_inverse=True)
+        total = np.bincount(place, _read(table.column("counts"), np.uint32)[0], len(words)).astype(np.int64)
+        stats = [_statistics(total)] + [None] * (table.num_rows - 1)
+        return pa.table({"part": table.column("part"), "block": table.column("block"), "counts": _cut(total[place], begins),
                          "stats": pa.array(stats, pa.list_(pa.float64()))})
 
     return blocks.mapInArrow(pack, UNIGRAM_PACK).groupBy("part").applyInArrow(add, UNIGRAM_COUNTS)
 
 
 def _word_counts(table: pa.Table) -> np.ndarray:
-    return _read(table.sort_by("part").column("counts"), np.int64)
+    return _read(table.sort_by("part").column("counts"), np.int64)[0]
 
 
 def count_bigrams(blocks: DataFrame, words: DataFrame, unigrams: Unigrams, parts: int) -> DataFrame:
@@ -191,32 +208,36 @@ def count_bigrams(blocks: DataFrame, words: DataFrame, unigrams: Unigrams, parts
     def pack(block: pa.Table, counts: pa.Table) -> pa.Table:
         row = block.to_pylist()[0]
         b = Block(row)
-        base = unigrams.probability(_word_counts(counts)).astype(np.float32)
+        known = _word_counts(counts)
         context, following, place = b.bigrams()
         trained = np.bincount(place, b.trained, len(context)).astype(np.uint32)
         rows = []
         for p, i, j in _slices(b.vocabulary[context] // width):
             own, sizes = np.unique(context[i:j], return_counts=True)
-            rows.append({"part": p, "block": row["block"], "contexts": b.vocabulary[own].tobytes(), "sizes": sizes.astype(np.uint32).tobytes(),
-                         "next": b.vocabulary[following[i:j]].tobytes(), "counts": trained[i:j].tobytes(), "base": base[following[i:j]].tobytes()})
+            rows.append({"part": p, "block": row["block"], "contexts": pressed(b.vocabulary[own]), "sizes": pressed(sizes.astype(np.uint32)),
+                         "next": pressed((b.vocabulary[following[i:j]] >> np.uint64(32)).astype(np.uint32)),
+                         "next_count": pressed(known[following[i:j]]), "counts": pressed(trained[i:j])})
         return pa.Table.from_pylist(rows)
 
     def add(table: pa.Table) -> pa.Table:
-        contexts, at = np.unique(_read(table.column("contexts"), np.uint64), return_inverse=True)
-        context = np.repeat(at, _read(table.column("sizes"), np.uint32))
-        following = _read(table.column("next"), np.uint64)
-        _, first, place = np.unique(mix(contexts[context]) + following, return_index=True, return_inverse=True)
-        total = np.bincount(place, _read(table.column("counts"), np.uint32), len(first)).astype(np.int64)
+        contexts, of_context = _read(table.column("contexts"), np.uint64)
+        contexts, at = np.unique(contexts, return_inverse=True)
+        context = np.repeat(at, _read(table.column("sizes"), np.uint32)[0])
+        # Half a hash and the word's count tell the successors of one context apart.
+        following, of_pair = _read(table.column("next"), np.uint32)
+        next_count = _read(table.column("next_count"), np.int64)[0]
+        pair = mix(contexts[context]) + mix((next_count.astype(np.uint64) << np.uint64(32)) + following)
+        _, first, place = np.unique(pair, return_index=True, return_inverse=True)
+        total = np.bincount(place, _read(table.column("counts"), np.uint32)[0], len(first)).astype(np.int64)
         owner, seen = context[first], total > 0
         discounted = seen & (total <= DISCOUNTED)
         rare = np.bincount(owner[discounted] * DISCOUNTED + total[discounted] - 1, minlength=len(contexts) * DISCOUNTED)
         rare = rare.astype(np.uint32).reshape(-1, DISCOUNTED)
-        mass = np.bincount(owner[seen], _read(table.column("base"), np.float32)[first][seen], len(contexts))
-        cut = lambda values, column, width: [v.tobytes() for v in np.split(values, np.cumsum([len(c) // width for c in table.column(column).to_pylist()])[:-1])]
+        mass = np.bincount(owner[seen], unigrams.probability(next_count[first][seen]), len(contexts))
         return pa.table({
             "part": table.column("part"), "block": table.column("block"),
-            "seen": pa.array(cut(total[place].astype(np.uint32), "next", 8), pa.binary()),
-            "rare": pa.array(cut(rare[at], "contexts", 8), pa.binary()), "mass": pa.array(cut(mass[at], "contexts", 8), pa.binary()),
+            "seen": _cut(total[place].astype(np.uint32), of_pair),
+            "rare": _cut(rare[at], of_context), "mass": _cut(mass[at], of_context),
             "stats": pa.array([_statistics(total)] + [None] * (table.num_rows - 1), pa.list_(pa.float64())),
         })
 
@@ -250,7 +271,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     often as they occur. Without training rows every token is unseen.
     """
     parts = 2 * max(1, docs.rdd.getNumPartitions())
-    blocks = stored(text_blocks(docs, doc_id, text, training), "text-blocks")
+    blocks = stored_in_buckets(text_blocks(docs, doc_id, text, training), "block", parts, "text-blocks")
     words = stored(count_words(blocks, parts), "word-counts")
     unigrams = Unigrams.fit(_total(words))
     pairs = stored(count_bigrams(blocks, words, unigrams, parts), "bigram-counts")
@@ -264,8 +285,8 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         count = _word_counts(from_words)
         context, following, place = b.bigrams()
         own, at = np.unique(context, return_inverse=True)
-        rare = _read(of_pairs.column("rare"), np.uint32).reshape(-1, DISCOUNTED)
-        logs = bigram_logs(_read(of_pairs.column("seen"), np.uint32), count[own][at], rare[at], _read(of_pairs.column("mass"), np.float64)[at],
+        rare = _read(of_pairs.column("rare"), np.uint32)[0].reshape(-1, DISCOUNTED)
+        logs = bigram_logs(_read(of_pairs.column("seen"), np.uint32)[0], count[own][at], rare[at], _read(of_pairs.column("mass"), np.float64)[0][at],
                            unigrams.probability(count)[following], discount)
         base = np.log10((count + 1) / (unigrams.tokens + unigrams.words + 1))
         first = np.cumsum(b.n_tokens) - b.n_tokens

@@ -20,3 +20,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = shared_folder(spark, name)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def stored_in_buckets(df: DataFrame, key: str, buckets: int, name: str) -> DataFrame:
+    """As ``stored``, in buckets by ``key``: grouping and joining by it need no shuffle of these rows.
+
+    Spark reads buckets through a table name only, so one exists for a moment; its files stay.
+    """
+    spark = df.sparkSession
+    path = shared_folder(spark, name)
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    buckets = max(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    df.write.option("compression", "zstd").option("path", path).bucketBy(buckets, key).saveAsTable(table, format="parquet")
+    rows = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return rows
