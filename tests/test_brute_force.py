@@ -29,6 +29,10 @@ def history_rows(spark, data_dir):
 
 def _ensemble_by_hand(values, dates, window=28, seasonal_window=8, min_history=7, alpha=0.3):
     out = {}
+
+    def in_spreads(distance, spread, level):
+        return distance / max(spread, abs(level) / 100, 1)
+
     for i, (d, v) in enumerate(zip(dates, values)):
         past = values[max(0, i - window):i]
         if len(past) < min_history:
@@ -36,15 +40,15 @@ def _ensemble_by_hand(values, dates, window=28, seasonal_window=8, min_history=7
         srt = sorted(past)
         mid = srt[len(past) // 2]
         mad = sorted(abs(x - mid) for x in past)[len(past) // 2] * 1.4826
-        robust = (v - mid) / mad if mad > 0 else 0.0
+        robust = in_spreads(v - mid, mad, mid)
         weights = [alpha * (1 - alpha) ** k for k in range(len(past))]
         newest_first = list(reversed(past))
         wmean = sum(w * x for w, x in zip(weights, newest_first)) / sum(weights)
         wvar = sum(w * (x - wmean) ** 2 for w, x in zip(weights, newest_first)) / sum(weights)
-        ewma = (v - wmean) / math.sqrt(wvar) if wvar > 0 else 0.0
+        ewma = in_spreads(v - wmean, math.sqrt(wvar), wmean)
         same_day = [values[j] for j in range(i) if dates[j].weekday() == d.weekday()][-seasonal_window:]
-        std = float(np.std(same_day)) if len(same_day) >= 2 else 0.0
-        seasonal = (v - float(np.mean(same_day))) / std if std > 0 else 0.0
+        typical = float(np.mean(same_day)) if same_day else 0.0
+        seasonal = in_spreads(v - typical, float(np.std(same_day)), typical) if len(same_day) >= 2 else 0.0
         above = sum(1 for x in past if x >= v)
         below = sum(1 for x in past if x <= v)
         isolation = max(0.0, 1 - 2 * min(above, below) / len(past))
@@ -54,7 +58,7 @@ def _ensemble_by_hand(values, dates, window=28, seasonal_window=8, min_history=7
         slope = float(np.mean((xs - xs.mean()) * (ys - ys.mean()))) / vx if vx > 0 else 0.0
         predicted = ys.mean() + slope * (i + 1 - xs.mean())
         resid = max(vy - slope * slope * vx, 0.0)
-        trend = (v - predicted) / math.sqrt(resid) if resid > 1e-18 * (ys.mean() ** 2 + 1) else 0.0
+        trend = in_spreads(v - predicted, math.sqrt(resid), ys.mean())
         out[d] = (robust, seasonal, ewma, trend, isolation)
     return out
 
@@ -85,6 +89,11 @@ def test_anomaly_ensemble_flags_spike_not_flat(spark):
     flat = spark.createDataFrame([(d, 1000, 5000.0, 300) for d in days],
                                  "report_date date, records long, total_amount_due double, camera_records long")
     assert an.anomaly_ensemble(flat).filter("is_anomaly").count() == 0
+    # A jump after a flat history is flagged for every metric, and nothing before it.
+    jump = flat.filter(F.col("report_date") < days[-1]).union(
+        spark.createDataFrame([(days[-1], 4000, 20000.0, 1200)], flat.schema))
+    assert sorted((r.report_date, r.metric) for r in an.anomaly_ensemble(jump).filter("is_anomaly").collect()) == sorted(
+        (days[-1], m) for m in an.METRICS)
     noisy = [(d, 1000 + (i * 37) % 23, 5000.0 + (i * 53) % 41, 300 + (i * 7) % 5) for i, d in enumerate(days)]
     noisy[-1] = (days[-1], 4000, 5000.0, 300)
     spike = spark.createDataFrame(noisy, "report_date date, records long, total_amount_due double, camera_records long")
