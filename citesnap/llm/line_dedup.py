@@ -31,18 +31,18 @@ HAS_WORDS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 def _simhashes(line: np.ndarray, words: np.ndarray, n_lines: int) -> np.ndarray:
     """The 64-bit SimHash of each line's distinct words, so that frequent words do not outweigh the rest.
 
-    Line number and word hash share 64 bits, so one sort finds the distinct
-    words. Each of 32 sums counts two bits, in lanes of 32 bits.
+    Line number and half a word hash share 64 bits, so one sort finds the distinct
+    words. A line's fingerprint depends on its words alone, not on the lines around it. Each of 32 sums counts two bits, in lanes of 32 bits.
     """
-    bits = np.uint64(n_lines.bit_length())
-    both = np.unique((line.astype(np.uint64) << (np.uint64(64) - bits)) | (words >> bits))
-    first = np.flatnonzero(np.diff(both >> (np.uint64(64) - bits), prepend=np.uint64(2**64 - 1)))
+    half = np.uint64(32)
+    both = np.unique((line.astype(np.uint64) << half) | (words >> half))
+    first = np.flatnonzero(np.diff(both >> half, prepend=np.uint64(2**64 - 1)))
     n = np.diff(np.append(first, len(both))).astype(np.uint64)
-    hashes, lanes, low = mix(both << bits), np.uint64(0x0000_0001_0000_0001), np.uint64(0xFFFF_FFFF)
+    hashes, lanes, low = mix(both << half), np.uint64(0x0000_0001_0000_0001), np.uint64(0xFFFF_FFFF)
     result = np.zeros(n_lines, np.uint64)
     for k in map(np.uint64, range(32)):
         ones = np.add.reduceat((hashes >> k) & lanes, first)
-        for count, bit in ((ones & low, k), (ones >> np.uint64(32), k + np.uint64(32))):
+        for count, bit in ((ones & low, k), (ones >> half, k + half)):
             result |= (2 * count > n).astype(np.uint64) << bit
     return result
 
@@ -59,7 +59,7 @@ def fingerprints(docs: DataFrame, doc_id: str, text: str, min_words: int) -> Dat
     """``doc_id``, ``line_no`` (from 0), ``line_key``, ``n`` (words), ``simhash`` and ``coded`` of lines of ``min_words`` or more.
 
     ``coded`` has one character a word; different words share one with a chance
-    of 1 in 20,000. It is null where a line repeats one of the same batch.
+    of 1 in 20,000. Where a line repeats one of the same batch it is null, and ``simhash`` is 0.
     """
     rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     names = ["doc_id", "line_no", "line_key", "n", "simhash", "coded"]
@@ -82,12 +82,14 @@ def fingerprints(docs: DataFrame, doc_id: str, text: str, min_words: int) -> Dat
                 keys = mix(np.add.reduceat(mix(words + mix(place)), first))
                 new = np.zeros(len(n), bool)
                 new[np.unique(keys, return_index=True)[1]] = True
+                simhash = np.zeros(len(n), np.uint64)
+                simhash[new] = _simhashes(np.repeat(np.arange(new.sum()), n[new]), words[np.repeat(new, n)], int(new.sum()))
                 owner = found.text_of[at]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(lo, hi - lo).take(pa.array(owner)),
                     pa.array((newlines[found.start[at]] - newlines[offsets[owner]]).astype(np.int32)),
                     pa.array(keys.view(np.int64)), pa.array(n.astype(np.int32)),
-                    pa.array(_simhashes(np.repeat(np.arange(len(n)), n), words, len(n)).view(np.int64)),
+                    pa.array(simhash.view(np.int64)),
                     pa.compute.if_else(pa.array(new), _word_characters(words, n), pa.scalar(None, pa.string())),
                 ], names=names)
 
@@ -156,7 +158,7 @@ def line_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min
     across = x.join(y, (F.col("x.file") == F.col("y.file")) & (F.col("x.line_key") < F.col("y.line_key"))
                     & (F.col("x.root") != F.col("y.root")) & _close("x", "y"))
     second = _verified(across.select(F.col("x.line_key").alias("a"), F.col("y.line_key").alias("b")).distinct(), coded, percent)
-    groups = connected(first.union(second)).toDF("line_key", "group_key")
+    groups = connected(roots.union(second)).toDF("line_key", "group_key")
 
     places = lines.select("doc_id", "line_no", "line_key").distinct()
     members = places.join(groups, "line_key", "left").select("doc_id", "line_no", F.coalesce("group_key", "line_key").alias("group_key"))

@@ -154,6 +154,24 @@ def test_line_dedup_keeps_one_of_each_group(docs, texts):
     assert left.columns == docs.columns and left.where("text is null").count() == 2
 
 
+def test_similar_lines_meet_across_batches(spark):
+    rng = random.Random(3)
+    line = lambda: [f"w{rng.randrange(3000)}" for _ in range(40)]
+    pairs = [line() for _ in range(40)]
+    changed = [[*x[:20], "other", *x[21:]] for x in pairs]
+    # The second copies stand among many more lines, so their batch has another size.
+    texts = [(i, " ".join(x)) for i, x in enumerate(pairs)] + [(100 + i, " ".join(x)) for i, x in enumerate(changed)]
+    texts += [(1000 + i, " ".join(line())) for i in range(900)]
+    few, many = (spark.createDataFrame(t, "doc_id long, text string").coalesce(1) for t in (texts[:40], [*texts[40:], (-1, texts[0][1])]))
+    docs = few.union(many)
+    simhash = {r.doc_id: r.simhash for part in (few, many) for r in line_dedup.fingerprints(part, "doc_id", "text", 5).collect()}
+    group = {r.doc_id: r.group_key for r in line_dedup.line_groups(docs).collect()}
+    assert simhash[0] == simhash[-1]
+    near = [i for i in range(40) if ((simhash[i] ^ simhash[100 + i]) & (2**64 - 1)).bit_count() <= 3]
+    assert len(near) > 5 and all(group[i] == group[100 + i] for i in near)
+    assert len({group[i] for i in range(40)} | {group[1000 + i] for i in range(900)}) == 940
+
+
 def test_license_notices(spark):
     rows = [(1, "word " * 300 + "released under the MIT license!"), (2, "Released under license"), (3, None), (None, "x Licensed under CC BY-NC 4.0. y"), (4, "")]
     found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"))
