@@ -87,7 +87,7 @@ def run_dates(spark: SparkSession, feed: DataFrame, run_log: DataFrame, existing
     ``feed`` holds the delivered rows known at run time. ``run_time`` is the
     run's UTC timestamp text per report date; by default the report date at
     07:00:00, so a retry reuses the same stamp. With ``csv_copies`` the
-    snapshots, trend tables and "latest" tables are also published as CSV
+    snapshots, trend tables, run history, anomalies and "latest" tables are also published as CSV
     (with a header) under ``<store>/csv/``, for spreadsheet readers. The
     previous snapshots are built from ``feed`` again, as rows may have arrived
     since they were stored; a caller that reruns every date with new rows passes
@@ -155,6 +155,9 @@ def run_dates(spark: SparkSession, feed: DataFrame, run_log: DataFrame, existing
         write_table(merged, table(store, "run_history"))
         stored_history = read_stored(spark, table(store, "run_history"), HISTORY_SCHEMA)
         write_table(an.metric_anomalies(an.metric_baselines(stored_history)), table(store, "metric_anomalies"))
+        if csv_copies:
+            for name in ("run_history", "metric_anomalies"):
+                write_table(read_stored(spark, table(store, name)), table(store, f"csv/{name}"), "csv")
 
     def summary_and_alerts() -> None:
         summary = compare.run_summary_one_pass(snaps, pairs).filter(in_run)

@@ -211,9 +211,9 @@ def test_daily_run_csv_copies(spark, data_dir, scratch_dir):
     parquet = read_stored(spark, os.path.join(scratch_dir, "latest/snapshot"))
     csv = read_published(spark, os.path.join(scratch_dir, "csv/latest/snapshot"), SNAPSHOT_SCHEMA, fmt="csv")
     assert sorted(map(tuple, csv.collect())) == sorted(map(tuple, parquet.select(*SNAPSHOT_SCHEMA.fieldNames()).collect()))
-    trend = os.path.join(scratch_dir, "csv/trends/daily_issue_trend")
-    assert spark.read.option("header", True).csv(trend).count() == read_stored(
-        spark, os.path.join(scratch_dir, "trends/daily_issue_trend")).count()
+    for name in ("trends/daily_issue_trend", "run_history", "metric_anomalies"):
+        copy = spark.read.option("header", True).csv(os.path.join(scratch_dir, "csv", name))
+        assert copy.count() == read_stored(spark, os.path.join(scratch_dir, name)).count() > 0
 
 
 def test_alert_log_store_appends_once(spark, data_dir, scratch_dir):
