@@ -1,9 +1,9 @@
-"""Near-duplicate lines across a corpus: SimHash, pigeonhole blocks, edit similarity, connected groups.
+"""Near-duplicate lines across a corpus: MinHash files, SimHash distance, edit similarity, connected groups.
 
-Lines are compared as word sequences, without case, punctuation and spacing. Equal
-ones are one node from the start. Fingerprints that differ in at most three of their
-64 bits agree in two of five blocks, so each line is filed under the ten pairs of
-blocks; many that differ more meet there too, and count if their edit similarity does.
+Lines are compared as word sequences, without case, punctuation and spacing. Equal lines are one node from the start. Lines
+that are 80 percent similar share at least two thirds of all their words, counted with
+repeats. Each line is filed under ``BANDS`` keys of ``ROWS`` smallest word hashes, so
+two such lines meet in a file with a chance of 1 - (1 - (2/3)**4)**12 = 93 percent or more.
 In a file, lines are first compared with its first line, and only those not yet in its
 group with one another. Fingerprints are made in Arrow batches; the rest is SQL functions.
 """
@@ -11,7 +11,6 @@ group with one another. Fingerprints are made in Arrow batches; the rest is SQL
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,28 +22,42 @@ from citesnap.llm.components import connected
 from citesnap.llm.storage import stored
 from citesnap.llm.words import ALPHANUMERIC, find_words, mix, text_slices
 
-DISTANCE = 8  # all within 3 are found; farther ones where two blocks agree
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))  # first bit and width
+DISTANCE = 20  # lines that are 80 percent similar differ in 13 of 64 bits on average; one pair in a hundred differs in more than 20
+BANDS, ROWS = 12, 4
 HAS_WORDS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+_ORDERS = np.random.Generator(np.random.PCG64(20250117)).integers(0, 2**63, (BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _simhashes(line: np.ndarray, words: np.ndarray, n_lines: int) -> np.ndarray:
-    """The 64-bit SimHash of each line's distinct words, so that frequent words do not outweigh the rest.
+def _fingerprints(line: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit SimHash of each line's words, and the keys of its files (a row of ``BANDS``).
 
-    Line number and half a word hash share 64 bits, so one sort finds the distinct
-    words. A line's fingerprint depends on its words alone, not on the lines around it. Each of 32 sums counts two bits, in lanes of 32 bits.
+    The second, third and further occurrences of a word count as words of their own.
+    Line number and half a word hash share 64 bits, so one sort finds them. A line's
+    fingerprints depend on its words alone, not on the lines around it. Each of 32
+    sums counts two bits, in lanes of 32 bits.
     """
     half = np.uint64(32)
-    both = np.unique((line.astype(np.uint64) << half) | (words >> half))
+    both = np.sort((line.astype(np.uint64) << half) | (words >> half))
+    at = np.arange(len(both))
+    new = np.append(True, both[1:] != both[:-1])[: len(both)]
+    occurrence = at - np.maximum.accumulate(np.where(new, at, 0))
     first = np.flatnonzero(np.diff(both >> half, prepend=np.uint64(2**64 - 1)))
     n = np.diff(np.append(first, len(both))).astype(np.uint64)
-    hashes, lanes, low = mix(both << half), np.uint64(0x0000_0001_0000_0001), np.uint64(0xFFFF_FFFF)
-    result = np.zeros(n_lines, np.uint64)
+    hashes = mix((both << half) + occurrence.astype(np.uint64))
+    lanes, low = np.uint64(0x0000_0001_0000_0001), np.uint64(0xFFFF_FFFF)
+    simhash, files = np.zeros(len(first), np.uint64), np.zeros((len(first), BANDS), np.int32)
+    if not len(first):
+        return simhash, files
     for k in map(np.uint64, range(32)):
         ones = np.add.reduceat((hashes >> k) & lanes, first)
         for count, bit in ((ones & low, k), (ones >> half, k + half)):
-            result |= (2 * count > n).astype(np.uint64) << bit
-    return result
+            simhash |= (2 * count > n).astype(np.uint64) << bit
+    for band, orders in enumerate(_ORDERS):
+        key = np.zeros(len(first), np.uint64)
+        for order in orders:  # an odd factor puts the hashes in another order
+            key = mix(key + np.minimum.reduceat(hashes * order, first))
+        files[:, band] = (key >> half).astype(np.uint32).view(np.int32)
+    return simhash, files
 
 
 def _word_characters(words: np.ndarray, n: np.ndarray) -> pa.Array:
@@ -56,53 +69,45 @@ def _word_characters(words: np.ndarray, n: np.ndarray) -> pa.Array:
 
 
 def fingerprints(docs: DataFrame, doc_id: str, text: str, min_words: int) -> DataFrame:
-    """``doc_id``, ``line_no`` (from 0), ``line_key``, ``n`` (words), ``simhash`` and ``coded`` of lines of ``min_words`` or more.
+    """``doc_id``, ``line_no`` (from 0), ``line_key``, ``n`` (words), ``simhash``, ``files`` and ``coded`` of every line with words.
 
     ``coded`` has one character a word; different words share one with a chance
-    of 1 in 20,000. Where a line repeats one of the same batch it is null, and ``simhash`` is 0.
+    of 1 in 20,000. Where a line repeats one of the same batch or has fewer than
+    ``min_words``, it is null, ``files`` is empty and ``simhash`` is 0.
     """
     rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
-    names = ["doc_id", "line_no", "line_key", "n", "simhash", "coded"]
+    names = ["doc_id", "line_no", "line_key", "n", "simhash", "files", "coded"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, hi, data, offsets in text_slices(batch.column(1)):
                 found = find_words(data, offsets, ALPHANUMERIC)
+                words = found.hashes
+                if not len(words):
+                    continue
                 newlines = np.append(0, np.cumsum(data == 10))
                 line = newlines[found.start] + found.text_of
-                first = np.flatnonzero(np.diff(line, prepend=-1))
-                n = np.diff(np.append(first, len(line)))
-                long_enough = n >= min_words
-                words = found.hashes[np.repeat(long_enough, n)]
-                at, n = first[long_enough], n[long_enough]
-                if not len(n):
-                    continue
-                first = np.cumsum(n) - n
-                place = (np.arange(len(words)) - np.repeat(first, n)).astype(np.uint64)
-                keys = mix(np.add.reduceat(mix(words + mix(place)), first))
+                at = np.flatnonzero(np.diff(line, prepend=-1))
+                n = np.diff(np.append(at, len(line)))
+                place = (np.arange(len(words)) - np.repeat(at, n)).astype(np.uint64)
+                keys = mix(np.add.reduceat(mix(words + mix(place)), at))
                 new = np.zeros(len(n), bool)
                 new[np.unique(keys, return_index=True)[1]] = True
+                new &= n >= min_words
                 simhash = np.zeros(len(n), np.uint64)
-                simhash[new] = _simhashes(np.repeat(np.arange(new.sum()), n[new]), words[np.repeat(new, n)], int(new.sum()))
+                simhash[new], files = _fingerprints(np.repeat(np.arange(new.sum()), n[new]), words[np.repeat(new, n)])
+                file_ends = np.append(0, BANDS * np.cumsum(new)).astype(np.int32)
                 owner = found.text_of[at]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(lo, hi - lo).take(pa.array(owner)),
                     pa.array((newlines[found.start[at]] - newlines[offsets[owner]]).astype(np.int32)),
                     pa.array(keys.view(np.int64)), pa.array(n.astype(np.int32)),
-                    pa.array(simhash.view(np.int64)),
+                    pa.array(simhash.view(np.int64)), pa.ListArray.from_arrays(pa.array(file_ends), pa.array(files.ravel())),
                     pa.compute.if_else(pa.array(new), _word_characters(words, n), pa.scalar(None, pa.string())),
                 ], names=names)
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {id_type}, line_no int, line_key bigint, n int, simhash bigint, coded string")
-
-
-def _file_keys(simhash: Column) -> Column:
-    part = lambda at, width: F.shiftrightunsigned(simhash, at).bitwiseAND(F.lit((1 << width) - 1))
-    return F.array(*[
-        F.shiftleft(F.shiftleft(part(*a), 13).bitwiseOR(part(*b)), 4).bitwiseOR(F.lit(i))
-        for i, (a, b) in enumerate(combinations(BLOCKS, 2))
-    ])
+    return rows.mapInArrow(run, f"doc_id {id_type}, line_no int, line_key bigint, n int, simhash bigint, files array<int>, coded string")
 
 
 def _close(a: str, b: str) -> Column:
@@ -132,10 +137,13 @@ def line_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min
     is kept; a null id comes first. Shorter lines, and null and empty texts, have
     no rows. Repeated rows count as one document.
     """
-    lines = stored(fingerprints(docs, doc_id, text, min_words), "lines")
-    distinct = lines.where("coded is not null").groupBy("line_key").agg(F.first("simhash").alias("simhash"), F.first("n").alias("n"))
+    lines = stored(fingerprints(docs, doc_id, text, min_words).where(F.col("n") >= min_words), "lines")
+    distinct = lines.where("coded is not null").select("line_key", "simhash", "n", "files").dropDuplicates(["line_key"])
 
-    filed = distinct.select(F.explode(_file_keys(F.col("simhash"))).alias("file"), "line_key", "simhash", "n")
+    filed = (
+        distinct.select(F.posexplode("files").alias("band", "file"), "line_key", "simhash", "n")
+        .select((F.shiftleft(F.col("band").cast("bigint"), 32) + F.col("file")).alias("file"), "line_key", "simhash", "n")
+    )
     in_file = Window.partitionBy("file")
     shared = stored(
         filed.withColumn("leader", F.min(F.struct("line_key", "simhash", "n")).over(in_file))
@@ -157,7 +165,8 @@ def line_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min
     x, y = rooted.alias("x"), rooted.alias("y")
     across = x.join(y, (F.col("x.file") == F.col("y.file")) & (F.col("x.line_key") < F.col("y.line_key"))
                     & (F.col("x.root") != F.col("y.root")) & _close("x", "y"))
-    second = _verified(across.select(F.col("x.line_key").alias("a"), F.col("y.line_key").alias("b")).distinct(), coded, percent)
+    candidates = stored(across.select(F.col("x.line_key").alias("a"), F.col("y.line_key").alias("b")).distinct(), "line-pairs")
+    second = stored(_verified(candidates, coded, percent), "line-links")
     groups = connected(roots.union(second)).toDF("line_key", "group_key")
 
     places = lines.select("doc_id", "line_no", "line_key").distinct()

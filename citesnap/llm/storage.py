@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from citesnap.session import ensure_checkpoint_dir
 
 
+# Shuffle files are of no use once the result is stored; without this they stay until the driver collects garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A new path under the checkpoint folder, which driver and executors share."""
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
@@ -18,7 +22,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet and read it back: later steps start from the files, also when executors are lost."""
     spark = df.sparkSession
     path = shared_folder(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.select("*").write.option("compression", "zstd").parquet(path)  # a new frame, as frames keep the setting they began with
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

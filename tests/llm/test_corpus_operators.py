@@ -172,6 +172,22 @@ def test_similar_lines_meet_across_batches(spark):
     assert len({group[i] for i in range(40)} | {group[1000 + i] for i in range(900)}) == 940
 
 
+@pytest.mark.parametrize(("length", "replaced"), [(20, 1), (20, 4), (60, 12)])
+def test_most_lines_of_80_percent_similarity_are_found(spark, length, replaced):
+    rng = random.Random(length + replaced)
+    pairs = []
+    for _ in range(400):
+        line = [f"w{rng.randrange(50_000)}" for _ in range(length)]
+        other = line.copy()
+        for i in rng.sample(range(length), replaced):
+            other[i] = f"v{rng.randrange(50_000)}"
+        pairs.append((" ".join(line), " ".join(other)))
+    rows = [(2 * i + j, text) for i, pair in enumerate(pairs) for j, text in enumerate(pair)]
+    group = {r.doc_id: r.group_key for r in line_dedup.line_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(group[2 * i] == group[2 * i + 1] for i in range(400)) >= 0.9 * 400
+    assert len(set(group.values())) >= 400
+
+
 def test_license_notices(spark):
     rows = [(1, "word " * 300 + "released under the MIT license!"), (2, "Released under license"), (3, None), (None, "x Licensed under CC BY-NC 4.0. y"), (4, "")]
     found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"))
