@@ -1,6 +1,7 @@
 """Near-duplicate lines across a corpus: MinHash files, SimHash distance, edit similarity, connected groups.
 
-Lines are compared as word sequences, without case, punctuation and spacing. Equal lines are one node from the start. Lines
+Lines are compared as word sequences, without case, punctuation and spacing; in scripts
+without spaces each character is a word. Equal lines are one node from the start. Lines
 that are 80 percent similar share at least two thirds of all their words, counted with
 repeats. Each line is filed under ``BANDS`` keys of ``ROWS`` smallest word hashes, so
 two such lines meet in a file with a chance of 1 - (1 - (2/3)**4)**12 = 93 percent or more.
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from citesnap.llm.components import connected
 from citesnap.llm.storage import stored
-from citesnap.llm.words import ALPHANUMERIC, find_words, mix, text_slices
+from citesnap.llm.words import ALPHANUMERIC, find_words, mix, text_slices, unspaced_breaks
 
 DISTANCE = 20  # lines that are 80 percent similar differ in 13 of 64 bits on average; one pair in a hundred differs in more than 20
 BANDS, ROWS = 12, 4
@@ -81,7 +82,7 @@ def fingerprints(docs: DataFrame, doc_id: str, text: str, min_words: int) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, hi, data, offsets in text_slices(batch.column(1)):
-                found = find_words(data, offsets, ALPHANUMERIC)
+                found = find_words(data, offsets, ALPHANUMERIC, breaks=unspaced_breaks(data))
                 words = found.hashes
                 if not len(words):
                     continue
@@ -129,15 +130,16 @@ def _verified(pairs: DataFrame, coded: DataFrame, percent: int) -> DataFrame:
 
 
 def line_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``line_no``, ``group_key`` and ``kept`` of every line of ``min_words`` words or more.
+    """``doc_id``, ``line_no``, ``group_key`` and ``kept`` of every line with words.
 
     Two lines are similar if inserting, deleting and replacing at most
     ``100 - percent`` percent of the longer one's words turns one into the other.
     Of each group of similar lines the one with the smallest (doc_id, line_no)
-    is kept; a null id comes first. Shorter lines, and null and empty texts, have
-    no rows. Repeated rows count as one document.
+    is kept; a null id comes first. Lines of fewer than ``min_words`` words are
+    only grouped with equal ones. Lines without words, and null and empty texts,
+    have no rows. Repeated rows count as one document.
     """
-    lines = stored(fingerprints(docs, doc_id, text, min_words).where(F.col("n") >= min_words), "lines")
+    lines = stored(fingerprints(docs, doc_id, text, min_words), "lines")
     distinct = lines.where("coded is not null").select("line_key", "simhash", "n", "files").dropDuplicates(["line_key"])
 
     filed = (

@@ -95,12 +95,29 @@ def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bo
     return mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = NOT_SPACE, lower: bool = True) -> Words:
-    """Maximal runs of word bytes; no word crosses from one text into the next."""
+def unspaced_breaks(data: np.ndarray) -> np.ndarray:
+    """Both ends of every character of a script written without spaces, so that each can be a word of its own.
+
+    These are Chinese characters, kana, Thai, Lao, Burmese and Khmer.
+    """
+    at = np.flatnonzero((data >= 0xE0) & (data <= 0xF0))
+    lead, second = data[at], data[at + 1]
+    alone = (
+        ((lead >= 0xE3) & (lead <= 0xE9)) | ((lead == 0xE0) & (second >= 0xB8) & (second <= 0xBB))
+        | ((lead == 0xE1) & np.isin(second, [0x80, 0x81, 0x9E, 0x9F])) | ((lead == 0xF0) & (second >= 0xA0))
+    )
+    start = at[alone]
+    return np.concatenate([start, start + 3 + (lead[alone] == 0xF0)])
+
+
+def find_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = NOT_SPACE, lower: bool = True,
+               breaks: np.ndarray | None = None) -> Words:
+    """Maximal runs of word bytes; no word crosses from one text into the next, or a place in ``breaks``."""
     inside = in_word[data]
     before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
     before[1:], after[:-1] = inside[:-1], inside[1:]
-    cuts = offsets[(offsets > 0) & (offsets < len(data))]
+    cuts = offsets if breaks is None else np.concatenate([offsets, breaks])
+    cuts = cuts[(cuts > 0) & (cuts < len(data))]
     before[cuts] = False
     after[cuts - 1] = False
     start = np.flatnonzero(inside & ~before)

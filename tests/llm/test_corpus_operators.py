@@ -188,6 +188,14 @@ def test_most_lines_of_80_percent_similarity_are_found(spark, length, replaced):
     assert len(set(group.values())) >= 400
 
 
+def test_short_and_unspaced_lines_are_grouped(spark):
+    chinese = "河水在夜里慢慢流过石头和旧桥"
+    rows = [(1, "All rights reserved.\n" + chinese), (2, "all rights reserved\n" + chinese.replace("旧", "新")), (3, "some rights reserved\n山上的风很大，没有人说话"), (4, "--")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert left == {1: rows[0][1], 3: rows[2][1], 4: "--"}
+
+
 def test_license_notices(spark):
     rows = [(1, "word " * 300 + "released under the MIT license!"), (2, "Released under license"), (3, None), (None, "x Licensed under CC BY-NC 4.0. y"), (4, "")]
     found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"))
