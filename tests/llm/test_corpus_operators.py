@@ -202,6 +202,24 @@ def test_license_notices(spark):
     assert {(r.doc_id, r.license) for r in found.collect()} == {(1, "MIT"), (None, "CC-BY-NC-4.0")}
 
 
+def test_usual_wordings_and_whole_license_texts(spark):
+    sentences = {
+        "Licensed under the MIT License": "MIT", "This project is under the MIT licence.": "MIT", "SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "This program is licensed under the GNU General Public License, version 3": "GPL-3.0", "Distributed under version 2 of the GNU General Public License": "GPL-2.0",
+        "Available under the terms of the GNU Lesser General Public License v2.1": "LGPL-2.1", "released under the GNU AGPLv3": "AGPL-3.0",
+        "Released under CC0 1.0": "CC0-1.0", "published under the Unlicense": "Unlicense", "Licensed under the 3-clause BSD license": "BSD",
+        "shared under a Creative Commons Attribution-ShareAlike 3.0 license": "CC-BY-SA-3.0", "licensed under the GPL": "GPL",
+        "He worked under MIT professors, and the limits were provided by Apache": None,
+    }
+    texts = {p.stem: p.read_text() for p in licenses.TEXTS.glob("*.txt")}
+    rows = [(i, f"Some words before. {x} and some after.") for i, x in enumerate(sentences)] + [(100 + i, "before " * 70 + x) for i, x in enumerate(texts.values())]
+    found = defaultdict(set)
+    for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found[r.doc_id].add(r.license)
+    assert [found[i] for i in range(len(sentences))] == [{x} - {None} for x in sentences.values()]
+    assert [x for i, x in enumerate(texts) if x not in found[100 + i]] == []
+
+
 def test_conversations_read_back(spark):
     # Made-up turns, some holding the template's own markers.
     rows = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "\\<|end|>\\\\ <s>"), (2, 0, "assistant", None), (2, 0, "tool|", " x\n"),
