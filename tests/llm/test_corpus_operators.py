@@ -250,6 +250,12 @@ def test_main_text(spark):
     assert got == {1: html.unescape("T &amp; U\none two xy\nthree"), 2: "only here", 3: "and here", 4: "", 5: ""}
 
 
+def test_names_drop_page_parts_only():
+    page = ("<article class='post category-social related'><p>one</p><section id='related-work'>two</section>"
+            "<div class='x share-buttons'>no</div><div id=comments_area>no</div></article>")
+    assert main_text.page_blocks(page) == (True, ["one", "two"])
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
