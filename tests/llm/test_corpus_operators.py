@@ -250,6 +250,17 @@ def test_main_text(spark):
     assert got == {1: html.unescape("T &amp; U\none two xy\nthree"), 2: "only here", 3: "and here", 4: "", 5: ""}
 
 
+def test_pages_of_a_host_are_compared_as_a_whole(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    twice = f"<p>{words('story', 30)}</p>"
+    rows = [(1, "http://a.b/1", twice), (2, "http://a.b/2", twice), (3, "http://c.d/1", f"<p>{words('story', 30)} more</p>")]
+    # Two pages of a large host share a box.
+    rows += [(10 + i, f"http://a.b/p{i}", f"<p>{words(f'own{i}x', 9)}</p>" + f"<div>{words('box', 10)}</div>" * (i in (5, 2900))) for i in range(3000)]
+    got = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[1] == got[2] == words("story", 30) and got[3] == words("story", 30) + " more"
+    assert all(got[10 + i] == words(f"own{i}x", 9) for i in range(3000))
+
+
 def test_names_drop_page_parts_only():
     page = ("<article class='post category-social related'><p>one</p><section id='related-work'>two</section>"
             "<div class='x share-buttons'>no</div><div id=comments_area>no</div></article>")
