@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citesnap.llm import contamination, language_model, licenses, line_dedup, main_text, ngram_join, packing, quality_rules, warc
+from citesnap.llm import (
+    collocations,
+    contamination,
+    language_model,
+    licenses,
+    line_dedup,
+    main_text,
+    ngram_join,
+    packing,
+    quality_rules,
+    secret_ledger,
+    target_sampling,
+    warc,
+)
 from citesnap.llm.storage import shared_folder
 
 
@@ -75,3 +88,24 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scores = language_model.score_texts(_table(spark, tables_dir, "documents"), ~held_out)
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they resemble the benchmark; undrawn ones have no rank."""
+    drawn = target_sampling.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), keep=["doc_id"])
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in all documents: how many of the three basic kinds, and where any kind stands."""
+    found = secret_ledger.find_secrets(_table(spark, tables_dir, "documents"), shared_folder(spark, "secret-ledger"))
+    basic = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(basic), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language, the 2000 phrases of two or three words that belong together most."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
