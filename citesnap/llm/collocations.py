@@ -23,13 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citesnap.llm.storage import stored
-from citesnap.llm.words import Words, find_words, mix, text_slices
+from citesnap.llm.words import Words, find_words, map_batches, mix, text_slices
 from citesnap.operators.ordering import top_n_per_group
 
 SHARDS = 4
 FILTER_BITS = 26  # the bitmap takes 8 MB whatever the corpus; when it fills up, more phrases are counted by text
-HELD = 6_000_000  # phrase hashes that a task holds before it combines equal ones
-ROWS = 200_000  # rows of an output batch
+HELD = 3_000_000  # phrase hashes that a task holds before it combines equal ones
+ROWS = 50_000  # rows of an output batch
 
 _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 _IN_WORD = ~(_ENDS_PIECE | np.isin(np.arange(256), list(b" \t")))
@@ -143,11 +143,11 @@ def phrase_counts(docs: DataFrame, lang: str = "lang", text: str = "text", max_w
     Null languages count as ``und``, null texts as empty; repeated rows count each time.
     """
     rows = docs.select(F.coalesce(docs[f"`{lang}`"].cast("string"), F.lit("und")).alias("lang"), docs[f"`{text}`"].alias("text"))
-    local = rows.mapInArrow(_local_counts(max_words, shards), "shard int, phrase_hash bigint, n bigint")
+    local = map_batches(rows, _local_counts(max_words, shards), "shard int, phrase_hash bigint, n bigint")
     local_support = -(-min_count // shards)
     frequent = local.groupBy("phrase_hash", "shard").agg(F.sum("n").alias("n")).where(F.col("n") >= local_support)
     bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(frequent, FILTER_BITS))
-    counted = rows.mapInArrow(_text_counts(max_words, bitmap, FILTER_BITS), "lang string, words int, phrase string, n bigint")
+    counted = map_batches(rows, _text_counts(max_words, bitmap, FILTER_BITS), "lang string, words int, phrase string, n bigint")
     return counted.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where((F.col("words") == 0) | (F.col("n") >= min_count))
 
 

@@ -14,10 +14,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citesnap.llm.words import ALPHANUMERIC, find_words, per_text, text_slices, window_hashes
+from citesnap.llm.storage import stored
+from citesnap.llm.words import ALPHANUMERIC, Words, find_words, map_batches, text_slices, window_hashes
 
 SAMPLING = 8
 
@@ -123,7 +125,7 @@ def test_phrases(benchmark: DataFrame, item_id: str, text: str, size: int) -> Da
                 phrases = pa.array([hashes[b:e] for b, e in zip(begin, end, strict=True)], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), phrases], names=["item", "phrase"])
 
-    return items.mapInArrow(run, schema).distinct()
+    return map_batches(items, run, schema).distinct()
 
 
 def _blocks(phrases: DataFrame, limit: int) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
@@ -154,15 +156,13 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     ``spans`` is a flat list of word positions, start and end of each span in
     turn. ``items`` holds the item ids as sorted strings; a null id is left out
     of it, though its words count as hits. A benchmark of more than
-    ``block_phrases`` phrases is searched in blocks of that size, so what is
-    broadcast stays bounded. Null and empty texts have no words.
+    ``block_phrases`` phrases is searched in blocks of that size, one after another with
+    a stored result between them, so memory and what is broadcast stay bounded. Null and
+    empty texts have no words. Repeated rows are marked each; input columns named like
+    results are replaced.
     """
-    first = per_text(docs, text, "n_words bigint, spans array<bigint>", lambda data, offsets: [
-        np.diff(find_words(data, offsets, ALPHANUMERIC).first), [[]] * (len(offsets) - 1)],
-        None if keep is None else list(dict.fromkeys([*keep, text])))
-    marked = first.withColumn("items", F.array().cast("array<string>"))
-    for block in _blocks(test_phrases(benchmark, item_id, item_text, size), block_phrases):
-        marked = _search_block(marked, text, docs.sparkSession.sparkContext.broadcast(block))
+    phrases = test_phrases(benchmark, item_id, item_text, size)
+    marked = _searched(docs, phrases, text, docs.columns if keep is None else keep, block_phrases)
     marked = marked.withColumn("items", F.array_sort("items"))
     hit = F.aggregate(F.sequence(F.lit(0), F.size("spans") - 1), F.lit(0).cast("bigint"),
                       lambda s, i: s + F.when(i % 2 == 1, F.get("spans", i)).otherwise(-F.get("spans", i)))
@@ -170,29 +170,66 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     return marked if keep is None or text in keep else marked.drop(text)
 
 
-def _search_block(marked: DataFrame, text: str, block) -> DataFrame:
-    """Add one block's occurrences to ``spans`` and ``items``."""
-    at_text, at_spans, at_items = (marked.columns.index(c) for c in (text, "spans", "items"))
+def _searched(docs: DataFrame, phrases: DataFrame, text: str, keep: list[str], block_phrases: int, cut: bool = False) -> DataFrame:
+    """``keep``, the text, ``n_words``, ``spans`` and ``items``; with ``cut``, the text is what the spans leave."""
+    added = {"n_words": F.lit(0).cast("bigint"), "spans": F.array().cast("array<bigint>"), "items": F.array().cast("array<string>")}
+    kept = [c for c in dict.fromkeys([*keep, text]) if c not in added]
+    marked = docs.select(*[docs[f"`{c}`"] for c in kept], *[value.alias(name) for name, value in added.items()])
+    blocks = _blocks(phrases, block_phrases)
+    block = next(blocks, ([], np.zeros((0, 1), np.uint64), np.zeros(0, np.int64)))
+    while block:
+        following = next(blocks, None)
+        sent = docs.sparkSession.sparkContext.broadcast(block)
+        marked = _search_block(marked, text, sent, cut and not following)
+        if following:
+            marked = stored(marked, "searched-texts")
+            sent.unpersist()
+        block = following
+    return marked
+
+
+def _search_block(marked: DataFrame, text: str, block: Broadcast, cut: bool) -> DataFrame:
+    """Add one block's occurrences to ``spans`` and ``items``, and count the words."""
+    at_text, at_words, at_spans, at_items = (marked.columns.index(c) for c in (text, "n_words", "spans", "items"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, phrases, lengths = block.value
         for batch in batches:
             for lo, hi, data, offsets in text_slices(batch.column(at_text)):
                 part = batch.slice(lo, hi - lo)
-                doc, begin, end, item = occurrences(data, offsets, phrases, lengths)
+                words = find_words(data, offsets, ALPHANUMERIC)
+                new = {at_words: np.diff(words.first)}
+                spans = part.column(at_spans).to_pylist()
+                doc, begin, end, item = occurrences(words, phrases, lengths)
                 if len(doc):
-                    spans, found = part.column(at_spans).to_pylist(), part.column(at_items).to_pylist()
+                    found = part.column(at_items).to_pylist()
                     for d, rows in pd.DataFrame({"d": doc, "b": begin, "e": end, "i": item}).groupby("d"):
                         old = list(zip(spans[d][::2], spans[d][1::2], strict=True))
                         spans[d] = merge_spans(old + list(zip(rows["b"].tolist(), rows["e"].tolist(), strict=True)))
                         ids = {str(items[i]) for i in rows["i"].unique() if items[i] is not None}
                         found[d] = list(ids.union(found[d]))
-                    for at, values in ((at_spans, spans), (at_items, found)):
-                        field = part.schema.field(at)
-                        part = part.set_column(at, field, pa.array(values, field.type))
+                    new |= {at_spans: spans, at_items: found}
+                if cut and any(spans):
+                    new[at_text] = _cut_out(part.column(at_text).to_pylist(), spans)
+                for at, values in new.items():
+                    field = part.schema.field(at)
+                    part = part.set_column(at, field, pa.array(values, field.type))
                 yield part
 
-    return marked.mapInArrow(run, marked.schema)
+    return map_batches(marked, run, marked.schema)
+
+
+def _cut_out(texts: list[str | None], spans: list[list[int]]) -> list[str | None]:
+    """The texts without the words in their spans; each cut leaves one space."""
+    for d in (d for d, s in enumerate(spans) if s):
+        raw = texts[d].encode()
+        words = find_words(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]), ALPHANUMERIC)
+        kept, at = [], 0
+        for begin, end in zip(spans[d][::2], spans[d][1::2], strict=True):
+            kept.append(raw[at : words.start[begin]])
+            at = words.end[end - 1]
+        texts[d] = b" ".join([*kept, raw[at:]]).decode()
+    return texts
 
 
 def merge_spans(spans: list[tuple[int, int]]) -> list[int]:
@@ -206,10 +243,9 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[int]:
     return merged
 
 
-def occurrences(data: np.ndarray, offsets: np.ndarray, phrases: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+def occurrences(words: Words, phrases: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
     """(document, first word, end word, phrase) of every occurrence in one shard."""
-    words = find_words(data, offsets, ALPHANUMERIC)
-    n_docs = len(offsets) - 1
+    n_docs = len(words.first) - 1
     known, codes = np.unique(words.hashes, return_inverse=True)
     # Symbol 0 ends the shard, 1 ends a document, words follow.
     position = np.arange(len(codes)) + words.text_of
@@ -236,38 +272,13 @@ def occurrences(data: np.ndarray, offsets: np.ndarray, phrases: np.ndarray, leng
     return doc, begin, begin + lengths[phrase], phrase
 
 
-def without_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
+def without_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
+                          item_text: str = "text", size: int = 10, block_phrases: int = 200_000) -> DataFrame:
     """``docs`` with the spans of benchmark passages cut out of the texts; all other rows stay as they are.
 
     Each cut leaves one space. Words left on both sides stay apart.
     """
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    boxed = docs.select(F.struct(*columns).alias("row"), F.col(f"`{text}`").alias("body"))
-    marked = mark_contamination(boxed, benchmark, "body", keep=["row", "body"], **options)
-    cut = per_text_cut(marked)
-    rest = [F.col("row")[c].alias(c) if c != text else F.col("body").alias(c) for c in docs.columns]
-    return cut.select(*rest)
-
-
-def per_text_cut(marked: DataFrame) -> DataFrame:
-    """Replace ``body`` by what its ``spans`` leave."""
-    at_body, at_spans = marked.columns.index("body"), marked.columns.index("spans")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spans = batch.column(at_spans).to_pylist()
-            if any(spans):
-                bodies = batch.column(at_body).to_pylist()
-                for d in (d for d, s in enumerate(spans) if s):
-                    raw = bodies[d].encode()
-                    words = find_words(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]), ALPHANUMERIC)
-                    kept, at = [], 0
-                    for begin, end in zip(spans[d][::2], spans[d][1::2], strict=True):
-                        kept.append(raw[at : words.start[begin]])
-                        at = words.end[end - 1]
-                    bodies[d] = b" ".join([*kept, raw[at:]]).decode()
-                field = batch.schema.field(at_body)
-                batch = batch.set_column(at_body, field, pa.array(bodies, field.type))
-            yield batch
-
-    return marked.mapInArrow(run, marked.schema)
+    names = [f"column {i}" for i in range(len(docs.columns))]  # no result has such a name
+    phrases = test_phrases(benchmark, item_id, item_text, size)
+    cut = _searched(docs.toDF(*names), phrases, names[docs.columns.index(text)], names, block_phrases, cut=True)
+    return cut.select(*[F.col(f"`{n}`").alias(c) for n, c in zip(names, docs.columns, strict=True)])

@@ -12,6 +12,7 @@ group with one another. Fingerprints are made in Arrow batches; the rest is SQL
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +21,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citesnap.llm.components import connected
-from citesnap.llm.storage import stored
-from citesnap.llm.words import ALPHANUMERIC, find_words, mix, text_slices, unspaced_breaks
+from citesnap.llm.storage import discard, stored
+from citesnap.llm.words import ALPHANUMERIC, find_words, map_batches, mix, text_slices, unspaced_breaks
 
 DISTANCE = 20  # lines that are 80 percent similar differ in 13 of 64 bits on average; one pair in a hundred differs in more than 20
 BANDS, ROWS = 12, 4
+TOGETHER = 4
 HAS_WORDS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 _ORDERS = np.random.Generator(np.random.PCG64(20250117)).integers(0, 2**63, (BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -108,7 +110,7 @@ def fingerprints(docs: DataFrame, doc_id: str, text: str, min_words: int) -> Dat
                 ], names=names)
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {id_type}, line_no int, line_key bigint, n int, simhash bigint, files array<int>, coded string")
+    return map_batches(rows, run, f"doc_id {id_type}, line_no int, line_key bigint, n int, simhash bigint, files array<int>, coded string")
 
 
 def _close(a: str, b: str) -> Column:
@@ -129,6 +131,18 @@ def _verified(pairs: DataFrame, coded: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _shared_files(distinct: DataFrame, first: int) -> DataFrame:
+    """Lines under ``TOGETHER`` of their keys, in files with two lines or more, and the first line of each file."""
+    number = F.shiftleft((F.col("band") + first).cast("bigint"), 32) + F.col("key")
+    filed = (
+        distinct.select(F.posexplode(F.slice("files", first + 1, TOGETHER)).alias("band", "key"), "line_key", "simhash", "n")
+        .select(number.alias("file"), "line_key", "simhash", "n")
+    )
+    in_file = Window.partitionBy("file")
+    leader = F.min(F.struct("line_key", "simhash", "n")).over(in_file)
+    return stored(filed.withColumn("leader", leader).withColumn("members", F.count("*").over(in_file)).where("members > 1").drop("members"), "filed-lines")
+
+
 def line_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``line_no``, ``group_key`` and ``kept`` of every line with words.
 
@@ -140,36 +154,37 @@ def line_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min
     have no rows. Repeated rows count as one document.
     """
     lines = stored(fingerprints(docs, doc_id, text, min_words), "lines")
-    distinct = lines.where("coded is not null").select("line_key", "simhash", "n", "files").dropDuplicates(["line_key"])
-
-    filed = (
-        distinct.select(F.posexplode("files").alias("band", "file"), "line_key", "simhash", "n")
-        .select((F.shiftleft(F.col("band").cast("bigint"), 32) + F.col("file")).alias("file"), "line_key", "simhash", "n")
-    )
-    in_file = Window.partitionBy("file")
-    shared = stored(
-        filed.withColumn("leader", F.min(F.struct("line_key", "simhash", "n")).over(in_file))
-        .withColumn("members", F.count("*").over(in_file)).where("members > 1").drop("members"), "filed-lines")
+    distinct = stored(lines.where("coded is not null").drop("doc_id", "line_no").dropDuplicates(["line_key"]), "distinct-lines")
 
+    # A few files at a time, so that the shuffled rows of all files never lie on disk together.
+    parts = [_shared_files(distinct, first) for first in range(0, BANDS, TOGETHER)]
+    shared = reduce(DataFrame.unionAll, parts)
     to_leader = (
         shared.select(F.struct("line_key", "simhash", "n").alias("x"), F.col("leader").alias("y"))
         .where("x.line_key != y.line_key").where(_close("x", "y"))
         .select(F.col("x.line_key").alias("a"), F.col("y.line_key").alias("b")).distinct()
     )
     candidates = stored(to_leader, "line-pairs")
-    coded = stored(
-        lines.where("coded is not null").select("line_key", "coded")
-        .join(shared.select("line_key").distinct(), "line_key", "left_semi").dropDuplicates(["line_key"]), "line-words")
+    coded = distinct.select("line_key", "coded")
     first = stored(_verified(candidates, coded, percent), "line-links")
+    discard(candidates)
 
+    # Files whose lines are in one group by now have nothing left to compare.
     roots = connected(first).toDF("line_key", "root")
-    rooted = shared.drop("leader").join(roots, "line_key", "left").withColumn("root", F.coalesce("root", "line_key"))
+    in_file = Window.partitionBy("file")
+    mixed = [stored(
+        part.drop("leader").join(roots, "line_key", "left").withColumn("root", F.coalesce("root", "line_key"))
+        .withColumn("least", F.min("root").over(in_file)).withColumn("most", F.max("root").over(in_file))
+        .where("least != most").drop("least", "most"), "mixed-files") for part in parts]
+    discard(*parts)
+    rooted = reduce(DataFrame.unionAll, mixed)
     x, y = rooted.alias("x"), rooted.alias("y")
     across = x.join(y, (F.col("x.file") == F.col("y.file")) & (F.col("x.line_key") < F.col("y.line_key"))
                     & (F.col("x.root") != F.col("y.root")) & _close("x", "y"))
     candidates = stored(across.select(F.col("x.line_key").alias("a"), F.col("y.line_key").alias("b")).distinct(), "line-pairs")
     second = stored(_verified(candidates, coded, percent), "line-links")
     groups = connected(roots.union(second)).toDF("line_key", "group_key")
+    discard(candidates, first, second, distinct, *mixed)
 
     places = lines.select("doc_id", "line_no", "line_key").distinct()
     members = places.join(groups, "line_key", "left").select("doc_id", "line_no", F.coalesce("group_key", "line_key").alias("group_key"))
@@ -182,11 +197,12 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
     """``docs`` with each group of similar lines left in one place only.
 
     Documents that lose all their words this way are left out; all others stay,
-    also those that had none.
+    also those that had none. Rows with a null id are told apart by their texts.
     """
-    groups = line_groups(docs, doc_id, text, **options)
+    own_id = F.struct(docs[f"`{doc_id}`"].alias("id"), F.when(docs[f"`{doc_id}`"].isNull(), F.xxhash64(docs[f"`{text}`"])).alias("text"))
+    groups = line_groups(docs.select(own_id.alias("doc_id"), docs[f"`{text}`"].alias("text")), **options)
     dropped = groups.where(~F.col("kept")).groupBy("doc_id").agg(F.collect_set("line_no").alias("dropped")).toDF("dropped_from", "dropped")
-    cut = docs.join(dropped, docs[f"`{doc_id}`"].eqNullSafe(dropped["dropped_from"]), "left")
+    cut = docs.join(dropped, own_id.eqNullSafe(dropped["dropped_from"]), "left")
     rest = F.array_join(F.filter(F.split(F.col(f"`{text}`"), "\n"), lambda line, i: ~F.array_contains("dropped", i)), "\n")
     left = F.when(F.col("dropped").isNull(), F.col(f"`{text}`")).otherwise(rest)
     return (

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from citesnap.llm.components import connected
 from citesnap.llm.storage import stored
-from citesnap.llm.words import find_words, mix, per_text, text_slices, window_hashes
+from citesnap.llm.words import find_words, map_batches, mix, per_text, text_slices, window_hashes
 
 BLOCK = 1000  # sets compared with each other in one piece of work
 COLUMNS = 2048  # n-grams whose overlaps are counted at once
@@ -141,7 +141,7 @@ def shared_ngrams(docs: DataFrame, text: str, size: int, parts: int) -> DataFram
         })
 
     return (
-        docs.select(F.col(f"`{text}`")).mapInArrow(fragments, PARTS)
+        map_batches(docs.select(F.col(f"`{text}`")), fragments, PARTS)
         .groupBy("part").applyInArrow(count, PARTS)
         .groupBy("part").applyInArrow(gather, "set_key bigint, shared array<bigint>")
     )

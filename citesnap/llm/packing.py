@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citesnap.llm.storage import stored
-from citesnap.llm.words import find_words, text_slices
+from citesnap.llm.words import find_words, map_batches, text_slices
 
 
 class WordEncoder:
@@ -118,7 +118,7 @@ def cut_pieces(docs: DataFrame, doc_id: str, text: str, tokenizer: str, size: in
                      pa.array(length), pa.array(crc, pa.int64()), pa.array(np.full(len(row), block)), pa.array(nth)],
                     names=["doc_id", "piece", "start", "length", "ids_crc32", "block", "nth"])
 
-    return docs.mapInArrow(run, f"doc_id {id_type}, {PIECES}")
+    return map_batches(docs, run, f"doc_id {id_type}, {PIECES}")
 
 
 def plan_sequences(counts: dict[int, int], size: int) -> list[tuple[int, tuple[int, ...]]]:

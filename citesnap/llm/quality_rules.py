@@ -127,5 +127,6 @@ def rule_ablations(ledger: DataFrame, policy: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, policy: str = "standard-1", text: str = "text") -> DataFrame:
     """Rows of ``docs`` that pass the policy, with the columns and values they had."""
-    boxed = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), docs[f"`{text}`"].alias("body"))
-    return quality_ledger(boxed, "body", keep=["row"]).where(passes(policy)).select("row.*")
+    names = [f"column {i}" for i in range(len(docs.columns))]  # no measure has such a name
+    ledger = quality_ledger(docs.toDF(*names), names[docs.columns.index(text)])
+    return ledger.where(passes(policy)).select(*[F.col(f"`{n}`").alias(c) for n, c in zip(names, docs.columns, strict=True)])

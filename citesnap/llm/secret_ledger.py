@@ -119,6 +119,7 @@ def find_secrets(docs: DataFrame, ledger: str, text: str = "text", rules: tuple[
     kinds = F.array(*[F.lit(r.kind) for r in rules])
     named = F.transform(ordered, lambda s: F.struct(s["start"].alias("start"), F.get(kinds, s["at"]).alias("kind"), s["end"].alias("end")))
     found = read_ledger(docs.sparkSession, ledger).where("size(spans) > 0").select(F.col("content").alias("found_in"), named.alias("secrets"))
+    found = stored(found, "secrets-found")  # a plain table: Spark can then split a text that a large part of all rows holds
     kept = [docs[f"`{c}`"] for c in docs.columns if c != "secrets"]
     rows = docs.select(*kept, content_address(text).alias("content of this row"))
     joined = rows.join(found, F.col("content of this row") == F.col("found_in"), "left")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citesnap.llm.storage import stored
-from citesnap.llm.words import ALPHANUMERIC, Words, find_words, per_text, text_slices
+from citesnap.llm.words import ALPHANUMERIC, Words, find_words, map_batches, per_text, text_slices
 from citesnap.operators.ordering import global_positions
 
 BUCKETS = 10_000
@@ -119,8 +119,8 @@ def bucket_counts(rows: DataFrame, text: str = "text", buckets: int = BUCKETS) -
     texts = rows.select(F.col(f"`{text}`").alias("text")).where("text is not null")
     lines = texts.select(F.explode(F.split("text", "\n")).alias("line")).where("line != ''").groupBy("line").agg(F.count("*").alias("times"))
     schema = "bucket bigint, n bigint"
-    within = lines.mapInArrow(_summed(2, buckets, in_lines), schema)
-    across = texts.mapInArrow(_summed(1, buckets, across_lines), schema)
+    within = map_batches(lines, _summed(2, buckets, in_lines), schema)
+    across = map_batches(texts, _summed(1, buckets, across_lines), schema)
     return within.unionByName(across).groupBy("bucket").agg(F.sum("n").alias("n"))
 
 

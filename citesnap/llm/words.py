@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARROW = {"bigint": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "array<bigint>": pa.list_(pa.int64())}
 
 # Bytes that separate words: space and \t \n \v \f \r.
@@ -138,6 +139,15 @@ def window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(total[at]), at
 
 
+def map_batches(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` in batches of a few MB, so that long texts don't fill the memory of executors and Python workers.
+
+    The limit is a setting of the session and holds for its later jobs too.
+    """
+    rows.sparkSession.conf.set(BATCH_BYTES, str(SLICE_BYTES))
+    return rows.mapInArrow(run, schema)
+
+
 def per_text(docs: DataFrame, text: str, fields: str, measure: Callable, keep: list[str] | None = None) -> DataFrame:
     """``docs`` with columns computed from whole texts by ``measure(bytes, offsets) -> list of arrays``.
 
@@ -147,14 +157,15 @@ def per_text(docs: DataFrame, text: str, fields: str, measure: Callable, keep: l
     added = StructType.fromDDL(fields)
     kept = [c for c in (docs.columns if keep is None else keep) if c not in added.names]
     schema = StructType([docs.schema[c] for c in kept] + added.fields)
+    at = kept.index(text) if text in kept else len(kept)
     types = [f.dataType.simpleString() for f in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi, data, offsets in text_slices(batch.column(batch.num_columns - 1)):
+            for lo, hi, data, offsets in text_slices(batch.column(at)):
                 columns = [batch.column(i).slice(lo, hi - lo) for i in range(len(kept))]
                 new = [pa.array(x, _ARROW.get(t)) for x, t in zip(measure(data, offsets), types, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns + new, names=kept + added.names)
 
-    # The text comes last, under its position, so no input name can clash with it.
-    return docs.select(*[docs[f"`{c}`"] for c in kept], docs[f"`{text}`"].alias("text to read")).mapInArrow(run, schema)
+    # Read by position, so no input name can clash with the text, which is sent once.
+    return map_batches(docs.select(*[docs[f"`{c}`"] for c in list(dict.fromkeys([*kept, text]))]), run, schema)
