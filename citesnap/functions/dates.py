@@ -59,8 +59,9 @@ def _iso(s: Column) -> Column:
     # Once the text matches the ISO pattern, Spark's own string-to-NTZ cast
     # reads it exactly: it validates the calendar day, drops a Z or offset and
     # keeps the wall time. It is far cheaper than extracting each field. Only a
-    # zone right after the minutes has to be cut off first.
-    return F.when(s.rlike(r"^.{16}[Z+-]"), F.substring(s, 1, 16)).otherwise(s).try_cast("timestamp_ntz")
+    # zone right after the day or the minutes has to be cut off first.
+    day, minutes = F.substring(s, 1, 10), F.substring(s, 1, 16)
+    return F.when(s.rlike(r"^.{16}[Z+-]"), minutes).when(s.rlike(r"^.{10}[Z+-]"), day).otherwise(s).try_cast("timestamp_ntz")
 
 
 def _slash(s: Column) -> Column:

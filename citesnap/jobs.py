@@ -9,6 +9,8 @@ they compose live in :mod:`citesnap.operators`.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +23,19 @@ from citesnap.operators import diff as compare
 from citesnap.operators import history as hi
 from citesnap.operators import kpis as kp
 from citesnap.operators import leaderboards as lb
+from citesnap.operators import listings as li
 from citesnap.operators import profile as pr
 from citesnap.operators import quality as qa
 from citesnap.operators import trends as tr
+from citesnap.operators.field_drift import payload_field_drift
+from citesnap.operators.filters import RunFilters
 from citesnap.operators.ordering import global_positions, top_n_per_group
 from citesnap.plans import backfill as bf
 from citesnap.plans import daily_run as dr
+from citesnap.plans import pulled_runs as pulled
+from citesnap.plans import run_outputs as ro
 from citesnap.plans import store as st
-from citesnap.schemas import SNAPSHOT_SCHEMA
+from citesnap.schemas import AMOUNT_COLUMNS, SNAPSHOT_SCHEMA
 from citesnap.session import configure, new_run_dir
 from citesnap.sinks.storage import read_stored
 from citesnap.sources import pages as pg
@@ -36,6 +43,7 @@ from citesnap.sources.tables import read_alert_log, read_feed, read_pages, read_
 from citesnap.streaming import incremental as inc
 from citesnap.streaming import landing as ld
 from citesnap.streaming import live_kpis as lk
+from citesnap.streaming import reopened as reopened
 
 # Facet filters used by the dashboard views (an empty list means no filter).
 FACET_VIOLATIONS = ["NO STANDING-SWEEPER ROUTE", "BUS LANE VIOLATION"]
@@ -442,6 +450,21 @@ def citation_lifecycle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hi.citation_lifecycle(snapshot(spark, tables_dir, ["amount_due"]), latest_date(spark, tables_dir))
 
 
+def resolution_cohorts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For citations first listed on the same date: how many are still listed after each later run, and what they owe."""
+    return li.resolution_cohorts(snapshot(spark, tables_dir, ["amount_due"]), feed(spark, tables_dir).select("report_date"))
+
+
+def relisted_citations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Citations that vanished from the snapshots and came back, which the daily comparison counts as resolved and as new."""
+    return li.relisted_citations(snapshot(spark, tables_dir, ["amount_due"]), feed(spark, tables_dir).select("report_date"))
+
+
+def amount_due_bridge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, what explains the change of the amount due: new and resolved citations, charges added, payments."""
+    return li.amount_due_bridge(snapshot(spark, tables_dir, AMOUNT_COLUMNS), compare.previous_snapshot_dates(feed(spark, tables_dir).select("report_date")))
+
+
 def citation_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the version table of every citation over all snapshots, store it, and read it back."""
     store = new_run_dir(spark, "citation_versions")
@@ -508,6 +531,15 @@ def pull_integrity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pg.pull_integrity(read_pages(spark, tables_dir))
 
 
+def payload_field_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date, which fields the pulled records carry, in what type, and which appeared or vanished."""
+    configure(spark)
+    pages = read_pages(spark, tables_dir)
+    meta = pg.checkpointed_meta(pages)
+    used = pg.used_pages(meta)
+    return payload_field_drift(pg.pulled_bodies(pages, used, pg.pull_status(meta, used)))
+
+
 def backfill_pages_to_issue_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean each complete pull and store it by issue day, pulls applied by report date then pull id."""
     configure(spark)
@@ -579,6 +611,42 @@ def daily_snapshot_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dr.summaries(spark, store).filter(F.col("report_date") == F.lit(day)).select(*SUMMARY_COLUMNS)
 
 
+def daily_run_outputs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row that one daily run for the latest report date leaves in its store, with the name of its table."""
+    raw = feed(spark, tables_dir)
+    store = new_run_dir(spark, "daily_run_outputs")
+    day = dr.latest_feed_date(raw)
+    dr.run_dates(spark, raw, read_run_log(spark, tables_dir), read_alert_log(spark, tables_dir), store, [day], csv_copies=True)
+    return ro.run_outputs(spark, store, day)
+
+
+def api_daily_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the daily job from the recorded pulls of the paged service, once per run date."""
+    configure(spark)
+    store = new_run_dir(spark, "api_daily_runs")
+    runs = pulled.run_pulls(spark, read_pages(spark, tables_dir), read_run_log(spark, tables_dir), read_alert_log(spark, tables_dir), store)
+    return runs.select(*SUMMARY_COLUMNS, "pulls", "failed_pulls", "alerts")
+
+
+BACKFILL = RunFilters(dt.date(2026, 2, 1), dt.date(2026, 2, 28), camera_only=True, open_only=True)
+
+
+def filtered_backfill_run_job(spark: SparkSession, tables_dir: str, filters: RunFilters = BACKFILL) -> DataFrame:
+    """Run every report date for one range of issue days and open camera citations only."""
+    raw = feed(spark, tables_dir)
+    store = new_run_dir(spark, "filtered_backfill")
+    dates = [r[0] for r in raw.select("report_date").distinct().collect()]
+    dr.run_dates(spark, raw, None, None, store, dates, filters=filters, by_issue_day=True)
+    return dr.summaries(spark, store).select(*SUMMARY_COLUMNS)
+
+
+def stream_late_reopen_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the daily job after every landing of the feed; one row for each run, reruns of reopened dates included."""
+    configure(spark)
+    ledger = reopened.runs_per_landing(spark, table_path(tables_dir, "violation_feed"), new_run_dir(spark, "reopened_runs"))
+    return ledger.select("landing_day", "run_number", *SUMMARY_COLUMNS)
+
+
 def incremental_snapshot_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the feed table and run each report date as it completes; returns every date's summary."""
     configure(spark)

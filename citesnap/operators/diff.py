@@ -135,9 +135,11 @@ def snapshot_diff(snapshot: DataFrame, pairs: DataFrame | None = None) -> DataFr
     return per_date.select("report_date", *_diff_columns())
 
 
-def run_summary_one_pass(snapshot: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+def run_summary_one_pass(snapshot: DataFrame, pairs: DataFrame | None = None, empty_dates: bool = False) -> DataFrame:
     """The run summary of every date from a single keyed aggregate over the snapshot.
 
+    With ``empty_dates``, each date of ``pairs`` gets a row, also one whose snapshot is empty.
+
     The keyed aggregate that lines up current and previous keys also carries
     the current row's amounts, camera flag and date flag, so the KPIs, the
     check counts and the diff all come from it: one read of the snapshot and
@@ -160,6 +162,9 @@ def run_summary_one_pass(snapshot: DataFrame, pairs: DataFrame | None = None) ->
         F.max(F.when(~cur, F.col("amount_due"))).alias("previous_amount_due"),
         *[F.max(F.when(cur, F.col(c))).alias(c) for c in carried],
     )
+    if empty_dates:
+        nothing = pairs.select("report_date", F.lit(False).alias("in_current"), F.lit(False).alias("in_previous"))
+        per_key = per_key.unionByName(nothing, allowMissingColumns=True)
     now = F.col("in_current")
 
     def total(c: str) -> F.Column:
@@ -173,7 +178,9 @@ def run_summary_one_pass(snapshot: DataFrame, pairs: DataFrame | None = None) ->
         F.count_if(now & (F.col("amount_due") < 0)).alias("neg"),
         F.count_if(now & F.col("no_date")).alias("nd"),
         F.count_if(now & F.col("summons_number").isNull()).alias("nk"),
-    ).filter(F.col("rows") > 0)
+    )
+    if not empty_dates:
+        per_date = per_date.filter(F.col("rows") > 0)
     return per_date.withColumn("n", F.col("rows")).select(
         "report_date",
         F.col("rows").cast("long").alias("total_records_pulled"),

@@ -6,7 +6,9 @@ Layout under ``store`` (each a table folder):
     snapshots/              clean snapshots by report_date
     quality_checks/         check rows by report_date
     trends/<name>/          the seven trend tables of the latest run, overwritten
+    issue_days/             clean snapshots by calendar day of issue (on request)
     run_history/            merged run metrics (origin 'log' or 'feed'), rewritten whole
+    deliveries/             how many rows each report date had when its metrics were computed
     metric_anomalies/       the whole history rescored, rewritten whole
     alert_log/seed/         the alert log as found before the first run, never rewritten
     alert_log/runs/         alerts this job appended, by report_date
@@ -41,12 +43,14 @@ from citesnap.operators import history as hi
 from citesnap.operators import kpis as kp
 from citesnap.operators import quality as qa
 from citesnap.operators import trends as tr
-from citesnap.plans.store import archive_raw, read_snapshots, store_snapshots
-from citesnap.schemas import ALERT_LOG_SCHEMA, RUN_METRICS_SCHEMA
+from citesnap.operators.filters import RunFilters
+from citesnap.plans.store import archive_raw, read_snapshots, store_issue_days, store_snapshots
+from citesnap.schemas import ALERT_LOG_SCHEMA, RUN_LOG_SCHEMA, RUN_METRICS_SCHEMA
 from citesnap.session import ensure_checkpoint_dir
-from citesnap.sinks.storage import read_stored, run_concurrently, write_partitioned, write_table
+from citesnap.sinks.storage import empty_partitions, read_stored, run_concurrently, write_partitioned, write_table
 
 ALERT_COLUMNS = ALERT_LOG_SCHEMA.fieldNames()
+DELIVERIES_SCHEMA = T.StructType([T.StructField("report_date", T.DateType()), T.StructField("delivered", T.LongType())])
 HISTORY_SCHEMA = T.StructType([*RUN_METRICS_SCHEMA.fields, T.StructField("origin", T.StringType())])
 
 
@@ -66,8 +70,11 @@ def summaries(spark: SparkSession, store: str) -> DataFrame:
     return read_stored(spark, table(store, "summaries"))
 
 
-def _seed_once(spark: SparkSession, store: str, run_log: DataFrame, existing_alerts: DataFrame) -> None:
-    """On first use, record the run history and alert log the job starts from."""
+def _seed_once(spark: SparkSession, store: str, run_log: DataFrame | None, existing_alerts: DataFrame | None) -> None:
+    """On first use, record the run history and alert log the job starts from (none: both start empty)."""
+    run_log = spark.createDataFrame([], RUN_LOG_SCHEMA) if run_log is None else run_log
+    existing_alerts = spark.createDataFrame([], ALERT_LOG_SCHEMA) if existing_alerts is None else existing_alerts
+
     def seed_history() -> None:
         if not read_stored(spark, table(store, "run_history"), HISTORY_SCHEMA).take(1):
             write_table(hi.stored_run_history(run_log).withColumn("origin", F.lit("log")), table(store, "run_history"))
@@ -79,9 +86,10 @@ def _seed_once(spark: SparkSession, store: str, run_log: DataFrame, existing_ale
     run_concurrently([seed_history, seed_alerts])
 
 
-def run_dates(spark: SparkSession, feed: DataFrame, run_log: DataFrame, existing_alerts: DataFrame, store: str,
+def run_dates(spark: SparkSession, feed: DataFrame, run_log: DataFrame | None, existing_alerts: DataFrame | None, store: str,
               dates: Sequence[dt.date], run_time: Column | None = None,
-              thresholds: al.Thresholds = al.Thresholds(), csv_copies: bool = False, stored_is_current: bool = False) -> None:
+              thresholds: al.Thresholds = al.Thresholds(), csv_copies: bool = False, stored_is_current: bool = False,
+              filters: RunFilters = RunFilters(), calendar: DataFrame | None = None, by_issue_day: bool = False) -> None:
     """Run the daily job for each of ``dates`` (as if oldest first) over ``feed``.
 
     ``feed`` holds the delivered rows known at run time. ``run_time`` is the
@@ -92,6 +100,12 @@ def run_dates(spark: SparkSession, feed: DataFrame, run_log: DataFrame, existing
     previous snapshots are built from ``feed`` again, as rows may have arrived
     since they were stored; a caller that reruns every date with new rows passes
     ``stored_is_current`` to read them from the store.
+
+    ``filters`` decide which rows take part, before the first row of each key is
+    kept. ``calendar`` lists the report dates that are runs, with or without
+    rows (default: the dates of ``feed``): a run that finds nothing has an empty snapshot, fails
+    its first check, and is what the next date compares with. ``by_issue_day`` also stores the
+    snapshots by calendar day of issue.
     """
     if not dates:
         return
@@ -101,31 +115,31 @@ def run_dates(spark: SparkSession, feed: DataFrame, run_log: DataFrame, existing
     last = run_set[-1]
     in_run = F.col("report_date").isin(run_set)
 
-    known = feed.filter(F.col("report_date") <= F.lit(last))
-    pairs = compare.previous_snapshot_dates(known.select("report_date")).checkpoint(eager=True)
-    prev_of_run = pairs.filter(in_run & F.col("previous_report_date").isNotNull()).select(
-        F.col("previous_report_date").alias("report_date")
-    )
+    up_to_now = F.col("report_date") <= F.lit(last)
+    known = filters.keep(feed.filter(up_to_now))
+    runs = (feed if calendar is None else calendar).filter(up_to_now).select("report_date")
+    pairs = compare.previous_snapshot_dates(runs).checkpoint(eager=True)
+    previous_of = {r["report_date"]: r["previous_report_date"] for r in pairs.collect()}  # one row per run
+    needed_dates = sorted({*run_set, *(previous_of[d] for d in run_set if previous_of[d])})
 
-    # Feed dates whose metrics the history lacks: a first run over an existing
-    # feed also records the dates before it.
+    # Dates whose metrics the history lacks, or that have more or fewer rows than when they were
+    # computed: a first run records the dates before it, and late rows correct old dates.
     history = read_stored(spark, table(store, "run_history"), HISTORY_SCHEMA).checkpoint(eager=True)
-    fed = history.filter(F.col("origin") == "feed").select("report_date")
-    missing = pairs.select("report_date").join(fed, "report_date", "left_anti")
-    metric_dates = pairs.filter(in_run).select("report_date").unionByName(missing)
-    if not stored_is_current:
-        metric_dates = metric_dates.unionByName(prev_of_run)
-    metric_dates = metric_dates.distinct()
-    needed = metric_dates.unionByName(prev_of_run).distinct()
+    counted = read_stored(spark, table(store, "deliveries"), DELIVERIES_SCHEMA).checkpoint(eager=True)
+    delivered = (
+        pairs.select("report_date").join(known.groupBy("report_date").agg(F.count("*").alias("delivered")), "report_date", "left")
+        .fillna(0, ["delivered"]).checkpoint(eager=True)
+    )
+    outdated = delivered.join(counted, ["report_date", "delivered"], "left_anti")
+    old_dates = sorted({r["report_date"] for r in outdated.collect()}.difference(needed_dates))
 
     # One deduplication pass for every snapshot this run needs, materialised
     # with a reliable checkpoint; later steps never recompute it.
     # The needed dates are a handful (bounded by calendar days); a literal
     # list lets the scan prune the feed's report_date partitions statically.
-    needed_dates = [r[0] for r in needed.collect()]
     stored = read_snapshots(spark, table(store, "snapshots"))
-    stored_dates = {r[0] for r in stored.select("report_date").distinct().collect()}
-    reuse = [d for d in needed_dates if stored_is_current and d not in run_set and d in stored_dates]
+    stored_dates = {r[0] for r in stored.select("report_date").distinct().collect()} if stored_is_current else set()
+    reuse = [d for d in needed_dates if d not in run_set and d in stored_dates]
     fresh = [d for d in needed_dates if d not in reuse]
     snaps = (
         cl.snapshots(known.filter(F.col("report_date").isin(fresh)))
@@ -134,7 +148,10 @@ def run_dates(spark: SparkSession, feed: DataFrame, run_log: DataFrame, existing
     )
     run_snaps = snaps.filter(in_run)
 
-    checks = qa.quality_checks(run_snaps)
+    run_days = pairs.filter(in_run).select("report_date")
+    without_rows = sorted(set(run_set) - {r[0] for r in run_snaps.select("report_date").distinct().collect()})
+
+    checks = qa.quality_checks(run_snaps, dates=run_days)
     latest_snap = snaps.filter(F.col("report_date") == F.lit(last))
     daily = tr.daily_issue_trend(latest_snap)
     trend_tables = {
@@ -150,9 +167,14 @@ def run_dates(spark: SparkSession, feed: DataFrame, run_log: DataFrame, existing
         # Upsert: a recomputed date replaces its stored row; every other row
         # (from the log or from earlier runs) keeps its origin. The history
         # was checkpointed above, so rewriting its table does not read it back.
-        new_metrics = kp.daily_run_metrics(snaps.join(F.broadcast(metric_dates), "report_date", "left_semi"))
+        older = cl.snapshots(known.filter(F.col("report_date").isin(old_dates)), columns=["amount_due", "is_camera_violation"])
+        new_metrics = kp.daily_run_metrics(snaps).unionByName(kp.daily_run_metrics(older))
+        nothing = pairs.filter(F.col("report_date").isin(needed_dates + old_dates)).join(new_metrics, "report_date", "left_anti")
+        new_metrics = new_metrics.unionByName(
+            nothing.select("report_date", *[F.lit(0).alias(c) for c in ("records", "total_amount_due", "camera_records")]))
         merged = hi.upsert_run_metrics(history, new_metrics).select(*HISTORY_SCHEMA.fieldNames())
         write_table(merged, table(store, "run_history"))
+        write_table(counted.join(delivered, "report_date", "left_anti").unionByName(delivered), table(store, "deliveries"))
         stored_history = read_stored(spark, table(store, "run_history"), HISTORY_SCHEMA)
         write_table(an.metric_anomalies(an.metric_baselines(stored_history)), table(store, "metric_anomalies"))
         if csv_copies:
@@ -160,7 +182,7 @@ def run_dates(spark: SparkSession, feed: DataFrame, run_log: DataFrame, existing
                 write_table(read_stored(spark, table(store, name)), table(store, f"csv/{name}"), "csv")
 
     def summary_and_alerts() -> None:
-        summary = compare.run_summary_one_pass(snaps, pairs).filter(in_run)
+        summary = compare.run_summary_one_pass(snaps, pairs, empty_dates=True).filter(in_run)
         write_partitioned(summary, table(store, "summaries"), ["report_date"])
         stored_summary = summaries(spark, store).filter(in_run)
         alerts = al.alert_log_rows(al.significant_changes(stored_summary, thresholds), run_time)
@@ -182,9 +204,14 @@ def run_dates(spark: SparkSession, feed: DataFrame, run_log: DataFrame, existing
     # The stored outputs are independent of each other (the two chains above
     # are ordered inside); overlapping them keeps the cluster busy while each
     # small job finishes.
+    def raw_and_snapshots() -> None:
+        archive_raw(known.filter(in_run), table(store, "raw_archive"))
+        store_snapshots(run_snaps, table(store, "snapshots"))
+        empty_partitions(feed, table(store, "raw_archive"), "report_date", without_rows, "json")
+        empty_partitions(run_snaps, table(store, "snapshots"), "report_date", without_rows)
+
     writes = [
-        lambda: archive_raw(known.filter(in_run), table(store, "raw_archive")),
-        lambda: store_snapshots(run_snaps, table(store, "snapshots")),
+        raw_and_snapshots,
         lambda: write_partitioned(checks, table(store, "quality_checks"), ["report_date"]),
         *[
             (lambda frame=frame, name=name: write_table(frame, table(store, os.path.join("trends", name))))
@@ -193,6 +220,8 @@ def run_dates(spark: SparkSession, feed: DataFrame, run_log: DataFrame, existing
         history_and_anomalies,
         summary_and_alerts,
     ]
+    if by_issue_day:
+        writes.append(lambda: store_issue_days(run_snaps, table(store, "issue_days")))
     if csv_copies:
         writes.append(lambda: write_partitioned(run_snaps, table(store, "csv/snapshots"), ["report_date"], fmt="csv"))
         writes += [

@@ -34,6 +34,16 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], fmt
     )
 
 
+def empty_partitions(df: DataFrame, path: str, column: str, values: Sequence[object], fmt: str = "parquet") -> None:
+    """Replace the partitions of ``values`` by empty ones; ``df`` gives the table's columns.
+
+    A dynamic overwrite leaves partitions alone that it has no rows for, so a
+    rerun that finds nothing must say so.
+    """
+    for value in values:
+        df.drop(column).limit(0).write.mode("overwrite").format(fmt).save(f"{path}/{column}={value}")
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the whole table at ``path`` (an empty frame still writes its schema).
 
