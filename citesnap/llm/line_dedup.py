@@ -155,6 +155,8 @@ def line_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min
     """
     lines = stored(fingerprints(docs, doc_id, text, min_words), "lines")
     distinct = stored(lines.where("coded is not null").drop("doc_id", "line_no").dropDuplicates(["line_key"]), "distinct-lines")
+    places = stored(lines.select("doc_id", "line_no", "line_key"), "line-places")
+    discard(lines)
 
     # A few files at a time, so that the shuffled rows of all files never lie on disk together.
     parts = [_shared_files(distinct, first) for first in range(0, BANDS, TOGETHER)]
@@ -165,7 +167,8 @@ def line_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min
         .select(F.col("x.line_key").alias("a"), F.col("y.line_key").alias("b")).distinct()
     )
     candidates = stored(to_leader, "line-pairs")
-    coded = distinct.select("line_key", "coded")
+    coded = stored(distinct.select("line_key", "coded"), "line-words")
+    discard(distinct)
     first = stored(_verified(candidates, coded, percent), "line-links")
     discard(candidates)
 
@@ -184,10 +187,9 @@ def line_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min
     candidates = stored(across.select(F.col("x.line_key").alias("a"), F.col("y.line_key").alias("b")).distinct(), "line-pairs")
     second = stored(_verified(candidates, coded, percent), "line-links")
     groups = connected(roots.union(second)).toDF("line_key", "group_key")
-    discard(candidates, first, second, distinct, *mixed)
+    discard(candidates, first, second, coded, *mixed)
 
-    places = lines.select("doc_id", "line_no", "line_key").distinct()
-    members = places.join(groups, "line_key", "left").select("doc_id", "line_no", F.coalesce("group_key", "line_key").alias("group_key"))
+    members = places.distinct().join(groups, "line_key", "left").select("doc_id", "line_no", F.coalesce("group_key", "line_key").alias("group_key"))
     place = F.struct("doc_id", "line_no")
     kept = members.groupBy("group_key").agg(F.min(place).alias("kept_place"))
     return members.join(kept, "group_key").select("doc_id", "line_no", "group_key", place.eqNullSafe(F.col("kept_place")).alias("kept"))

@@ -223,6 +223,21 @@ def similar_sets(docs: DataFrame, text: str, sets: DataFrame, size: int, percent
     return connected(pieces.groupBy("task").applyInArrow(compare, "node bigint, root bigint"))
 
 
+def _components(rows: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``doc_id``, ``n_shingles`` and ``set_key``; and ``root`` and ``component_id`` of every set."""
+    keyed = stored(with_set_keys(rows, "text", size, keep=["doc_id"]), "set-keys")
+    sets = keyed.where("set_key != 0").groupBy("set_key").agg(F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n_shingles"))
+    roots = similar_sets(rows, "text", sets.select("set_key", "n_shingles"), size, percent).toDF("set_key", "root")
+    sets = sets.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+    least = sets.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    return keyed, sets.join(least, "root").select("set_key", "root", "component_id")
+
+
+def _with_components(keyed: DataFrame, components: DataFrame) -> DataFrame:
+    return keyed.join(components, "set_key", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("set_key") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+
+
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row.
 
@@ -232,28 +247,24 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     each other. Null ids are never a component's id unless it has no other.
     """
     rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
-    keyed = stored(with_set_keys(rows, "text", size, keep=["doc_id"]), "set-keys")
-    sets = keyed.where("set_key != 0").groupBy("set_key").agg(F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n_shingles"))
-    roots = similar_sets(rows, "text", sets.select("set_key", "n_shingles"), size, percent).toDF("set_key", "root")
-    sets = sets.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
-    least = sets.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    components = sets.join(least, "root").select("set_key", "component_id")
-    return keyed.join(components, "set_key", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("set_key") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+    return _with_components(*_components(rows, size, percent))
 
 
 def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row left of each group of similar documents, that with the smallest id.
 
-    Of repeated rows with that id one is kept. Rows without words all stay.
+    Of repeated rows with that id one is kept. A row without an id stays if its
+    group has no row with one and no other row stays. Rows without words all stay.
     """
-    found = similar_documents(docs, doc_id, text, size, percent)
+    keyed, components = _components(docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text")), size, percent)
+    found = _with_components(keyed, components)
     rows = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     boxed = docs.select(rows, F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("body"))
-    winners = found.where("n_shingles > 0").groupBy("component_id").agg(
-        F.count(F.when(F.col("doc_id").eqNullSafe(F.col("component_id")), 1)).alias("repeats"))
+    winners = found.where("n_shingles > 0 and component_id is not null").groupBy("component_id").agg(
+        F.count(F.when(F.col("doc_id") == F.col("component_id"), 1)).alias("repeats"))
     keyed = with_set_keys(boxed, "body", size, keep=["row", "doc_id"])
-    kept = keyed.join(winners, keyed["doc_id"].eqNullSafe(winners["component_id"]), "left")
+    kept = keyed.join(winners, keyed["doc_id"] == winners["component_id"], "left")
     single = (F.col("set_key") == 0) | (F.col("repeats") == 1)
     repeated = kept.where(~single & F.col("repeats").isNotNull()).dropDuplicates(["component_id"])
-    return kept.where(single).select("row.*").unionByName(repeated.select("row.*"))
+    nameless = keyed.where("doc_id is null").join(components.where("component_id is null"), "set_key").dropDuplicates(["root"])
+    return kept.where(single).select("row.*").unionByName(repeated.select("row.*")).unionByName(nameless.select("row.*"))
