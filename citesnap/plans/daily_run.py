@@ -131,7 +131,7 @@ def run_dates(spark: SparkSession, feed: DataFrame, run_log: DataFrame | None, e
         .fillna(0, ["delivered"]).checkpoint(eager=True)
     )
     outdated = delivered.join(counted, ["report_date", "delivered"], "left_anti")
-    old_dates = sorted({r["report_date"] for r in outdated.collect()}.difference(needed_dates))
+    old_dates = [] if stored_is_current else sorted({r["report_date"] for r in outdated.collect()}.difference(needed_dates))
 
     # One deduplication pass for every snapshot this run needs, materialised
     # with a reliable checkpoint; later steps never recompute it.
