@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citesnap.llm.storage import stored
+from citesnap.llm.storage import discard, stored
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -27,5 +27,6 @@ def connected(links: DataFrame) -> DataFrame:
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("node"), F.col("m").alias("root"))
         least = large.groupBy("node").agg(F.min("root").alias("m"))
         small = large.join(least, "node").where("root != m").select(F.col("root").alias("node"), F.col("m").alias("root"))
-        stars = stored(small.union(least).distinct(), "links")
+        last, stars = stars, stored(small.union(least).distinct(), "links")
+        discard(last)
     return stars

@@ -173,13 +173,17 @@ def line_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min
     discard(candidates)
 
     # Files whose lines are in one group by now have nothing left to compare.
-    roots = connected(first).toDF("line_key", "root")
+    linked = connected(first)
+    discard(first)
+    roots = linked.toDF("line_key", "root")
     in_file = Window.partitionBy("file")
-    mixed = [stored(
-        part.drop("leader").join(roots, "line_key", "left").withColumn("root", F.coalesce("root", "line_key"))
-        .withColumn("least", F.min("root").over(in_file)).withColumn("most", F.max("root").over(in_file))
-        .where("least != most").drop("least", "most"), "mixed-files") for part in parts]
-    discard(*parts)
+    mixed = []
+    for part in parts:
+        mixed.append(stored(
+            part.drop("leader").join(roots, "line_key", "left").withColumn("root", F.coalesce("root", "line_key"))
+            .withColumn("least", F.min("root").over(in_file)).withColumn("most", F.max("root").over(in_file))
+            .where("least != most").drop("least", "most"), "mixed-files"))
+        discard(part)
     rooted = reduce(DataFrame.unionAll, mixed)
     x, y = rooted.alias("x"), rooted.alias("y")
     across = x.join(y, (F.col("x.file") == F.col("y.file")) & (F.col("x.line_key") < F.col("y.line_key"))
@@ -187,7 +191,7 @@ def line_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min
     candidates = stored(across.select(F.col("x.line_key").alias("a"), F.col("y.line_key").alias("b")).distinct(), "line-pairs")
     second = stored(_verified(candidates, coded, percent), "line-links")
     groups = connected(roots.union(second)).toDF("line_key", "group_key")
-    discard(candidates, first, second, coded, *mixed)
+    discard(candidates, second, coded, linked, *mixed)
 
     members = places.distinct().join(groups, "line_key", "left").select("doc_id", "line_no", F.coalesce("group_key", "line_key").alias("group_key"))
     place = F.struct("doc_id", "line_no")
