@@ -29,15 +29,18 @@ from citesnap.operators import quality as qa
 from citesnap.operators import trends as tr
 from citesnap.operators.field_drift import payload_field_drift
 from citesnap.operators.filters import RunFilters
+from citesnap.operators.label_aliases import label_aliases
+from citesnap.operators.nowcast import issue_day_nowcast
 from citesnap.operators.ordering import global_positions, top_n_per_group
 from citesnap.plans import backfill as bf
 from citesnap.plans import daily_run as dr
 from citesnap.plans import pulled_runs as pulled
+from citesnap.plans import restatement as rs
 from citesnap.plans import run_outputs as ro
 from citesnap.plans import store as st
 from citesnap.schemas import AMOUNT_COLUMNS, SNAPSHOT_SCHEMA
 from citesnap.session import configure, new_run_dir
-from citesnap.sinks.storage import read_stored
+from citesnap.sinks.storage import read_stored, write_table
 from citesnap.sources import pages as pg
 from citesnap.sources.tables import read_alert_log, read_feed, read_pages, read_run_log, table_path
 from citesnap.streaming import incremental as inc
@@ -241,6 +244,18 @@ def agency_day_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _day_matrix(spark, tables_dir, "issuing_agency")
 
 
+def dashboard_cube_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the latest snapshot's figures for every combination of the dashboard's filters, and read them back."""
+    store = new_run_dir(spark, "dashboard_cube")
+    write_table(kp.dashboard_cube(latest_snapshot(spark, tables_dir)), store)
+    return read_stored(spark, store)
+
+
+def label_aliases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings of counties, violations and agencies that mean the same, as the same citations carry both."""
+    return label_aliases(feed(spark, tables_dir))
+
+
 # ------------------------------------------------------------------ trends
 
 DAILY_COLUMNS_IN = ["issue_date", "amount_due", "payment_amount"]
@@ -286,6 +301,11 @@ def recent_daily_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tr.recent_daily_trend(tr.daily_issue_trend(latest_snapshot(spark, tables_dir, DAILY_COLUMNS_IN)))
 
 
+def issue_day_nowcast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per issue day since the first run, citations listed so far and how many there will be once late listings are in."""
+    return issue_day_nowcast(snapshot(spark, tables_dir, ["issue_date"]), feed(spark, tables_dir).select("report_date"))
+
+
 # ------------------------------------------------------------------ quality
 
 CHECK_COLUMNS_IN = ["issue_date", "amount_due"]
@@ -443,6 +463,16 @@ def anomaly_replay_as_of_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def camera_rule_restatement_job(spark: SparkSession, tables_dir: str,
+                                camera_labels: tuple[str, ...] = (*cl.CAMERA_VIOLATIONS, "MOBILE BUS LANE VIOLATION")) -> DataFrame:
+    """Store all snapshots and the run history, restate them for a longer list of camera labels, and compare."""
+    store = new_run_dir(spark, "camera_restatement")
+    st.store_snapshots(snapshot(spark, tables_dir), dr.table(store, "snapshots"))
+    metrics = kp.daily_run_metrics(st.read_snapshots(spark, dr.table(store, "snapshots")))
+    rs.store_history(hi.upsert_run_metrics(hi.stored_run_history(read_run_log(spark, tables_dir)), metrics), store)
+    return rs.restate_camera_labels(spark, store, camera_labels)
+
+
 # ------------------------------------------------------------------ citation history
 
 def citation_lifecycle_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,6 +71,24 @@ def filtered_overview(snapshot: DataFrame) -> DataFrame:
     )
 
 
+CUBE_DIMENSIONS = ("issue_day", "violation", "county", "issuing_agency")
+
+
+def dashboard_cube(snapshot: DataFrame) -> DataFrame:
+    """Rows, citations, camera rows and amounts for every combination of the dashboard's filters, subtotals included.
+
+    A null dimension means all its values. Undated rows form a day of their own, also
+    null; ``all_days`` tells the two apart. Rows are counted at the finest grain first, so
+    that only those cells are copied for the 16 subsets of dimensions.
+    """
+    measures = ["records", "violations_count", "camera_records", "amount_due", "payments"]
+    cells = snapshot.groupBy(F.to_date("issue_date").alias("issue_day"), *CUBE_DIMENSIONS[1:]).agg(
+        F.count(F.lit(1)).alias("records"), F.count("summons_number").alias("violations_count"),
+        F.count_if(F.col("is_camera_violation")).alias("camera_records"), _total("amount_due").alias("amount_due"), _total("payment_amount").alias("payments"))
+    cube = cells.cube(*CUBE_DIMENSIONS).agg((F.grouping("issue_day") == 1).alias("all_days"), *[F.sum(m).alias(m) for m in measures])
+    return cube.select("all_days", *CUBE_DIMENSIONS, *measures[:3], *[F.col(m).cast(TOTAL).alias(m) for m in measures[3:]])
+
+
 # Reference SQL (DuckDB, over a view named violation_feed) for the tests.
 
 SNAPSHOT_KPIS_SQL = f"""WITH {SNAPSHOT_CTE}
@@ -101,3 +119,10 @@ FACET_OVERVIEW_SQL = f"""WITH {SNAPSHOT_CTE}
 SELECT count(*) AS records, CAST(COALESCE(sum(amount_due), 0) AS DECIMAL(28,2)) AS amount_due,
   CAST(count(*) FILTER (WHERE is_camera_violation) AS BIGINT) AS camera_records
 FROM snap WHERE {_FACET_FILTER}"""
+
+DASHBOARD_CUBE_SQL = f"""WITH {SNAPSHOT_CTE},
+latest AS (SELECT CAST(issue_date AS DATE) AS issue_day, * FROM snap WHERE report_date = (SELECT max(report_date) FROM violation_feed))
+SELECT GROUPING(issue_day) = 1 AS all_days, issue_day, violation, county, issuing_agency, count(*) AS records,
+  count(summons_number) AS violations_count, count(*) FILTER (is_camera_violation) AS camera_records,
+  CAST(sum(amount_due) AS DECIMAL(28,2)) AS amount_due, CAST(sum(payment_amount) AS DECIMAL(28,2)) AS payments
+FROM latest GROUP BY CUBE (issue_day, violation, county, issuing_agency)"""
