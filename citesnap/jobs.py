@@ -38,8 +38,9 @@ from citesnap.plans import pulled_runs as pulled
 from citesnap.plans import restatement as rs
 from citesnap.plans import run_outputs as ro
 from citesnap.plans import store as st
+from citesnap.plans import version_store as vs
 from citesnap.schemas import AMOUNT_COLUMNS, SNAPSHOT_SCHEMA
-from citesnap.session import configure, new_run_dir
+from citesnap.session import configure, ensure_checkpoint_dir, new_run_dir
 from citesnap.sinks.storage import read_stored, write_table
 from citesnap.sources import pages as pg
 from citesnap.sources.tables import read_alert_log, read_feed, read_pages, read_run_log, table_path
@@ -226,10 +227,12 @@ def _day_matrix(spark: SparkSession, tables_dir: str, dim: str, n: int = 5) -> D
     """Issue day x label counts for the top labels of the latest snapshot.
 
     The label list is at most ``n`` names, read from the top-N aggregate so
-    the pivot has fixed columns.
+    the pivot has fixed columns. The aggregate holds ``n`` rows per issue day
+    and is kept, so the snapshot is built once for labels and counts.
     """
     snap = latest_snapshot(spark, tables_dir, ["issue_date", dim, "amount_due"])
-    series = tr.category_series(snap, dim, n)
+    ensure_checkpoint_dir(spark)
+    series = tr.category_series(snap, dim, n).checkpoint()
     labels = sorted(r[0] for r in series.select(dim).distinct().limit(n).collect())
     return tr.day_matrix(series, dim, labels)
 
@@ -495,12 +498,14 @@ def amount_due_bridge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return li.amount_due_bridge(snapshot(spark, tables_dir, AMOUNT_COLUMNS), compare.previous_snapshot_dates(feed(spark, tables_dir).select("report_date")))
 
 
-def citation_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the version table of every citation over all snapshots, store it, and read it back."""
-    store = new_run_dir(spark, "citation_versions")
-    versions = hi.citation_versions(snapshot(spark, tables_dir), latest_date(spark, tables_dir))
-    st.store_citation_versions(versions, store)
-    return read_stored(spark, store)
+def citation_versions_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Merge all snapshots that the stored version table lacks into it, and read it back.
+
+    ``store`` is the table of earlier runs (default: a new one).
+    """
+    store = store or new_run_dir(spark, "citation_versions")
+    vs.merge_snapshots(snapshot(spark, tables_dir), store, dr.latest_feed_date(feed(spark, tables_dir)))
+    return vs.read_versions(spark, store)
 
 
 # ------------------------------------------------------------------ stored snapshots and archives

@@ -146,6 +146,33 @@ SELECT summons_number, min(report_date) AS first_report_date, max(report_date) A
 FROM snap WHERE summons_number IS NOT NULL GROUP BY summons_number"""
 
 
+def extend_versions(last: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The versions that each key's ``last`` one and its later appearances make together.
+
+    ``last`` has one row per key at most. It counts as one appearance on its
+    valid_to date, so an equal one continues it and another one opens the next
+    version. Everything is partitioned by key: one shuffle.
+    """
+    seeds = last.select(
+        "summons_number", F.col("valid_to").alias("report_date"), *TRACKED,
+        F.col("version").alias("_base"), F.col("valid_from").alias("_from"),
+    )
+    rows = seeds.unionByName(fresh.select("summons_number", "report_date", *TRACKED), allowMissingColumns=True)
+    w = Window.partitionBy("summons_number").orderBy("report_date")
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+    values = F.struct(*TRACKED)
+    starts = rows.withColumn("_start", F.when(F.lag(values).over(w).eqNullSafe(values), 0).otherwise(1))
+    # A seed is the earliest row of its key, so the first base is the key's stored version number.
+    numbered = starts.withColumn(
+        "version", (F.coalesce(F.first("_base").over(so_far), F.lit(1)) - 1 + F.sum("_start").over(so_far)).cast("long")
+    )
+    return numbered.groupBy("summons_number", "version").agg(
+        F.coalesce(F.min("_from"), F.min("report_date")).alias("valid_from"),
+        F.max("report_date").alias("valid_to"),
+        *[F.first(c).alias(c) for c in TRACKED],
+    )
+
+
 def merge_citation_versions(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
     """The version table after merging one or more later snapshots, oldest date first.
 
@@ -157,33 +184,8 @@ def merge_citation_versions(stored: DataFrame, snapshot: DataFrame) -> DataFrame
     keyed = snapshot.filter(F.col("summons_number").isNotNull()).select("summons_number", "report_date", *TRACKED)
     newest = stored.select(F.max("valid_to")).scalar()
     fresh = keyed.filter(newest.isNull() | (F.col("report_date") > newest))
-    # Seed each key's history with its last stored version, as one appearance
-    # on its valid_to date, then number versions over seed + new appearances.
-    last_version = stored.groupBy("summons_number").agg(F.max(F.struct("version", "valid_from", "valid_to", *TRACKED))
-                                                        .alias("v"))
-    seeds = last_version.select(
-        "summons_number", F.col("v.valid_to").alias("report_date"), *[F.col(f"v.{c}").alias(c) for c in TRACKED],
-        F.col("v.version").alias("_base"), F.col("v.valid_from").alias("_from"),
-    )
-    rows = seeds.unionByName(
-        fresh.withColumn("_base", F.lit(None).cast("long")).withColumn("_from", F.lit(None).cast("date"))
-    )
-    w = Window.partitionBy("summons_number").orderBy("report_date")
-    prev_vals = F.lag(F.struct(*TRACKED)).over(w)
-    start = F.when(prev_vals.isNull() | ~prev_vals.eqNullSafe(F.struct(*TRACKED)), F.lit(1)).otherwise(F.lit(0))
-    marked = rows.withColumn("_start", start).withColumn(
-        "_offset", F.max("_base").over(Window.partitionBy("summons_number"))
-    )
-    numbered = marked.withColumn(
-        "version",
-        (F.coalesce(F.col("_offset"), F.lit(1)) - 1
-         + F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))).cast("long"),
-    )
-    touched = numbered.groupBy("summons_number", "version").agg(
-        F.coalesce(F.min("_from"), F.min("report_date")).alias("valid_from"),
-        F.max("report_date").alias("valid_to"),
-        *[F.first(c).alias(c) for c in TRACKED],
-    )
+    last = stored.groupBy("summons_number").agg(F.max(F.struct("version", "valid_from", "valid_to", *TRACKED)).alias("v"))
+    touched = extend_versions(last.select("summons_number", "v.*"), fresh)
     untouched = stored.join(touched.select("summons_number", "version"), ["summons_number", "version"], "left_anti")
     latest = F.greatest(F.coalesce(newest, F.lit(None).cast("date")),
                         fresh.select(F.max("report_date")).scalar())
@@ -193,6 +195,7 @@ def merge_citation_versions(stored: DataFrame, snapshot: DataFrame) -> DataFrame
     return merged.select("summons_number", "version", "valid_from", "valid_to",
                          (F.col("valid_to") == F.coalesce(latest, newest)).alias("is_current"), *TRACKED)
 
+
 _TRACKED_SQL = ", ".join(TRACKED)
 
 CITATION_VERSIONS_SQL = f"""WITH {SNAPSHOT_CTE},

@@ -83,15 +83,23 @@ def facet_values(snapshot: DataFrame) -> DataFrame:
 
 
 def facet_top_tables(snapshot: DataFrame, n: int = 10) -> DataFrame:
-    """Board 'violations' (by count, then amount) and board 'counties' (by amount, then count)."""
-    def board(name: str, dim: str, by: tuple[str, ...]) -> DataFrame:
-        totals = label_totals(snapshot.withColumn("_board", F.lit(name)), dim, ("_board",))
-        order = [F.col(c).desc() for c in by] + [F.col(dim).asc()]
-        return top_n_per_group(totals, ("_board",), order, n, position="_rank").select(
-            F.col("_board").alias("board"), F.col(dim).alias("label"), "count", "amount_due"
-        )
+    """Board 'violations' (by count, then amount) and board 'counties' (by amount, then count).
 
-    return board("violations", "violation", BY_COUNT).unionByName(board("counties", "county", BY_AMOUNT))
+    Both boards come from one pass over the snapshot.
+    """
+    totals = snapshot.groupingSets([["violation"], ["county"]], "violation", "county").agg(
+        F.when(F.grouping("violation") == 0, "violations").otherwise("counties").alias("board"),
+        F.count("summons_number").alias("count"),
+        F.coalesce(F.sum("amount_due"), F.lit(0)).cast(TOTAL).alias("amount_due"),
+    )
+    by_count = F.col("board") == "violations"
+    labelled = totals.select("board", F.when(by_count, F.col("violation")).otherwise(F.col("county")).alias("label"), "count", "amount_due")
+    order = [
+        F.when(by_count, F.col("count")).otherwise(F.col("amount_due")).desc(),
+        F.when(by_count, F.col("amount_due")).otherwise(F.col("count")).desc(),
+        F.col("label").asc(),
+    ]
+    return top_n_per_group(labelled, ("board",), order, n, position="_rank").drop("_rank")
 
 
 # Reference SQL (DuckDB, over a view named violation_feed) for the tests.

@@ -71,6 +71,13 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | None = None
         return spark.createDataFrame([], schema)
 
 
+def finished_writes(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of ``column`` whose partition folder under ``path`` was written to its end, in order."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{column}=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(mark.getPath().getParent().getName().split("=", 1)[1] for mark in found or [])
+
+
 def append_new(df: DataFrame, path: str, identity: Sequence[str], schema: StructType, fmt: str = "parquet") -> None:
     """Append rows of ``df`` whose ``identity`` columns are not yet in the table.
 
