@@ -101,6 +101,24 @@ def test_anomaly_ensemble_flags_spike_not_flat(spark):
     assert (days[-1], "records") in flagged
 
 
+def test_anomaly_limits_are_learned_from_earlier_scores(spark):
+    import datetime as dt
+
+    # A made-up history that doubles every fifth run: alarming at first, usual later; a tenfold value stays alarming.
+    days = [dt.date(2026, 1, 1) + dt.timedelta(days=i) for i in range(90)]
+    counts = [2000 if i % 5 == 4 else 1000 + i % 3 for i in range(90)]
+    counts[-1] = 10_000
+    history = spark.createDataFrame([(d, n, 5000.0, 300) for d, n in zip(days, counts)],
+                                    "report_date date, records long, total_amount_due double, camera_records long")
+    scored = an.anomaly_ensemble(history)
+    flagged = [days.index(r[0]) for r in scored.filter("is_anomaly").select("report_date").orderBy("report_date").collect()]
+    assert flagged[0] == 9 and flagged[-1] == 89
+    assert not [i for i in flagged if 40 <= i < 89]
+    # The limits only look back: later runs don't change an earlier verdict.
+    first = an.anomaly_ensemble(history.filter(F.col("report_date") <= days[60]))
+    assert first.exceptAll(scored).count() == 0
+
+
 def test_day_matrix_matches_series(spark, data_dir):
     tables = os.path.join(data_dir, "odd")
     matrix = jobs.violation_day_matrix_job(spark, tables)
