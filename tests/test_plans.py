@@ -25,7 +25,7 @@ SNAPSHOT_QUERIES = [
     "new_citation_keys", "amount_changed_keys", "run_summary", "significant_changes", "daily_run_metrics",
     "open_citations", "camera_citations", "issue_range_citations", "latest_n_records", "raw_feed_profile",
     "late_landings", "citation_lifecycle", "metric_baselines", "metric_anomalies", "recent_anomalies",
-    "anomaly_ensemble",
+    "anomaly_ensemble", "facet_top_tables",
 ]
 
 
