@@ -188,6 +188,16 @@ def test_most_lines_of_80_percent_similarity_are_found(spark, length, replaced):
     assert len(set(group.values())) >= 400
 
 
+def test_words_that_all_lines_have_bring_no_lines_together(spark):
+    rng = random.Random(5)
+    common = ["the", "of", "and", "to", "in", "is", "that", "was", "for", "it"]
+    lines = [[w for _ in range(40) for w in (rng.choice(common), f"word{rng.randrange(100_000)}")] for _ in range(1500)]
+    rows = [(i, " ".join(line)) for i, line in enumerate(lines)]
+    files = line_dedup.fingerprints(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text", 5).select(F.posexplode("files"))
+    sizes = [r["count"] for r in files.groupBy("pos", "col").count().collect()]
+    assert sum(n * (n - 1) // 2 for n in sizes) < 1500
+
+
 def test_short_and_unspaced_lines_are_grouped(spark):
     chinese = "河水在夜里慢慢流过石头和旧桥"
     rows = [(1, "All rights reserved.\n" + chinese), (2, "all rights reserved\n" + chinese.replace("旧", "新")), (3, "some rights reserved\n山上的风很大，没有人说话"), (4, "--")]
