@@ -290,3 +290,15 @@ def test_connected_groups(spark):
     chain = [(i, i + 1) for i in range(30)] + [(50, 49), (50, 50), (49, 48), (50, 49)]
     found = dict(map(tuple, connected(spark.createDataFrame(chain, "a long, b long")).collect()))
     assert found == {i: 0 for i in range(1, 31)} | {49: 48, 50: 48}
+
+
+def test_short_lines_of_short_words_are_found(spark):
+    rng = random.Random(8)
+    syllable = lambda: "".join(rng.choice("bcdfglmnprstv") + rng.choice("aeiou") for _ in range(2))
+    pairs = []
+    for _ in range(300):  # seven words, two of them long, one of which is replaced
+        line = [*(syllable() for _ in range(5)), syllable() * 2, syllable() * 2]
+        pairs.append((" ".join(line), " ".join([*line[:6], syllable() * 2])))
+    rows = [(2 * i + j, text) for i, pair in enumerate(pairs) for j, text in enumerate(pair)]
+    group = {r.doc_id: r.group_key for r in line_dedup.line_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(group[2 * i] == group[2 * i + 1] for i in range(300)) >= 0.9 * 300
