@@ -25,3 +25,11 @@ def test_shuffles_of_more_rows_have_more_partitions(spark):
     finally:
         spark.conf.unset(size)
     assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_queries_on_a_landed_batch_adapt_to_its_size(spark, scratch_dir):
+    one_row(spark).write.parquet(f"{scratch_dir}/feed")
+    seen = []
+    landing.run_stream(landing.feed_stream(spark, f"{scratch_dir}/feed"), f"{scratch_dir}/progress",
+                       lambda batch, _: seen.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled")))
+    assert seen == ["true"]
