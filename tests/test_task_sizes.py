@@ -33,3 +33,13 @@ def test_queries_on_a_landed_batch_adapt_to_its_size(spark, scratch_dir):
     landing.run_stream(landing.feed_stream(spark, f"{scratch_dir}/feed"), f"{scratch_dir}/progress",
                        lambda batch, _: seen.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled")))
     assert seen == ["true"]
+
+
+def test_runs_of_many_landings_are_reported_a_few_at_a_time(monkeypatch, spark):
+    days = [dt.date(2026, 3, 1) + dt.timedelta(days=i) for i in range(20)]
+    written = []
+    monkeypatch.setattr(reopened, "reported", lambda landed, due: due)
+    monkeypatch.setattr(reopened, "write_partitioned", lambda runs, *_: written.append(runs))
+    due = [(day, other, None, 1) for day in days for other in days[:2]]
+    reopened._write_ledger(one_row(spark), due, "unused")
+    assert [run for part in written for run in part] == due and max(map(len, written)) <= 2 * reopened.LANDINGS_TOGETHER
