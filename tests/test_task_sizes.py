@@ -43,3 +43,10 @@ def test_runs_of_many_landings_are_reported_a_few_at_a_time(monkeypatch, spark):
     due = [(day, other, None, 1) for day in days for other in days[:2]]
     reopened._write_ledger(one_row(spark), due, "unused")
     assert [run for part in written for run in part] == due and max(map(len, written)) <= 2 * reopened.LANDINGS_TOGETHER
+
+
+def test_raw_archive_is_compressed(spark, scratch_dir):
+    store.archive_raw(one_row(spark), scratch_dir)
+    files = [f for _, _, names in os.walk(scratch_dir) for f in names if f.startswith("part-")]
+    assert files and all(f.endswith(".json.gz") for f in files)
+    assert store.read_archive(spark, scratch_dir).collect() == one_row(spark).collect()
