@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from citesnap.plans import store
 from citesnap.plans.pulled_runs import as_feed
+from citesnap.session import configure
 from citesnap.streaming import landing, reopened
 
 
@@ -50,3 +51,19 @@ def test_raw_archive_is_compressed(spark, scratch_dir):
     files = [f for _, _, names in os.walk(scratch_dir) for f in names if f.startswith("part-")]
     assert files and all(f.endswith(".json.gz") for f in files)
     assert store.read_archive(spark, scratch_dir).collect() == one_row(spark).collect()
+
+
+def test_a_task_reads_and_fetches_little_at_a_time(spark, scratch_dir):
+    configure(spark)
+    with open(f"{scratch_dir}/rows.txt", "w", encoding="utf-8") as file:
+        file.writelines(f"{i:>999}\n" for i in range(70_000))
+    settings = {"spark.sql.files.minPartitionNum": "1", "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}  # sizes alone decide
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        assert spark.read.text(scratch_dir).rdd.getNumPartitions() >= 3
+        rows = spark.range(1_000_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+        assert rows.groupBy("text").agg(F.min("id")).select(F.spark_partition_id()).distinct().count() >= 3
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
