@@ -64,7 +64,8 @@ def incremental_runs(spark: SparkSession, source_dir: str, store: str, run_log:
     def run(dates: list[dt.date]) -> None:
         if not dates:
             return
-        dr.run_dates(spark, read_landed(spark, landed), run_log, existing_alerts, store, dates, stored_is_current=True)
+        dr.run_dates(spark, read_landed(spark, landed), run_log, existing_alerts, store, dates, stored_is_current=True,
+                     rows_by_date=True)
         done = spark.createDataFrame([(d, True) for d in dates], PROGRESS_SCHEMA)
         write_partitioned(done, progress, ["report_date"])
 
@@ -77,7 +78,7 @@ def incremental_runs(spark: SparkSession, source_dir: str, store: str, run_log:
         run(_dates_to_run(_landed_dates(spark, landed), _processed(spark, progress), touched, input_ended=False))
 
     run_stream(feed_stream(spark, source_dir, file_glob, max_files_per_trigger),
-               os.path.join(store, "_checkpoints", "runs"), handle)
+               os.path.join(store, "_checkpoints", "runs"), handle, read_once=True)
     # The input has ended: the last landed date is complete too.
     run(_dates_to_run(_landed_dates(spark, landed), _processed(spark, progress), [], input_ended=True))
     return dr.summaries(spark, store)

@@ -67,3 +67,20 @@ def test_a_task_reads_and_fetches_little_at_a_time(spark, scratch_dir):
     finally:
         for name in settings:
             spark.conf.unset(name)
+
+
+def test_only_landed_rows_with_copies_are_shuffled(spark):
+    rows = spark.range(0, 1000, 1, 4).select(F.when(F.col("id") > 0, F.col("id")).alias("seq"), F.lit("x").alias("text"), F.spark_partition_id().alias("task"))
+    alone = landing._without_copies(rows, ["seq"]).select("seq", (F.col("task") == F.spark_partition_id()).alias("stayed")).collect()
+    assert len(alone) == 1000 and all(r["stayed"] for r in alone)
+    twice = landing._without_copies(rows.union(rows.where("seq is null or seq < 10")), ["seq"])
+    assert twice.count() == twice.distinct().count() == 1000
+
+
+def test_a_landed_table_is_archived_where_it_lies(spark, scratch_dir):
+    days = [dt.date(2026, 3, 2), dt.date(2026, 3, 3)]
+    for day in days:
+        one_row(spark).withColumn("report_date", F.lit(day)).write.mode("append").partitionBy("report_date").parquet(f"{scratch_dir}/landed")
+    rows = landing.read_landed(spark, f"{scratch_dir}/landed")
+    store.archive_raw(rows, f"{scratch_dir}/archive", rows_by_date=True)
+    assert sorted(store.read_archive(spark, f"{scratch_dir}/archive").collect()) == sorted(rows.collect())
