@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from citesnap.llm import chat, contamination, language_model, licenses, line_dedup, main_text, ngram_join, packing, quality_rules, warc
 from citesnap.llm.components import connected
 from citesnap.llm.storage import shared_folder
+from citesnap.llm.words import find_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, n_words string"  # a column whose name clashes with results
@@ -271,6 +272,21 @@ def test_pages_of_a_host_are_compared_as_a_whole(spark):
     assert all(got[10 + i] == words(f"own{i}x", 9) for i in range(3000))
 
 
+def test_suffix_array_brings_equal_runs_together():
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices("ab", k=n)) for n in (40, 0, 2, 3, 60, 25)]
+    hosts = np.array([1, 1, 1, 1, 2, 2], np.uint64)
+    expected = {}
+    for i, text in enumerate(texts):
+        for at in range(len(text.split()) - 2):
+            expected.setdefault((hosts[i], *text.split()[at : at + 3]), set()).add((i, at))
+    data = "".join(texts).encode()
+    words = find_words(np.frombuffer(data, np.uint8), np.cumsum([0, *map(len, texts)]))
+    order, begin, hashes = main_text.equal_runs(words, hosts, 3)
+    found = [{(int(words.text_of[w]), int(w - words.first[words.text_of[w]])) for w in group} for group in np.split(order, begin[1:])]
+    assert sorted(map(sorted, found)) == sorted(map(sorted, expected.values())) and len(set(hashes)) == len(expected)
+
+
 def test_names_drop_page_parts_only():
     page = ("<article class='post category-social related'><p>one</p><section id='related-work'>two</section>"
             "<div class='x share-buttons'>no</div><div id=comments_area>no</div></article>")
