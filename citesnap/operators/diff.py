@@ -5,14 +5,14 @@ date strictly before d. Rather than joining two full snapshots per date, each
 snapshot row is emitted twice in one pass - under its own date (current
 side) and under the date that compares with it (previous side) - and both go
 through one keyed aggregate. That is a single shuffle on (report_date, key),
-with map-side combining, and it yields new, resolved and changed keys, row
-counts and amounts for every date at once. The date-pair table has one row
-per report date.
+with map-side combining, and it yields row counts and amounts for every date at
+once. New, resolved and changed keys need less: each row is compared with its
+key's rows before and after it. The date-pair table has one row per report date.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citesnap.operators.cleaning import SNAPSHOT_CTE
@@ -59,18 +59,36 @@ def key_presence(snapshot: DataFrame, pairs: DataFrame | None = None, include_nu
 
     Null keys are left out unless ``include_null_key`` (then the null key is
     one group per date, as in the snapshot). Keys are unique within a
-    snapshot, so each group holds at most two rows and no key is hot.
+    snapshot, so no key has more rows than there are dates. Each row is
+    compared with its key's rows before and after it: a task sorts its rows
+    once and holds no table of keys.
     """
     pairs = pairs if pairs is not None else previous_snapshot_dates(snapshot)
     rows = snapshot.select("report_date", "summons_number", "amount_due")
     if not include_null_key:
         rows = rows.filter(F.col("summons_number").isNotNull())
-    cur = F.col("_cur")
-    return both_sides(rows, pairs).groupBy(F.col("_d").alias("report_date"), "summons_number").agg(
-        F.max(cur).alias("in_current"),
-        F.max(~cur).alias("in_previous"),
-        F.max(F.when(cur, F.col("amount_due"))).alias("amount_due"),
-        F.max(F.when(~cur, F.col("amount_due"))).alias("previous_amount_due"),
+    following = pairs.filter(F.col("previous_report_date").isNotNull()).select(
+        F.col("previous_report_date").alias("report_date"), F.col("report_date").alias("_next")
+    )
+    of_key = Window.partitionBy("summons_number").orderBy("report_date")
+    listed = rows.join(F.broadcast(following), "report_date", "left").select(
+        "*",
+        F.coalesce(F.lag("_next").over(of_key) == F.col("report_date"), F.lit(False)).alias("_before"),
+        F.lag("amount_due").over(of_key).alias("_amount_before"),
+        F.coalesce(F.lead("report_date").over(of_key) == F.col("_next"), F.lit(False)).alias("_after"),
+    )
+
+    # Amounts stay out of the arrays, so that callers that need none don't read them.
+    own, gone = (
+        F.struct(F.col(date).alias("_d"), F.lit(current).alias("in_current"), previous.alias("in_previous"))
+        for date, current, previous in (("report_date", True, F.col("_before")), ("_next", False, F.lit(True)))
+    )
+    sides = F.when(F.col("_after") | F.col("_next").isNull(), F.array(own)).otherwise(F.array(own, gone))
+    current = F.col("in_current")
+    return listed.select("summons_number", "amount_due", "_amount_before", F.inline(sides)).select(
+        F.col("_d").alias("report_date"), "summons_number", "in_current", "in_previous",
+        F.when(current, F.col("amount_due")).alias("amount_due"),
+        F.when(~current, F.col("amount_due")).when(F.col("in_previous"), F.col("_amount_before")).alias("previous_amount_due"),
     )
 
 

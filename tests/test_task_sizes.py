@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from citesnap.operators import diff
 from citesnap.plans import store
 from citesnap.plans.pulled_runs import as_feed
 from citesnap.session import configure
@@ -84,3 +85,13 @@ def test_a_landed_table_is_archived_where_it_lies(spark, scratch_dir):
     rows = landing.read_landed(spark, f"{scratch_dir}/landed")
     store.archive_raw(rows, f"{scratch_dir}/archive", rows_by_date=True)
     assert sorted(store.read_archive(spark, f"{scratch_dir}/archive").collect()) == sorted(rows.collect())
+
+
+def test_comparing_keys_holds_no_table_of_them(spark):
+    rows = spark.createDataFrame([(dt.date(2026, 3, d), k, d) for d, k in ((2, "a"), (2, "b"), (3, "a"), (5, "a"), (5, "b"), (6, "b"))],
+                                 "report_date date, summons_number string, amount_due int")
+    presence = diff.key_presence(rows, diff.previous_snapshot_dates(rows).checkpoint())
+    assert "HashAggregate" not in presence._jdf.queryExecution().executedPlan().toString()
+    assert {(r[0].day, *r[1:]) for r in presence.collect()} == {
+        (2, "a", True, False, 2, None), (2, "b", True, False, 2, None), (3, "a", True, True, 3, 2), (3, "b", False, True, None, 2),
+        (5, "a", True, True, 5, 3), (5, "b", True, False, 5, None), (6, "a", False, True, None, 5), (6, "b", True, True, 6, 5)}
