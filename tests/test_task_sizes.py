@@ -95,3 +95,5 @@ def test_comparing_keys_holds_no_table_of_them(spark):
     assert {(r[0].day, *r[1:]) for r in presence.collect()} == {
         (2, "a", True, False, 2, None), (2, "b", True, False, 2, None), (3, "a", True, True, 3, 2), (3, "b", False, True, None, 2),
         (5, "a", True, True, 5, 3), (5, "b", True, False, 5, None), (6, "a", False, True, None, 5), (6, "b", True, True, 6, 5)}
+    changed = [(r[0].day, *r[1:]) for r in diff.amount_changed_keys(presence).collect()]
+    assert sorted(changed) == [(3, "a", 2, 3, 1), (5, "a", 3, 5, 2), (6, "b", 5, 6, 1)]
